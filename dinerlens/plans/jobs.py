@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinerlens.operators import quality, reports, scoring, staging
+from dinerlens.operators import quality, reports, scoring, selection, staging
+from dinerlens.plans import collection as C
+from dinerlens.sources import responses as R
 from dinerlens.sources.tables import read_table
 from dinerlens.sources.warehouse import replace_table
 
@@ -195,3 +197,133 @@ def mart_non_empty(spark: SparkSession, root: str) -> DataFrame:
 def sentiment_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Post-run count of staged reviews whose sentiment disagrees with the stars."""
     return quality.sentiment_consistency(stage_reviews(spark, root))
+
+
+# Collection from landed responses ---------------------------------------------------------
+
+
+
+def _responses(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "responses")
+
+
+def _strategies(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "search_strategies")
+
+
+def search_plan(spark: SparkSession, root: str) -> DataFrame:
+    """One search request per city and strategy."""
+    rows = [r.asDict() for r in _strategies(spark, root).collect()]
+    return selection.search_plan(read_table(spark, root, "locations"), rows)
+
+
+def search_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Hits of successful search responses, one row each."""
+    return R.search_hits(_responses(spark, root))
+
+
+def detail_records(spark: SparkSession, root: str) -> DataFrame:
+    """Flat records of successful place detail responses."""
+    return R.detail_records(_responses(spark, root)).select(*R.DETAIL_COLUMNS)
+
+
+def rejected_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Responses the success gate drops, classified, written to the quarantine table."""
+    table, _ = replace_table(R.rejected_responses(_responses(spark, root)), "quarantined_responses")
+    return table
+
+
+def merged_search_results(spark: SparkSession, root: str) -> DataFrame:
+    """Standard hits merged per scope, first 60 kept."""
+    return C.merged_search_results(_responses(spark, root))
+
+
+def quota_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Sampled picks per scope and strategy."""
+    return C.quota_sample(_responses(spark, root), _strategies(spark, root))
+
+
+def overlay_details(spark: SparkSession, root: str) -> DataFrame:
+    """Merged standard hits with detail records laid over them."""
+    return C.overlaid(_responses(spark, root))
+
+
+def replace_with_details(spark: SparkSession, root: str) -> DataFrame:
+    """Sampled picks replaced by their detail records."""
+    return C.replaced(_responses(spark, root), _strategies(spark, root))
+
+
+def top_rated_per_location(spark: SparkSession, root: str) -> DataFrame:
+    """Best-rated businesses per business scope."""
+    return C.top_rated_per_location(_responses(spark, root), _strategies(spark, root))
+
+
+def tag_business_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Business reviews tagged with their business."""
+    return C.tagged_business_reviews(_responses(spark, root), _strategies(spark, root))
+
+
+def standard_collection_restaurants(spark: SparkSession, root: str) -> DataFrame:
+    """Standard collection run; lands its files and returns the venue snapshot rows."""
+    return C.collect_standard(_responses(spark, root)).restaurants
+
+
+def standard_collection_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Review rows of the standard collection run."""
+    return C.standard_run(_responses(spark, root)).reviews
+
+
+def sampled_collection_restaurants(spark: SparkSession, root: str) -> DataFrame:
+    """Sampled collection run; lands its files and returns the venue snapshot rows."""
+    return C.collect_sampled(_responses(spark, root), _strategies(spark, root)).restaurants
+
+
+def sampled_collection_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Review rows of the sampled collection run."""
+    return C.sampled_run(_responses(spark, root), _strategies(spark, root)).reviews
+
+
+def business_collection_restaurants(spark: SparkSession, root: str) -> DataFrame:
+    """Business collection run; lands its files and returns the business snapshot rows."""
+    return C.collect_business(_responses(spark, root), _strategies(spark, root)).restaurants
+
+
+def business_collection_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Review rows of the business collection run."""
+    return C.business_run(_responses(spark, root), _strategies(spark, root)).reviews
+
+
+def collection_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Run metadata per standard and business scope."""
+    return C.collection_manifest(_responses(spark, root), _strategies(spark, root))
+
+
+def json_bundle(spark: SparkSession, root: str) -> DataFrame:
+    """Per-scope bundles of the standard and business runs (manifest plus nested records)."""
+    from dinerlens.sources import bundles
+
+    responses = _responses(spark, root)
+    strategies = _strategies(spark, root)
+    std = C.standard_run(responses)
+    biz = C.business_run(responses, strategies)
+    a = bundles.json_bundle(std.manifest, std.restaurants).select(
+        "scope", F.to_json(F.struct("metadata", "restaurants")).alias("document")
+    )
+    b = bundles.json_bundle(biz.manifest, biz.restaurants, C.tagged_business_reviews(responses, strategies)).select(
+        "scope", F.to_json(F.struct("metadata", "restaurants", "reviews")).alias("document")
+    )
+    return a.unionByName(b)
+
+
+def publish_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the standard and business runs under a destination; list what landed."""
+    from dinerlens.sources import bundles
+    from dinerlens.sources.warehouse import warehouse_dir
+    import uuid
+
+    destination = f"{warehouse_dir(spark)}/published/{uuid.uuid4().hex[:12]}"
+    responses = _responses(spark, root)
+    strategies = _strategies(spark, root)
+    C.collect_standard(responses, destination=destination)
+    C.collect_business(responses, strategies, destination=destination)
+    return bundles.list_files(spark, destination).where(~F.col("path").endswith("_SUCCESS"))

@@ -70,3 +70,16 @@ def replace_view(df: DataFrame, name: str) -> DataFrame:
     """Replace a lazily evaluated view, as staging models are."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+def materialize(df: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage in one job (a reliable ``checkpoint()`` computes twice
+    unless cached) and observes the row count during the write.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    obs = Observation(f"rows_{label}_{uuid.uuid4().hex[:6]}")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path), int(obs.get["rows"])

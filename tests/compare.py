@@ -44,12 +44,12 @@ def _norm(v, digits: int):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat(sep=" ")
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict(recursive=False), digits)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict(recursive=True), digits)
     return v
 
 
