@@ -10,9 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinerlens.operators import quality, reports, scoring, selection, staging
+from pyspark.sql import types as T
+
+from dinerlens.operators import quality, reports, runs, scoring, selection, staging
 from dinerlens.plans import collection as C
+from dinerlens.plans import refresh
 from dinerlens.sources import responses as R
+from dinerlens.sources import snapshots
 from dinerlens.sources.tables import read_table
 from dinerlens.sources.warehouse import replace_table
 
@@ -327,3 +331,115 @@ def publish_snapshot(spark: SparkSession, root: str) -> DataFrame:
     C.collect_standard(responses, destination=destination)
     C.collect_business(responses, strategies, destination=destination)
     return bundles.list_files(spark, destination).where(~F.col("path").endswith("_SUCCESS"))
+
+
+# Snapshots, loading and refresh runs ------------------------------------------------------
+
+FRESHNESS_NOW = "2024-07-01 06:30:00"
+
+
+def _catalog(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "snapshot_files")
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The snapshot file to load per entity."""
+    return snapshots.latest_snapshot(_catalog(spark, root))
+
+
+def _loaded(spark: SparkSession, root: str) -> refresh.Loaded:
+    r, v = _raw(spark, root)
+    return refresh.load_latest(_catalog(spark, root), r, v, _run_time())
+
+
+def _run_time():
+    import datetime as dt
+
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def load_latest_restaurants(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the raw restaurants table with the latest restaurants snapshot."""
+    return _loaded(spark, root).restaurants
+
+
+def load_latest_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the raw reviews table with the latest reviews snapshot."""
+    return _loaded(spark, root).reviews
+
+
+def csv_snapshot_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Write all restaurant rows as a CSV snapshot in a scratch folder and read them back."""
+    import uuid
+
+    from dinerlens.sources.warehouse import checkpoint_dir
+
+    folder = f"{checkpoint_dir(spark)}/csv-roundtrip-{uuid.uuid4().hex[:12]}"
+    rows = read_table(spark, root, "restaurants")
+    path = snapshots.write_csv_snapshot(rows, folder, "restaurants", "roundtrip", "snapshot")
+    schema = T.StructType(snapshots.RESTAURANT_SNAPSHOT_SCHEMA.fields + [T.StructField("snapshot", T.StringType())])
+    return snapshots.read_csv_snapshot(spark, path, schema)
+
+
+def snapshot_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot files modified in the 24 hours before the run (warns when none)."""
+    import datetime as dt
+    import logging
+
+    now = dt.datetime.fromisoformat(FRESHNESS_NOW)
+    recent = snapshots.freshness(_catalog(spark, root), now)
+    if recent.isEmpty():
+        logging.getLogger(__name__).warning("no snapshot file modified in the 24 hours before %s", now)
+    return recent
+
+
+def read_with_fallback(spark: SparkSession, root: str) -> DataFrame:
+    """The venue rows reports use: the mart, else enriched raw rows, else the seed snapshots.
+
+    ``origin`` tells which source answered.
+    """
+    def mart():
+        if not spark.catalog.tableExists(MART_TABLE):
+            raise LookupError(f"table {MART_TABLE} does not exist")
+        return spark.table(MART_TABLE)
+
+    def raw():
+        r, v = _raw(spark, root)
+        return scoring.dashboard_enrichment(r, v)
+
+    def seeds():
+        return snapshots.read_csv_snapshot(spark, f"{root}/seeds/restaurants*.csv", snapshots.RESTAURANT_SNAPSHOT_SCHEMA)
+
+    label, df = snapshots.read_with_fallback(spark, [("mart", mart), ("raw", raw), ("seed", seeds)])
+    return df.select(
+        F.col("place_id"),
+        F.col("restaurant_name" if "restaurant_name" in df.columns else "name").alias("restaurant_name"),
+        F.col("rating"),
+        F.col("quality_score") if "quality_score" in df.columns else F.lit(None).cast("double").alias("quality_score"),
+        F.col("positive_sentiment_pct")
+        if "positive_sentiment_pct" in df.columns
+        else F.lit(None).cast("double").alias("positive_sentiment_pct"),
+        F.lit(label).alias("origin"),
+    )
+
+
+def run_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per transform run: ordered steps, start, end, status and error."""
+    return runs.run_status(read_table(spark, root, "run_steps"))
+
+
+def run_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Invocations, errors and summed duration per component and five-minute window."""
+    return runs.run_metrics(read_table(spark, root, "invocations"))
+
+
+def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Local daily run over the landed snapshots; returns the rebuilt mart."""
+    r, v = _raw(spark, root)
+    return refresh.daily_refresh(_catalog(spark, root), r, v)
+
+
+def hosted_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Hosted run over the landed snapshots; returns its outcome row."""
+    r, v = _raw(spark, root)
+    return refresh.hosted_refresh(_catalog(spark, root), r, v)
