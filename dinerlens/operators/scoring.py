@@ -223,8 +223,8 @@ def dashboard_enrichment(raw_restaurants: DataFrame, raw_reviews: DataFrame) ->
     Reviews group by ``place_id`` with all id-less reviews in one pooled
     group, which every id-less venue row takes. Each raw row stays (nothing
     collapses). The pooled group is at most one row, so id-less venues take
-    it through a broadcast join on a constant key instead of shuffling all
-    of them into one partition.
+    it through a broadcast hash join instead of shuffling all of them into
+    one partition.
     """
     rv = raw_reviews.select("place_id", "rating")
     stats = rv.groupBy("place_id").agg(
@@ -235,10 +235,12 @@ def dashboard_enrichment(raw_restaurants: DataFrame, raw_reviews: DataFrame) ->
     with_id = venues.where(F.col("place_id").isNotNull()).join(
         stats.where(F.col("place_id").isNotNull()), on="place_id", how="left"
     )
-    pooled = stats.where(F.col("place_id").isNull()).drop("place_id").withColumn("_pool", F.lit(1))
+    pooled = stats.where(F.col("place_id").isNull()).select(
+        F.col("place_id").isNull().alias("_pool"), "reviews_collected", "_positive"
+    )
     without_id = (
         venues.where(F.col("place_id").isNull())
-        .withColumn("_pool", F.lit(1))
+        .withColumn("_pool", F.col("place_id").isNull())
         .join(F.broadcast(pooled), on="_pool", how="left")
         .drop("_pool")
     )
