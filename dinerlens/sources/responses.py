@@ -71,11 +71,19 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return parsed.withColumns({"valid_json": valid, "ok": F.coalesce(ok, F.lit(False))})
 
 
+def _gated(payload):
+    """The payload of successful responses, NULL otherwise.
+
+    Exploding NULL yields no rows, so the success gate drops failures
+    inside the same projection that parses the body: the body is parsed
+    once, where a separate filter would parse it a second time.
+    """
+    return F.when(F.col("ok"), payload)
+
+
 def place_search_hits(responses: DataFrame, providers=PLACE_PROVIDERS) -> DataFrame:
     """One row per hit of successful place searches, with the whole place record."""
-    p = parse_responses(
-        responses.where((F.col("kind") == "search") & F.col("provider").isin(*providers))
-    ).where("ok")
+    p = parse_responses(responses.where((F.col("kind") == "search") & F.col("provider").isin(*providers)))
     return p.select(
         "response_id",
         "scope",
@@ -83,15 +91,13 @@ def place_search_hits(responses: DataFrame, providers=PLACE_PROVIDERS) -> DataFr
         "query_no",
         "page_no",
         "fetched_at",
-        F.posexplode("doc.results").alias("_pos", "place"),
+        F.posexplode(_gated(F.col("doc.results"))).alias("_pos", "place"),
     ).withColumn("pos", (F.col("_pos") + 1).cast("int")).drop("_pos")
 
 
 def business_search_hits(responses: DataFrame) -> DataFrame:
     """One row per business of successful business searches, with the whole record."""
-    p = parse_responses(
-        responses.where((F.col("kind") == "search") & (F.col("provider") == BUSINESS_PROVIDER))
-    ).where("ok")
+    p = parse_responses(responses.where((F.col("kind") == "search") & (F.col("provider") == BUSINESS_PROVIDER)))
     return p.select(
         "response_id",
         "scope",
@@ -99,7 +105,7 @@ def business_search_hits(responses: DataFrame) -> DataFrame:
         "query_no",
         "page_no",
         "fetched_at",
-        F.posexplode("doc.businesses").alias("_pos", "business"),
+        F.posexplode(_gated(F.col("doc.businesses"))).alias("_pos", "business"),
     ).withColumn("pos", (F.col("_pos") + 1).cast("int")).drop("_pos")
 
 
@@ -172,10 +178,16 @@ DETAIL_COLUMNS = (
 
 def detail_records(responses: DataFrame, providers=PLACE_PROVIDERS) -> DataFrame:
     """One flat record per successful place detail response, keyed by the requested id."""
-    p = parse_responses(
-        responses.where((F.col("kind") == "detail") & F.col("provider").isin(*providers))
-    ).where("ok")
-    r = "doc.result"
+    p = parse_responses(responses.where((F.col("kind") == "detail") & F.col("provider").isin(*providers)))
+    p = p.select(
+        "response_id",
+        "scope",
+        "provider",
+        "request_id",
+        "fetched_at",
+        F.explode(_gated(F.array(F.col("doc.result")))).alias("result"),
+    )
+    r = "result"
     return p.select(
         "response_id",
         "scope",
@@ -200,15 +212,13 @@ def detail_records(responses: DataFrame, providers=PLACE_PROVIDERS) -> DataFrame
 
 def business_review_rows(responses: DataFrame) -> DataFrame:
     """One row per review of successful business review responses."""
-    p = parse_responses(
-        responses.where((F.col("kind") == "reviews") & (F.col("provider") == BUSINESS_PROVIDER))
-    ).where("ok")
+    p = parse_responses(responses.where((F.col("kind") == "reviews") & (F.col("provider") == BUSINESS_PROVIDER)))
     return p.select(
         "scope",
         "response_id",
         "request_id",
         "fetched_at",
-        F.posexplode("doc.reviews").alias("_pos", "review"),
+        F.posexplode(_gated(F.col("doc.reviews"))).alias("_pos", "review"),
     ).withColumn("review_pos", (F.col("_pos") + 1).cast("int")).drop("_pos")
 
 
@@ -219,7 +229,7 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
     non-200 status), ``unparseable``, ``request_denied``, ``invalid_request``,
     ``api_status`` (any other non-OK status, a missing one included).
     """
-    p = parse_responses(responses).where(~F.col("ok"))
+    p = parse_responses(responses)
     status = F.col("http_status")
     api = F.when(F.col("valid_json"), F.col("doc.status"))
     reason = (
@@ -237,14 +247,17 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
             F.coalesce(F.col("doc.error.description"), F.col("doc.error_message")),
         ).otherwise(F.col("doc.error_message")),
     )
-    return p.select(
+    verdict = F.struct(api.alias("api_status"), reason.alias("reason"), message.alias("error_message"))
+    rejected = p.select(
         "response_id",
         "scope",
         "provider",
         "kind",
         "request_id",
         "http_status",
-        api.alias("api_status"),
-        reason.alias("reason"),
-        message.alias("error_message"),
+        F.explode(F.when(~F.col("ok"), F.array(verdict))).alias("v"),
+    )
+    return rejected.select(
+        "response_id", "scope", "provider", "kind", "request_id", "http_status", "v.api_status", "v.reason",
+        "v.error_message",
     )

@@ -69,3 +69,10 @@ def test_tagged_key_join_equals_or_join(spark, venues, reviews):
         ]
         want += [(p, n, h) for h in hits] or [(p, n, None)]
     assert normalise(spark_rows(got)) == normalise(want)
+
+
+@pytest.mark.parametrize("name,parses", [("search_hits", 2), ("detail_records", 1), ("merged_search_results", 1),
+                                         ("overlay_details", 2)])
+def test_each_response_body_is_parsed_once(spark, sf001, name, parses):
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    assert plan.count("from_json(") == parses
