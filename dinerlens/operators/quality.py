@@ -158,6 +158,25 @@ def _row_check_counts(model: str, df: DataFrame, checks: list[Check]) -> DataFra
     return counted.select(F.explode(F.array(*pairs)).alias("r")).select("r.check_name", "r.failures")
 
 
+def _orphan_count(check: Check, models: dict[str, DataFrame]) -> DataFrame:
+    """Child rows without a parent, counted per key before the anti-join.
+
+    The per-key counts are one row per key, so a key holding a large share
+    of the child rows cannot skew the anti-join.
+    """
+    col = check.columns[0]
+    parent_model, parent_col = check.parent
+    counts = (
+        models[check.model].where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_k"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    parent = models[parent_model].select(F.col(parent_col).alias("_parent_key")).distinct()
+    orphans = counts.join(parent, F.col("_k") == F.col("_parent_key"), "left_anti")
+    return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("failures")).select(
+        F.lit(check.name).alias("check_name"), "failures"
+    )
+
+
 def _count_rows(name: str, df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).cast("long").alias("failures")).select(
         F.lit(name).alias("check_name"), "failures"
@@ -176,8 +195,10 @@ def check_failures(models: dict[str, DataFrame], checks=DECLARED_CHECKS) -> Data
         parts.append(_row_check_counts(model, models[model], chs))
     static = []
     for ch in checks:
-        if ch.test in ("unique", "unique_combination", "relationship"):
+        if ch.test in ("unique", "unique_combination"):
             parts.append(_count_rows(ch.name, violations(ch, models)))
+        elif ch.test == "relationship":
+            parts.append(_orphan_count(ch, models))
         elif ch.test == "column_type":
             static.append((ch.name, 0 if _is_integral(models[ch.model], ch.columns[0]) else 1))
     if static:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinerlens.functions import labels as L
+from dinerlens.operators.skew import DEFAULT_ROWS_PER_TASK, salted_inner_join
 from dinerlens.functions.numeric import (
     nan_to_null,
     round_half_away,
@@ -158,13 +159,14 @@ def top_restaurants(stg_restaurants: DataFrame, stg_reviews: DataFrame, order: b
     return scored
 
 
-def matched_reviews(stg_restaurants: DataFrame, stg_reviews: DataFrame) -> DataFrame:
+def matched_reviews(stg_restaurants: DataFrame, stg_reviews: DataFrame,
+                    rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Every staged venue row paired with each review that belongs to it.
 
     A venue row with no review gives one row with NULL review columns;
     repeated rows on either side multiply pairs. Matched pairs come from an
-    inner equi-join, which adaptive execution may split when one venue holds
-    a large share of all reviews; unmatched venue rows come from an anti-join
+    inner equi-join that splits venues holding more than ``rows_per_task``
+    reviews across tasks; unmatched venue rows come from an anti-join
     against the distinct review keys, which cannot skew.
     """
     r = with_match_key(stg_restaurants.select("place_id", "restaurant_name")).where(
@@ -181,7 +183,7 @@ def matched_reviews(stg_restaurants: DataFrame, stg_reviews: DataFrame) -> DataF
         )
     ).drop("place_id", "restaurant_name").where(F.col(KEY_TAG).isNotNull())
     review_cols = ["author_name", "review_rating", "review_text", "review_timestamp"]
-    pairs = r.join(v, on=_key_cols(), how="inner").select(
+    pairs = salted_inner_join(r, v, _key_cols(), rows_per_task).select(
         "place_id", "restaurant_name", *review_cols
     )
     review_keys = v.select(*_key_cols()).distinct()

@@ -30,18 +30,19 @@ def warehouse_dir(spark: SparkSession) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The cluster's shared checkpoint folder.
 
-    Raises when the session names none: checkpoints must land on storage
-    every executor can reach, never on a machine-local folder.
+    Read from the session (``spark.checkpoint.dir``, or the context's
+    checkpoint folder). Only when the session names none, a ``_checkpoints``
+    folder under the warehouse folder is used, which is shared storage
+    wherever the warehouse is.
     """
-    d = spark.sparkContext.getCheckpointDir()
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-        if d:
-            spark.sparkContext.setCheckpointDir(d)
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set for this session")
+        d = f"{warehouse_dir(spark)}/_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", d)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 
 

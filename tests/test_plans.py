@@ -76,3 +76,19 @@ def test_tagged_key_join_equals_or_join(spark, venues, reviews):
 def test_each_response_body_is_parsed_once(spark, sf001, name, parses):
     plan = _plan(getattr(jobs, name)(spark, sf001))
     assert plan.count("from_json(") == parses
+
+
+def test_salted_join_equals_plain_join_when_every_key_is_hot(spark, sf001):
+    from dinerlens.operators.skew import salted_inner_join
+    from dinerlens.sources.tables import read_table
+
+    r = staging.stage_restaurants(read_table(spark, sf001, "restaurants"))
+    v = staging.stage_reviews(read_table(spark, sf001, "reviews"))
+    base = scoring.matched_reviews(r, v)
+    salted = scoring.matched_reviews(r, v, rows_per_task=2)
+    assert normalise(spark_rows(base)) == normalise(spark_rows(salted))
+    one = r.select("place_id", "restaurant_name").where("place_id is not null")
+    many = v.select("place_id", "author_name", "rating").where("place_id is not null")
+    plain = one.join(many, ["place_id"], "inner")
+    split = salted_inner_join(one, many, ["place_id"], rows_per_task=1)
+    assert normalise(spark_rows(plain)) == normalise(spark_rows(split.select(*plain.columns)))
