@@ -21,9 +21,9 @@ def fold_lower(c: Column) -> Column:
     Java's full mapping turns capital dotted I into two characters
     (``i`` plus a combining dot), so ``SERVİCE`` would not contain
     ``service``; mapping it to ``I`` first gives the simple mapping a SQL
-    engine applies.
+    engine applies. Only texts holding that letter pay for the translation.
     """
-    return F.lower(F.translate(c, "İ", "I"))
+    return F.lower(F.when(c.contains("İ"), F.translate(c, "İ", "I")).otherwise(c))
 
 
 def contains_any(folded: Column, words: Iterable[str]) -> Column:
