@@ -219,34 +219,35 @@ RAW_RESTAURANT_COLUMNS = (
 )
 
 
-def dashboard_enrichment(raw_restaurants: DataFrame, raw_reviews: DataFrame) -> DataFrame:
+def dashboard_enrichment(raw_restaurants: DataFrame, raw_reviews: DataFrame, key: str = "place_id") -> DataFrame:
     """Score raw venue rows from raw reviews when no mart exists.
 
-    Reviews group by ``place_id`` with all id-less reviews in one pooled
-    group, which every id-less venue row takes. Each raw row stays (nothing
-    collapses). The pooled group is at most one row, so id-less venues take
-    it through a broadcast hash join instead of shuffling all of them into
-    one partition.
+    Reviews group by ``place_id`` (or, with ``key="name"``, by restaurant
+    name) with all key-less reviews in one pooled group, which every
+    key-less venue row takes. Each raw row stays (nothing collapses). The
+    pooled group is at most one row, so key-less venues take it through a
+    broadcast hash join instead of shuffling all of them into one partition.
     """
-    rv = raw_reviews.select("place_id", "rating")
-    stats = rv.groupBy("place_id").agg(
+    review_key, venue_key = ("place_id", "place_id") if key == "place_id" else ("restaurant_name", "name")
+    rv = raw_reviews.select(F.col(review_key).alias("_key"), "rating")
+    stats = rv.groupBy("_key").agg(
         F.count("rating").alias("reviews_collected"),
         F.count_if(F.col("rating") >= 4).alias("_positive"),
     )
-    venues = raw_restaurants.select(*RAW_RESTAURANT_COLUMNS)
-    with_id = venues.where(F.col("place_id").isNotNull()).join(
-        stats.where(F.col("place_id").isNotNull()), on="place_id", how="left"
+    venues = raw_restaurants.select(*RAW_RESTAURANT_COLUMNS).withColumn("_key", F.col(venue_key))
+    with_key = venues.where(F.col("_key").isNotNull()).join(
+        stats.where(F.col("_key").isNotNull()), on="_key", how="left"
     )
-    pooled = stats.where(F.col("place_id").isNull()).select(
-        F.col("place_id").isNull().alias("_pool"), "reviews_collected", "_positive"
+    pooled = stats.where(F.col("_key").isNull()).select(
+        F.col("_key").isNull().alias("_pool"), "reviews_collected", "_positive"
     )
-    without_id = (
-        venues.where(F.col("place_id").isNull())
-        .withColumn("_pool", F.col("place_id").isNull())
+    without_key = (
+        venues.where(F.col("_key").isNull())
+        .withColumn("_pool", F.col("_key").isNull())
         .join(F.broadcast(pooled), on="_pool", how="left")
         .drop("_pool")
     )
-    j = with_id.unionByName(without_id)
+    j = with_key.unionByName(without_key).drop("_key")
     n = F.coalesce(F.col("reviews_collected"), F.lit(0)).cast("long")
     pct = F.coalesce(share_half_even(F.col("_positive"), n, 1), F.lit(0.0))
     rating = nan_to_null(F.col("rating"))

@@ -169,6 +169,32 @@ def latest_snapshot(catalog: DataFrame, priority: tuple[str, ...] = ("diverse",
     )
 
 
+def catalog_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A snapshot catalog of the files under ``folder``, from file metadata only.
+
+    File names follow ``<entity>_<source>_<stamp>.<extension>``; entity and
+    source are NULL for other names (stray uploads). Contents are never read.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select("path", "modificationTime", "length")
+    )
+    name = F.regexp_extract(F.col("path"), r"([^/]+?)(?:/part-[^/]*)?$", 1)
+    pattern = r"^(restaurants|reviews)_([a-z]+)_\d{8}_\d{6}\.(csv|json)$"
+    entity = F.regexp_extract(name, pattern, 1)
+    source = F.regexp_extract(name, pattern, 2)
+    return files.select(
+        F.col("path"),
+        F.when(entity != "", entity).alias("entity"),
+        F.when(source != "", source).alias("source"),
+        F.regexp_extract(name, r"\.([A-Za-z0-9]+)$", 1).alias("extension"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("length").alias("size_bytes"),
+    )
+
+
 def chosen_path(latest: DataFrame, entity: str) -> str:
     """The path picked for ``entity``; raises when there is none."""
     row = latest.where(F.col("entity") == entity).select("path").first()

@@ -212,3 +212,14 @@ def test_popularity_and_price_bands(spark):
     assert out["V20"] == ("Well Known", "Not Specified", 20)
     assert out["V19"] == ("Lesser Known", "Not Specified", 19)
     assert out["VNone"] == ("Lesser Known", "Not Specified", 0)
+
+
+def test_fallback_enrichment_by_name(tables):
+    r, v = tables
+    out = {}
+    for row in scoring.dashboard_enrichment(r, v, key="name").collect():
+        out.setdefault(row["name"], []).append(row["reviews_collected"])
+    # By name, the id-bearing review named Charlie joins Charlie's group.
+    assert out["Charlie"] == [4]
+    assert out["Bravo"] == [5]
+    assert out[None] == [0]
