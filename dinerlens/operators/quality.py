@@ -144,8 +144,12 @@ def _is_integral(df: DataFrame, col: str) -> bool:
     return isinstance(df.schema[col].dataType, INTEGRAL_TYPES)
 
 
-def _row_check_counts(model: str, df: DataFrame, checks: list[Check]) -> DataFrame:
-    """Failures of all row checks of one model in one aggregate pass."""
+GROUPING_TESTS = ("unique", "unique_combination", "relationship")
+ROW_TESTS = ("not_null", "accepted_values", "between")
+
+
+def _row_check_counts(df: DataFrame, checks: list[Check]) -> DataFrame:
+    """Failures of all row checks of one model in one global aggregate pass (no shuffle)."""
     aggs = []
     for i, ch in enumerate(checks):
         if ch.test == "accepted_values":
@@ -158,49 +162,59 @@ def _row_check_counts(model: str, df: DataFrame, checks: list[Check]) -> DataFra
     return counted.select(F.explode(F.array(*pairs)).alias("r")).select("r.check_name", "r.failures")
 
 
-def _orphan_count(check: Check, models: dict[str, DataFrame]) -> DataFrame:
-    """Child rows without a parent, counted per key before the anti-join.
+def _grouping_check_counts(df: DataFrame, checks: list[Check], models: dict[str, DataFrame]) -> list[DataFrame]:
+    """Uniqueness and relationship failures of one model from one grouping at the finest grain.
 
-    The per-key counts are one row per key, so a key holding a large share
-    of the child rows cannot skew the anti-join.
+    Coarser keys re-aggregate the (already reduced) grouped counts, so the
+    model itself is shuffled once however many such checks it has.
     """
-    col = check.columns[0]
-    parent_model, parent_col = check.parent
-    counts = (
-        models[check.model].where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_k"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    parent = models[parent_model].select(F.col(parent_col).alias("_parent_key")).distinct()
-    orphans = counts.join(parent, F.col("_k") == F.col("_parent_key"), "left_anti")
-    return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("failures")).select(
-        F.lit(check.name).alias("check_name"), "failures"
-    )
-
-
-def _count_rows(name: str, df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).cast("long").alias("failures")).select(
-        F.lit(name).alias("check_name"), "failures"
-    )
+    grain: list[str] = []
+    for ch in checks:
+        grain += [c for c in ch.columns if c not in grain]
+    grouped = df.groupBy(*grain).agg(F.count(F.lit(1)).alias("_n"))
+    out = []
+    for ch in checks:
+        if ch.test in ("unique", "unique_combination"):
+            keys = list(ch.columns)
+            g = grouped.where(F.col(keys[0]).isNotNull()) if ch.test == "unique" else grouped
+            if keys != grain:
+                g = g.groupBy(*keys).agg(F.sum("_n").alias("_n"))
+            failures = g.agg(F.count_if(F.col("_n") > 1).cast("long").alias("failures"))
+        else:
+            col = ch.columns[0]
+            parent_model, parent_col = ch.parent
+            per_key = grouped.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_k")).agg(
+                F.sum("_n").alias("_n")
+            )
+            parent = models[parent_model].select(F.col(parent_col).alias("_parent_key")).distinct()
+            orphans = per_key.join(parent, F.col("_k") == F.col("_parent_key"), "left_anti")
+            failures = orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("failures"))
+        out.append(failures.select(F.lit(ch.name).alias("check_name"), "failures"))
+    return out
 
 
 def check_failures(models: dict[str, DataFrame], checks=DECLARED_CHECKS) -> DataFrame:
-    """One row per check: ``check_name`` and its number of ``failures``."""
+    """One row per check: ``check_name`` and its number of ``failures``.
+
+    Per model: row checks (not-null, accepted values, ranges) in one global
+    pass, uniqueness and relationship checks from one shared grouping.
+    """
     spark = next(iter(models.values())).sparkSession
     parts = []
-    by_model: dict[str, list[Check]] = {}
-    for ch in checks:
-        if ch.test in ("not_null", "accepted_values", "between"):
-            by_model.setdefault(ch.model, []).append(ch)
-    for model, chs in by_model.items():
-        parts.append(_row_check_counts(model, models[model], chs))
+    rows: dict[str, list[Check]] = {}
+    groupings: dict[str, list[Check]] = {}
     static = []
     for ch in checks:
-        if ch.test in ("unique", "unique_combination"):
-            parts.append(_count_rows(ch.name, violations(ch, models)))
-        elif ch.test == "relationship":
-            parts.append(_orphan_count(ch, models))
-        elif ch.test == "column_type":
+        if ch.test == "column_type":
             static.append((ch.name, 0 if _is_integral(models[ch.model], ch.columns[0]) else 1))
+        elif ch.test in ROW_TESTS:
+            rows.setdefault(ch.model, []).append(ch)
+        else:
+            groupings.setdefault(ch.model, []).append(ch)
+    for model, chs in rows.items():
+        parts.append(_row_check_counts(models[model], chs))
+    for model, chs in groupings.items():
+        parts += _grouping_check_counts(models[model], chs, models)
     if static:
         parts.append(spark.createDataFrame(static, "check_name string, failures long"))
     return reduce(DataFrame.unionByName, parts)

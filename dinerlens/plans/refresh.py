@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from dinerlens.operators import quality, scoring, staging
 from dinerlens.sources import snapshots
-from dinerlens.sources.warehouse import replace_table, replace_view, warehouse_dir
+from dinerlens.sources.warehouse import replace_table, replace_tables, replace_view, warehouse_dir
 
 log = logging.getLogger(__name__)
 
@@ -42,13 +42,12 @@ def load_latest(catalog: DataFrame, restaurants: DataFrame, reviews: DataFrame,
     Missing metadata columns are back-filled with the run time; the row
     counts of both tables are reported.
     """
-    latest = snapshots.latest_snapshot(catalog)
-    r_path = snapshots.chosen_path(latest, "restaurants")
-    v_path = snapshots.chosen_path(latest, "reviews")
+    paths = snapshots.chosen_paths(snapshots.latest_snapshot(catalog))
+    r_path, v_path = paths["restaurants"], paths["reviews"]
     r = snapshots.backfill_metadata(snapshots.snapshot_rows(restaurants, r_path), now)
     v = snapshots.backfill_metadata(snapshots.snapshot_rows(reviews, v_path), now)
-    r_table, r_rows = replace_table(r, RAW_RESTAURANTS)
-    v_table, v_rows = replace_table(v, RAW_REVIEWS)
+    written = replace_tables({RAW_RESTAURANTS: r, RAW_REVIEWS: v})
+    (r_table, r_rows), (v_table, v_rows) = written[RAW_RESTAURANTS], written[RAW_REVIEWS]
     log.info("loaded %d restaurant rows from %s and %d review rows from %s", r_rows, r_path, v_rows, v_path)
     return Loaded(r_table, v_table, r_rows, v_rows)
 
@@ -75,10 +74,13 @@ def run_checks(t: Transformed, store_violations: bool = True) -> DataFrame:
     report, _ = replace_table(quality.quality_report(models), REPORT)
     if store_violations:
         failing = {r["check_name"] for r in report.where(F.col("status") == "fail").select("check_name").collect()}
-        for ch in quality.DECLARED_CHECKS:
-            if ch.name in failing and ch.test != "column_type":
-                name = "violations_" + "".join(c if c.isalnum() else "_" for c in ch.name)
-                replace_table(quality.violations(ch, models), name)
+        replace_tables(
+            {
+                "violations_" + "".join(c if c.isalnum() else "_" for c in ch.name): quality.violations(ch, models)
+                for ch in quality.DECLARED_CHECKS
+                if ch.name in failing and ch.test != "column_type"
+            }
+        )
     return report
 
 

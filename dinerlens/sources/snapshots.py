@@ -195,6 +195,15 @@ def catalog_from_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def chosen_paths(latest: DataFrame) -> dict[str, str]:
+    """The path picked for every entity, in one action; raises when one has none."""
+    paths = {r["entity"]: r["path"] for r in latest.select("entity", "path").collect()}
+    for entity in SNAPSHOT_ENTITIES:
+        if paths.get(entity) is None:
+            raise RuntimeError(f"no snapshot found for entity {entity}")
+    return paths
+
+
 def chosen_path(latest: DataFrame, entity: str) -> str:
     """The path picked for ``entity``; raises when there is none."""
     row = latest.where(F.col("entity") == entity).select("path").first()

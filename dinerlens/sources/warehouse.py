@@ -67,6 +67,22 @@ def replace_table(df: DataFrame, name: str, warehouse: str | None = None) -> tup
     return spark.table(name), rows
 
 
+def replace_tables(tables: dict[str, DataFrame], warehouse: str | None = None,
+                   parallelism: int = 4) -> dict[str, tuple[DataFrame, int]]:
+    """Replace several independent tables, submitting their write jobs concurrently.
+
+    Spark runs jobs submitted from different threads side by side, so small
+    writes share the cluster instead of queueing one after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not tables:
+        return {}
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
+        futures = {name: pool.submit(replace_table, df, name, warehouse) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def replace_view(df: DataFrame, name: str) -> DataFrame:
     """Replace a lazily evaluated view, as staging models are."""
     df.createOrReplaceTempView(name)

@@ -51,8 +51,8 @@ def chosen_pair(seen: DataFrame) -> tuple[str, str] | None:
     }
     if set(snapshots.SNAPSHOT_ENTITIES) - present:
         return None
-    latest = snapshots.latest_snapshot(landed)
-    return snapshots.chosen_path(latest, "restaurants"), snapshots.chosen_path(latest, "reviews")
+    paths = snapshots.chosen_paths(snapshots.latest_snapshot(landed))
+    return paths["restaurants"], paths["reviews"]
 
 
 def rebuild(spark: SparkSession, pair: tuple[str, str], restaurants: DataFrame, reviews: DataFrame, now) -> None:
@@ -60,8 +60,8 @@ def rebuild(spark: SparkSession, pair: tuple[str, str], restaurants: DataFrame,
     r_path, v_path = pair
     r = snapshots.backfill_metadata(snapshots.snapshot_rows(restaurants, r_path), now)
     v = snapshots.backfill_metadata(snapshots.snapshot_rows(reviews, v_path), now)
-    r_table, r_rows = refresh.replace_table(r, refresh.RAW_RESTAURANTS)
-    v_table, v_rows = refresh.replace_table(v, refresh.RAW_REVIEWS)
+    written = refresh.replace_tables({refresh.RAW_RESTAURANTS: r, refresh.RAW_REVIEWS: v})
+    (r_table, r_rows), (v_table, v_rows) = written[refresh.RAW_RESTAURANTS], written[refresh.RAW_REVIEWS]
     t = refresh.transform(refresh.Loaded(r_table, v_table, r_rows, v_rows))
     refresh.run_checks(t, store_violations=False)
 
