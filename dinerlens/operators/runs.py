@@ -39,7 +39,10 @@ def run_status(steps: DataFrame) -> DataFrame:
             )
         ).alias("steps"),
         F.min("started_at").alias("started_at"),
-        F.max_by(_plus_seconds(F.col("started_at"), F.col("duration")), F.col("started_at")).alias("ended_at"),
+        F.max_by(
+            _plus_seconds(F.col("started_at"), F.col("duration")),
+            F.struct(F.col("started_at"), _plus_seconds(F.col("started_at"), F.col("duration"))),
+        ).alias("ended_at"),
         F.max(F.coalesce(critical_failure, F.lit(False))).alias("_failed"),
         F.min(F.when(critical_failure, F.struct(F.col("step_no"), F.col("message")))).alias("_first_failure"),
     ).select(
@@ -57,12 +60,13 @@ def first_deliveries(invocations: DataFrame) -> DataFrame:
     """One row per request id: the delivery that arrived first.
 
     ``min_by`` reduces on the map side, so a request delivered many times
-    never gathers in one task.
+    never gathers in one task. The payload breaks ties in arrival time, so
+    a recomputed task always picks the same row.
     """
     payload = F.struct("component", "ts", "failed", "duration_ms")
     return (
         invocations.groupBy("request_id")
-        .agg(F.min_by(payload, F.struct("arrived_at")).alias("p"))
+        .agg(F.min_by(payload, F.struct(F.col("arrived_at"), payload)).alias("p"))
         .select("request_id", "p.*")
     )
 
