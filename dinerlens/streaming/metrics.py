@@ -45,7 +45,7 @@ def _keep_first_fn(forget_ms: int | None):
         if state.exists or not frames:
             return
         rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-        first = rows.sort_values(["arrived_at", "ts"], kind="stable").head(1)
+        first = rows.sort_values(["arrived_at", "ts", "component", "failed", "duration_ms"], kind="stable").head(1)
         state.update((True,))
         if forget_ms is not None:
             state.setTimeoutTimestamp(int(pd.Timestamp(first["ts"].iloc[0]).timestamp() * 1000) + forget_ms)
