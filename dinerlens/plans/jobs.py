@@ -303,20 +303,31 @@ def collection_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def json_bundle(spark: SparkSession, root: str) -> DataFrame:
-    """Per-scope bundles of the standard and business runs (manifest plus nested records)."""
+    """Write one JSON bundle per standard and business scope; return the written documents.
+
+    Each bundle holds the scope's manifest as ``metadata`` and its nested
+    venue records (business bundles also their reviews). The documents are
+    read back from the written files.
+    """
+    import uuid
+
     from dinerlens.sources import bundles
+    from dinerlens.sources.warehouse import warehouse_dir
 
     responses = _responses(spark, root)
     strategies = _strategies(spark, root)
     std = C.standard_run(responses)
     biz = C.business_run(responses, strategies)
-    a = bundles.json_bundle(std.manifest, std.restaurants).select(
-        "scope", F.to_json(F.struct("metadata", "restaurants")).alias("document")
-    )
-    b = bundles.json_bundle(biz.manifest, biz.restaurants, C.tagged_business_reviews(responses, strategies)).select(
-        "scope", F.to_json(F.struct("metadata", "restaurants", "reviews")).alias("document")
+    folder = f"{warehouse_dir(spark)}/bundles/{uuid.uuid4().hex[:12]}"
+    std_path = bundles.write_json_bundle(bundles.json_bundle(std.manifest, std.restaurants), folder, "places_data")
+    biz_path = bundles.write_json_bundle(
+        bundles.json_bundle(biz.manifest, biz.restaurants, C.tagged_business_reviews(responses, strategies)),
+        folder,
+        "yelp_data",
     )
-    return a.unionByName(b)
+    std_docs = spark.read.text(std_path).select(F.col("scope"), F.col("value").alias("document"))
+    biz_docs = spark.read.text(biz_path).select(F.col("scope"), F.col("value").alias("document"))
+    return std_docs.unionByName(biz_docs)
 
 
 def publish_snapshot(spark: SparkSession, root: str) -> DataFrame:

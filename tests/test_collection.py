@@ -36,3 +36,17 @@ def test_collection_job_matches_sql(spark, request, folder, name, sql):
     con = duck_connection(root)
     df = getattr(jobs, name)(spark, root)
     assert_same(df, con, sql)
+
+
+def test_json_bundles_agree_with_their_manifest(spark, sf001):
+    import json
+
+    docs = [json.loads(r["document"]) for r in jobs.json_bundle(spark, sf001).collect()]
+    assert docs
+    for d in docs:
+        meta = d["metadata"]
+        assert len(d["restaurants"]) == meta["total_restaurants"]
+        if meta["api_source"] is None:
+            assert len(d.get("reviews") or []) == meta["total_reviews"]
+        else:
+            assert sum(1 for v in d["restaurants"] for _ in (v.get("reviews") or [])) == 0
