@@ -105,7 +105,15 @@ def quota_sample(hits: DataFrame, strategies: list[tuple[int, int, str, str]],
     within ``broadcast_rows``, else the anti-joins shuffle.
     """
     if not strategies:
-        raise ValueError("no sampling strategies given")
+        empty = hits.limit(0).withColumns(
+            {
+                "pick_no": F.lit(None).cast("int"),
+                "strategy_no": F.lit(None).cast("int"),
+                "search_strategy": F.lit(None).cast("string"),
+                "expected_rating_range": F.lit(None).cast("string"),
+            }
+        )
+        return empty
     hits = hits.persist()
     try:
         accepted: DataFrame | None = None
