@@ -211,6 +211,26 @@ def top_k(mart: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("rank", *cols).orderBy("rank")
 
 
+# Display labels of the report table's columns, in display order.
+BROWSE_LABELS = (
+    ("restaurant_name", "Restaurant"),
+    ("rating", "Rating"),
+    ("quality_score", "Quality Score"),
+    ("positive_sentiment_pct", "Positive Sentiment (%)"),
+    ("reviews_collected", "Review Count"),
+    ("recommendation", "Recommendation"),
+)
+
+
+def _browse_condition(rating_category: str, tier: str, min_rating: float):
+    cond = F.col("rating") >= F.lit(min_rating)
+    if rating_category != "All":
+        cond = cond & (F.col("rating_category") == rating_category)
+    if tier != "All":
+        cond = cond & (F.col("restaurant_tier") == tier)
+    return cond
+
+
 def browse(
     mart: DataFrame,
     rating_category: str = "All",
@@ -219,19 +239,25 @@ def browse(
 ) -> DataFrame:
     """The report table: optional category and tier filters and a minimum rating.
 
-    'All' disables a filter; the minimum always drops NULL ratings. Columns
-    are shown under their display labels.
+    'All' disables a filter; the minimum always drops NULL ratings. The
+    columns present in ``mart`` are shown under their display labels (a
+    venue-name column may be called ``name`` in raw rows).
     """
-    cond = F.col("rating") >= F.lit(min_rating)
-    if rating_category != "All":
-        cond = cond & (F.col("rating_category") == rating_category)
-    if tier != "All":
-        cond = cond & (F.col("restaurant_tier") == tier)
-    return mart.where(cond).select(
-        F.col("restaurant_name").alias("Restaurant"),
-        F.col("rating").alias("Rating"),
-        F.col("quality_score").alias("Quality Score"),
-        F.col("positive_sentiment_pct").alias("Positive %"),
-        F.col("reviews_collected").alias("Reviews"),
-        F.col("recommendation").alias("Recommendation"),
+    source = mart
+    if "restaurant_name" not in source.columns and "name" in source.columns:
+        source = source.withColumnRenamed("name", "restaurant_name")
+    shown = [F.col(c).alias(label) for c, label in BROWSE_LABELS if c in source.columns]
+    return source.where(_browse_condition(rating_category, tier, min_rating)).select(*shown)
+
+
+def browse_counts(
+    mart: DataFrame,
+    rating_category: str = "All",
+    tier: str = "All",
+    min_rating: float = 0.0,
+) -> DataFrame:
+    """One row: venues the report table shows and venues in total, from one pass."""
+    cond = F.coalesce(_browse_condition(rating_category, tier, min_rating), F.lit(False))
+    return mart.agg(
+        F.count_if(cond).cast("long").alias("shown"), F.count(F.lit(1)).cast("long").alias("total")
     )

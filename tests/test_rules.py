@@ -223,3 +223,16 @@ def test_fallback_enrichment_by_name(tables):
     assert out["Charlie"] == [4]
     assert out["Bravo"] == [5]
     assert out[None] == [0]
+
+
+def test_browse_filters_labels_and_counts(tables):
+    from dinerlens.operators import reports
+
+    r, v = tables
+    mart = scoring.top_restaurants(staging.stage_restaurants(r), staging.stage_reviews(v), order=False)
+    table = reports.browse(mart, tier="Premium", min_rating=4.0)
+    assert table.columns == ["Restaurant", "Rating", "Quality Score", "Positive Sentiment (%)", "Review Count",
+                             "Recommendation"]
+    assert [row["Restaurant"] for row in table.collect()] == ["Alpha"]
+    counts = reports.browse_counts(mart, min_rating=3.5).first()
+    assert (counts["shown"], counts["total"]) == (3, 6)
