@@ -242,10 +242,9 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
     )
     message = F.when(
         F.col("valid_json"),
-        F.when(
-            F.col("provider") == BUSINESS_PROVIDER,
-            F.coalesce(F.col("doc.error.description"), F.col("doc.error_message")),
-        ).otherwise(F.col("doc.error_message")),
+        F.when(F.col("provider") == BUSINESS_PROVIDER, F.col("doc.error.description")).otherwise(
+            F.col("doc.error_message")
+        ),
     )
     verdict = F.struct(api.alias("api_status"), reason.alias("reason"), message.alias("error_message"))
     rejected = p.select(
