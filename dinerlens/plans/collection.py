@@ -13,13 +13,20 @@ the moment its last response landed.
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinerlens.operators import flatten, selection
+from dinerlens.operators import flatten, reports, selection
+from dinerlens.sources import bundles, snapshots
 from dinerlens.sources import responses as R
+from dinerlens.sources.warehouse import replace_table, warehouse_dir
+
+log = logging.getLogger(__name__)
 
 
 def scope_times(responses: DataFrame) -> DataFrame:
@@ -206,20 +213,12 @@ def collection_manifest(responses: DataFrame, strategies: DataFrame) -> DataFram
 
 
 def _run_folder(spark, output: str | None) -> str:
-    import uuid
-
-    from dinerlens.sources.warehouse import warehouse_dir
-
     base = (output or f"{warehouse_dir(spark)}/landing").rstrip("/")
     return f"{base}/run-{uuid.uuid4().hex[:12]}"
 
 
 def _stamp() -> str:
-    import datetime as dt
-
-    from dinerlens.sources.snapshots import snapshot_stamp
-
-    return snapshot_stamp(dt.datetime.now(dt.timezone.utc))
+    return snapshots.snapshot_stamp(dt.datetime.now(dt.timezone.utc))
 
 
 def collect_standard(responses: DataFrame, output: str | None = None,
@@ -231,9 +230,6 @@ def collect_standard(responses: DataFrame, output: str | None = None,
     one JSON bundle per scope holding the manifest and the venues. With a
     ``destination`` the files are also published under its provider prefix.
     """
-    from dinerlens.sources import bundles, snapshots
-    from dinerlens.sources.warehouse import replace_table
-
     spark = responses.sparkSession
     folder = _run_folder(spark, output)
     stamp = _stamp()
@@ -254,12 +250,6 @@ def collect_standard(responses: DataFrame, output: str | None = None,
 
 def collect_sampled(responses: DataFrame, strategies: DataFrame, output: str | None = None) -> CollectionRun:
     """Run the sampled collection: land CSV snapshots and log the diversity analysis."""
-    import logging
-
-    from dinerlens.operators import reports
-    from dinerlens.sources import snapshots
-    from dinerlens.sources.warehouse import replace_table
-
     spark = responses.sparkSession
     folder = _run_folder(spark, output)
     stamp = _stamp()
@@ -269,16 +259,13 @@ def collect_sampled(responses: DataFrame, strategies: DataFrame, output: str | N
     snapshots.write_csv_snapshot(venues, folder, "restaurants", "diverse", stamp, partition_by="scope")
     snapshots.write_csv_snapshot(revs, folder, "reviews", "diverse", stamp, partition_by="scope")
     summary = reports.diversity_summary(venues).first()
-    logging.getLogger(__name__).info("diversity analysis: %s", summary.asDict() if summary else {})
+    log.info("diversity analysis: %s", summary.asDict() if summary else {})
     return CollectionRun(venues, revs)
 
 
 def collect_business(responses: DataFrame, strategies: DataFrame, output: str | None = None,
                      destination: str | None = None) -> CollectionRun:
     """Run the business collection: CSV snapshots, a JSON bundle with reviews, publishing."""
-    from dinerlens.sources import bundles, snapshots
-    from dinerlens.sources.warehouse import replace_table
-
     spark = responses.sparkSession
     folder = _run_folder(spark, output)
     stamp = _stamp()

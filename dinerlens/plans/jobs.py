@@ -7,18 +7,23 @@ unless the job's purpose is to materialise a table.
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql import types as T
 
 from dinerlens.operators import quality, reports, runs, scoring, selection, staging
 from dinerlens.plans import collection as C
 from dinerlens.plans import refresh
+from dinerlens.sources import bundles, snapshots
 from dinerlens.sources import responses as R
-from dinerlens.sources import snapshots
 from dinerlens.sources.tables import read_table
-from dinerlens.sources.warehouse import replace_table
+from dinerlens.sources.warehouse import checkpoint_dir, replace_table, warehouse_dir
+
+log = logging.getLogger(__name__)
 
 MART_TABLE = "mart_top_restaurants"
 MART_STRICT_TABLE = "mart_top_restaurants_strict"
@@ -206,7 +211,6 @@ def sentiment_consistency(spark: SparkSession, root: str) -> DataFrame:
 # Collection from landed responses ---------------------------------------------------------
 
 
-
 def _responses(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "responses")
 
@@ -309,10 +313,6 @@ def json_bundle(spark: SparkSession, root: str) -> DataFrame:
     venue records (business bundles also their reviews). The documents are
     read back from the written files.
     """
-    import uuid
-
-    from dinerlens.sources import bundles
-    from dinerlens.sources.warehouse import warehouse_dir
 
     responses = _responses(spark, root)
     strategies = _strategies(spark, root)
@@ -332,10 +332,6 @@ def json_bundle(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Publish the standard and business runs under a destination; list what landed."""
-    from dinerlens.sources import bundles
-    from dinerlens.sources.warehouse import warehouse_dir
-    import uuid
-
     destination = f"{warehouse_dir(spark)}/published/{uuid.uuid4().hex[:12]}"
     responses = _responses(spark, root)
     strategies = _strategies(spark, root)
@@ -364,7 +360,6 @@ def _loaded(spark: SparkSession, root: str) -> refresh.Loaded:
 
 
 def _run_time():
-    import datetime as dt
 
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -381,10 +376,6 @@ def load_latest_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 def csv_snapshot_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Write all restaurant rows as a CSV snapshot in a scratch folder and read them back."""
-    import uuid
-
-    from dinerlens.sources.warehouse import checkpoint_dir
-
     folder = f"{checkpoint_dir(spark)}/csv-roundtrip-{uuid.uuid4().hex[:12]}"
     rows = read_table(spark, root, "restaurants")
     path = snapshots.write_csv_snapshot(rows, folder, "restaurants", "roundtrip", "snapshot")
@@ -394,13 +385,10 @@ def csv_snapshot_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot files modified in the 24 hours before the run (warns when none)."""
-    import datetime as dt
-    import logging
-
     now = dt.datetime.fromisoformat(FRESHNESS_NOW)
     recent = snapshots.freshness(_catalog(spark, root), now)
     if recent.isEmpty():
-        logging.getLogger(__name__).warning("no snapshot file modified in the 24 hours before %s", now)
+        log.warning("no snapshot file modified in the 24 hours before %s", now)
     return recent
 
 
