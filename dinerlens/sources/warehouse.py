@@ -38,15 +38,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
     folder under the warehouse folder is used, which is shared storage
     wherever the warehouse is.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    d = spark.conf.get("spark.checkpoint.dir", None) or (context.getCheckpointDir() if context else None)
     if not d:
         d = f"{warehouse_dir(spark)}/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", d)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(d)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(d)
     return d.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None where the client has none (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:  # remote sessions expose no SparkContext
+        return None
+
+
 def _version_tag() -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"v{stamp}-{uuid.uuid4().hex[:8]}"
