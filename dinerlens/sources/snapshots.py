@@ -9,6 +9,8 @@ declared types; an empty field reads back as NULL.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -219,7 +221,7 @@ def backfill_metadata(df: DataFrame, now, source: str = "google_places") -> Data
     """
     add = {}
     if "collected_at" not in df.columns:
-        add["collected_at"] = F.lit(now).cast("timestamp_ntz")
+        add["collected_at"] = F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
     if "data_source" not in df.columns:
         add["data_source"] = F.lit(source)
     return df.withColumns(add) if add else df
@@ -234,8 +236,13 @@ def snapshot_rows(table: DataFrame, path: str) -> DataFrame:
 
 
 def freshness(catalog: DataFrame, now, hours: int = 24) -> DataFrame:
-    """Snapshot files modified in the ``hours`` before ``now`` (CSV and JSON only)."""
-    end = F.lit(now).cast("timestamp")
+    """Snapshot files modified in the ``hours`` before ``now`` (CSV and JSON only).
+
+    A ``now`` without a time zone is read as UTC.
+    """
+    if now.tzinfo is None:
+        now = now.replace(tzinfo=_dt.timezone.utc)
+    end = F.lit(now)
     start = end - F.expr(f"INTERVAL {int(hours)} HOURS")
     return catalog.where(
         F.col("extension").isin("csv", "json") & (F.col("modified_at") > start) & (F.col("modified_at") <= end)
