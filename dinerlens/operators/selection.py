@@ -70,13 +70,16 @@ def search_plan(locations: DataFrame, strategies: list[dict]) -> DataFrame:
     )
 
 
-def merge_search_results(hits: DataFrame, cap: int = 60) -> DataFrame:
+def merge_search_results(hits: DataFrame, cap: int = 60, max_pages: int | None = None) -> DataFrame:
     """Per scope: drop venues an earlier query returned, keep the first ``cap`` hits.
 
     ``hits`` carries ``scope, query_no, page_no, pos, response_id, hit_id``
     and any payload columns. Repeats inside one query survive; ids compare
-    null-safely, so id-less hits count as one venue.
+    null-safely, so id-less hits count as one venue. With ``max_pages`` only
+    each query's first pages take part.
     """
+    if max_pages is not None:
+        hits = hits.where(F.col("page_no") <= F.lit(int(max_pages)))
     first_query = F.min("query_no").over(Window.partitionBy("scope", "hit_id"))
     kept = hits.withColumn("_first_query", first_query).where(F.col("query_no") == F.col("_first_query"))
     order = Window.partitionBy("scope").orderBy("query_no", "page_no", "pos", "response_id")

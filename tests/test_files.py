@@ -6,6 +6,8 @@ import datetime as dt
 import math
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dinerlens.sources import snapshots
@@ -98,3 +100,23 @@ def test_freshness_window_is_open_at_the_start(spark):
     ]
     got = sorted(r["path"] for r in snapshots.freshness(spark.createDataFrame(rows, CATALOG), now).collect())
     assert got == ["b.csv", "c.json"]
+
+
+
+texts = st.text(
+    alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\x00"), max_size=40
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(names=st.lists(texts, min_size=1, max_size=15))
+def test_csv_round_trip_of_any_text(spark, names):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="csv-", dir=spark.conf.get("dinerlens.test.scratch"))
+    rows = [venue(f"P{i}", name, 4.0, i, 1, "bar") for i, name in enumerate(names)]
+    df = frame(spark, rows, RESTAURANTS_SCHEMA)
+    path = snapshots.write_csv_snapshot(df, folder, "restaurants", "google", "20240101_000000")
+    back = {r["place_id"]: r["name"] for r in
+            snapshots.read_csv_snapshot(spark, path, snapshots.RESTAURANT_SNAPSHOT_SCHEMA).collect()}
+    assert back == {f"P{i}": (name if name != "" else None) for i, name in enumerate(names)}
