@@ -77,6 +77,11 @@ def merge_search_results(hits: DataFrame, cap: int = 60, max_pages: int | None =
     and any payload columns. Repeats inside one query survive; ids compare
     null-safely, so id-less hits count as one venue. With ``max_pages`` only
     each query's first pages take part.
+
+    A venue's first query is a window over (scope, venue): one venue's hits
+    in one run, which the run's queries and pages bound; the window spills to
+    disk if a group grows. A grouping joined back would read the hits three
+    times, and with them parse every response body three times.
     """
     if max_pages is not None:
         hits = hits.where(F.col("page_no") <= F.lit(int(max_pages)))
