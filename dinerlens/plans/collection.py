@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from dinerlens.operators import flatten, reports, selection
 from dinerlens.sources import bundles, snapshots
 from dinerlens.sources import responses as R
-from dinerlens.sources.warehouse import replace_table, warehouse_dir
+from dinerlens.sources.warehouse import materialize, replace_table, warehouse_dir
 
 log = logging.getLogger(__name__)
 
@@ -157,12 +157,12 @@ class CollectionRun:
     restaurants: DataFrame
     reviews: DataFrame
     manifest: DataFrame | None = None
+    scoped_reviews: DataFrame | None = None
 
 
-def _manifest(scopes: DataFrame, venues: DataFrame, reviews: DataFrame, review_scope: str, api_source) -> DataFrame:
-    v = venues.groupBy(F.col("scope").alias("_v_scope")).agg(F.count(F.lit(1)).alias("_nv"))
-    r = reviews.groupBy(F.col(review_scope).alias("_r_scope")).agg(F.count(F.lit(1)).alias("_nr"))
-    j = scopes.join(v, scopes["scope"] == v["_v_scope"], "left").join(r, scopes["scope"] == r["_r_scope"], "left")
+def _manifest(scopes: DataFrame, counts: DataFrame, api_source) -> DataFrame:
+    """Manifest rows per scope from per-scope ``_nv`` (venues) and ``_nr`` (reviews) counts."""
+    j = scopes.join(counts, "scope", "left")
     return j.select(
         "scope",
         "city",
@@ -174,35 +174,55 @@ def _manifest(scopes: DataFrame, venues: DataFrame, reviews: DataFrame, review_s
     )
 
 
-def standard_run(responses: DataFrame) -> CollectionRun:
-    """Standard collection over every standard scope."""
+def _count_per_scope(df: DataFrame, name: str) -> DataFrame:
+    return df.groupBy("scope").agg(F.count(F.lit(1)).alias(name))
+
+
+def _cut(df: DataFrame, label: str, materialized: bool) -> DataFrame:
+    """Optionally write an intermediate once, so several outputs read it instead of re-parsing bodies."""
+    return materialize(df, label)[0] if materialized else df
+
+
+def standard_run(responses: DataFrame, materialized: bool = False) -> CollectionRun:
+    """Standard collection over every standard scope.
+
+    With ``materialized`` the overlaid hits are written once and venues,
+    reviews and manifest all read them.
+    """
     times = scope_times(responses.where(F.col("provider") == "standard"))
-    o = _with_at(overlaid(responses), times)
+    o = _cut(_with_at(overlaid(responses), times), "standard-overlaid", materialized)
     at = F.col("_at")
     venues = flatten.flatten_places(o, at)
     revs = flatten.explode_place_reviews(o, at)
-    manifest = _manifest(times, venues, revs, "scope", flatten.STANDARD_SOURCE)
+    review_count = F.when(F.col("reviews").isNull(), F.lit(0)).otherwise(F.size("reviews"))
+    counts = o.groupBy("scope").agg(F.count(F.lit(1)).alias("_nv"), F.sum(review_count).alias("_nr"))
+    manifest = _manifest(times, counts, flatten.STANDARD_SOURCE)
     return CollectionRun(venues, revs, manifest)
 
 
-def sampled_run(responses: DataFrame, strategies: DataFrame) -> CollectionRun:
+def sampled_run(responses: DataFrame, strategies: DataFrame, materialized: bool = False) -> CollectionRun:
     """Sampled collection over every sampled scope."""
     times = scope_times(responses.where(F.col("provider") == "sampled"))
-    r = _with_at(replaced(responses, strategies), times)
+    r = _cut(_with_at(replaced(responses, strategies), times), "sampled-replaced", materialized)
     at = F.col("_at")
     return CollectionRun(flatten.flatten_sampled_places(r, at), flatten.explode_sampled_reviews(r, at))
 
 
-def business_run(responses: DataFrame, strategies: DataFrame) -> CollectionRun:
+def business_run(responses: DataFrame, strategies: DataFrame, materialized: bool = False) -> CollectionRun:
     """Business collection over every business scope."""
     times = scope_times(responses.where(F.col("provider") == "business"))
     at = F.col("_at")
-    venues = flatten.flatten_businesses(_with_at(top_rated(responses, strategies), times), at)
-    tagged = _with_at(tagged_business_reviews(responses, strategies), times)
+    top = _cut(_with_at(top_rated(responses, strategies), times), "business-top-rated", materialized)
+    tagged = _cut(
+        _with_at(selection.tag_business_reviews(R.business_review_rows(responses), top), times),
+        "business-tagged",
+        materialized,
+    )
+    venues = flatten.flatten_businesses(top, at)
     revs = flatten.flatten_business_reviews(tagged, at)
-    counted = tagged.select("scope", "response_id", "review_pos")
-    manifest = _manifest(times, venues, counted, "scope", None)
-    return CollectionRun(venues, revs, manifest)
+    counts = _count_per_scope(top, "_nv").join(_count_per_scope(tagged, "_nr"), "scope", "full")
+    manifest = _manifest(times, counts, None)
+    return CollectionRun(venues, revs, manifest, tagged.drop("_at"))
 
 
 def collection_manifest(responses: DataFrame, strategies: DataFrame) -> DataFrame:
@@ -234,7 +254,7 @@ def collect_standard(responses: DataFrame, output: str | None = None,
     folder = _run_folder(spark, output)
     stamp = _stamp()
     replace_table(R.rejected_responses(responses), "quarantined_responses")
-    run = standard_run(responses)
+    run = standard_run(responses, materialized=True)
     venues, _ = replace_table(run.restaurants, "standard_restaurants")
     revs, _ = replace_table(run.reviews, "standard_reviews")
     manifest, _ = replace_table(run.manifest, "standard_manifest")
@@ -253,7 +273,7 @@ def collect_sampled(responses: DataFrame, strategies: DataFrame, output: str | N
     spark = responses.sparkSession
     folder = _run_folder(spark, output)
     stamp = _stamp()
-    run = sampled_run(responses, strategies)
+    run = sampled_run(responses, strategies, materialized=True)
     venues, _ = replace_table(run.restaurants, "sampled_restaurants")
     revs, _ = replace_table(run.reviews, "sampled_reviews")
     snapshots.write_csv_snapshot(venues, folder, "restaurants", "diverse", stamp, partition_by="scope")
@@ -269,14 +289,13 @@ def collect_business(responses: DataFrame, strategies: DataFrame, output: str |
     spark = responses.sparkSession
     folder = _run_folder(spark, output)
     stamp = _stamp()
-    run = business_run(responses, strategies)
+    run = business_run(responses, strategies, materialized=True)
     venues, _ = replace_table(run.restaurants, "business_restaurants")
     revs, _ = replace_table(run.reviews, "business_reviews")
     manifest, _ = replace_table(run.manifest, "business_manifest")
     snapshots.write_csv_snapshot(venues, folder, "restaurants", "business", stamp, partition_by="scope")
     snapshots.write_csv_snapshot(revs, folder, "reviews", "business", stamp)
-    scoped_reviews = tagged_business_reviews(responses, strategies)
-    bundle = bundles.json_bundle(manifest, venues, scoped_reviews)
+    bundle = bundles.json_bundle(manifest, venues, run.scoped_reviews)
     bundles.write_json_bundle(bundle, folder, f"yelp_data_{stamp}")
     bundles.publish_snapshot(
         {"restaurants": venues, "reviews": revs, "yelp_data.json": bundle}, destination, "business", stamp

@@ -321,7 +321,7 @@ def json_bundle(spark: SparkSession, root: str) -> DataFrame:
     folder = f"{warehouse_dir(spark)}/bundles/{uuid.uuid4().hex[:12]}"
     std_path = bundles.write_json_bundle(bundles.json_bundle(std.manifest, std.restaurants), folder, "places_data")
     biz_path = bundles.write_json_bundle(
-        bundles.json_bundle(biz.manifest, biz.restaurants, C.tagged_business_reviews(responses, strategies)),
+        bundles.json_bundle(biz.manifest, biz.restaurants, biz.scoped_reviews),
         folder,
         "yelp_data",
     )
