@@ -241,6 +241,11 @@ def rejected_responses(spark: SparkSession, root: str) -> DataFrame:
     return table
 
 
+def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected responses counted per provider, kind and reason."""
+    return R.rejection_summary(_responses(spark, root))
+
+
 def merged_search_results(spark: SparkSession, root: str) -> DataFrame:
     """Standard hits merged per scope, first 60 kept."""
     return C.merged_search_results(_responses(spark, root))

@@ -260,3 +260,16 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
         "response_id", "scope", "provider", "kind", "request_id", "http_status", "v.api_status", "v.reason",
         "v.error_message",
     )
+
+
+def rejection_summary(responses: DataFrame) -> DataFrame:
+    """Rejected responses per provider, kind and reason, with the scopes they hit."""
+    return (
+        rejected_responses(responses)
+        .groupBy("provider", "kind", "reason")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("responses"),
+            F.count_distinct("scope").cast("long").alias("scopes"),
+        )
+        .orderBy("provider", "kind", "reason")
+    )

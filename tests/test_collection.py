@@ -13,6 +13,7 @@ CASES = [
     ("search_hits", X.SEARCH_HITS_SQL),
     ("detail_records", X.DETAIL_RECORDS_SQL),
     ("rejected_responses", X.REJECTED_RESPONSES_SQL),
+    ("rejection_summary", X.REJECTION_SUMMARY_SQL),
     ("merged_search_results", X.MERGED_SEARCH_RESULTS_SQL),
     ("overlay_details", X.OVERLAY_DETAILS_SQL),
     ("quota_sample", X.QUOTA_SAMPLE_SQL),
