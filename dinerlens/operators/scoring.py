@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinerlens.functions import labels as L
-from dinerlens.operators.skew import DEFAULT_ROWS_PER_TASK, salted_inner_join
+from dinerlens.operators.skew import DEFAULT_ROWS_PER_TASK, key_counts, salted_inner_join
 from dinerlens.functions.numeric import (
     nan_to_null,
     round_half_away,
@@ -183,10 +183,11 @@ def matched_reviews(stg_restaurants: DataFrame, stg_reviews: DataFrame,
         )
     ).drop("place_id", "restaurant_name").where(F.col(KEY_TAG).isNotNull())
     review_cols = ["author_name", "review_rating", "review_text", "review_timestamp"]
-    pairs = salted_inner_join(r, v, _key_cols(), rows_per_task).select(
+    counts = key_counts(v, _key_cols())
+    pairs = salted_inner_join(r, v, _key_cols(), rows_per_task, counts).select(
         "place_id", "restaurant_name", *review_cols
     )
-    review_keys = v.select(*_key_cols()).distinct()
+    review_keys = counts.select(*_key_cols())
     lonely = r.join(review_keys, on=_key_cols(), how="left_anti").select(
         "place_id",
         "restaurant_name",

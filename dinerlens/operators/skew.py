@@ -17,23 +17,32 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_TASK = 2_000_000
 
 
-def hot_keys(df: DataFrame, keys: list[str], rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
-    """Keys with more than ``rows_per_task`` rows and the number of salts each gets."""
+def key_counts(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows per key, combined on the map side."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+
+
+def hot_keys(df: DataFrame, keys: list[str], rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+             counts: DataFrame | None = None) -> DataFrame:
+    """Keys with more than ``rows_per_task`` rows and the number of salts each gets.
+
+    ``counts`` may pass in ``key_counts(df, keys)`` computed for another use.
+    """
+    counted = counts if counts is not None else key_counts(df, keys)
     return (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > F.lit(rows_per_task))
+        counted.where(F.col("_rows") > F.lit(rows_per_task))
         .select(*keys, F.ceil(F.col("_rows") / F.lit(rows_per_task)).cast("int").alias("_salts"))
     )
 
 
 def salted_inner_join(one: DataFrame, many: DataFrame, keys: list[str],
-                      rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+                      rows_per_task: int = DEFAULT_ROWS_PER_TASK, counts: DataFrame | None = None) -> DataFrame:
     """Inner equi-join of ``one`` and ``many`` on ``keys`` with hot keys split across tasks.
 
     The result equals ``one.join(many, keys, "inner")`` row for row.
+    ``counts`` may pass in ``key_counts(many, keys)`` computed for another use.
     """
-    hot = F.broadcast(hot_keys(many, keys, rows_per_task))
+    hot = F.broadcast(hot_keys(many, keys, rows_per_task, counts))
     salts = F.col("_salts")
     many_salted = (
         many.join(hot, keys, "left")
