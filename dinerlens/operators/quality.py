@@ -221,22 +221,20 @@ def check_failures(models: dict[str, DataFrame], checks=DECLARED_CHECKS) -> Data
 
 
 def quality_report(models: dict[str, DataFrame], checks=DECLARED_CHECKS) -> DataFrame:
-    """One report row per check with test, model, failures and pass/fail status."""
-    spark = next(iter(models.values())).sparkSession
-    meta = spark.createDataFrame(
-        [(ch.name, ch.test, ch.model) for ch in checks], "check_name string, test string, model string"
-    )
-    failures = check_failures(models, checks)
-    return (
-        meta.join(failures, "check_name", "left")
-        .select(
-            "check_name",
-            "test",
-            "model",
-            F.coalesce("failures", F.lit(0).cast("long")).alias("failures"),
-            F.when(F.coalesce("failures", F.lit(0)) == 0, "pass").otherwise("fail").alias("status"),
-        )
-        .orderBy("check_name")
+    """One report row per check with test, model, failures and pass/fail status.
+
+    Every check yields exactly one failure count, and a check's name is
+    ``test:model:columns``, so test and model are read off the name rather
+    than joined from a lookup table.
+    """
+    parts = F.split(F.col("check_name"), ":")
+    failures = F.coalesce(F.col("failures"), F.lit(0).cast("long"))
+    return check_failures(models, checks).select(
+        "check_name",
+        parts.getItem(0).alias("test"),
+        parts.getItem(1).alias("model"),
+        failures.alias("failures"),
+        F.when(failures == 0, "pass").otherwise("fail").alias("status"),
     )
 
 
