@@ -175,11 +175,13 @@ def set_links(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
         if not n:
             return links
         known = known.unionByName(compared)
-        links = links.unionByName(compared.where(_linked(percent)).select("a", "b"))
-        found = connected_components(links)
-        labels, _ = materialize(lists.select("set_id").distinct().join(
-            found.withColumnRenamed("id", "set_id"), "set_id", "left").select(
-            "set_id", F.coalesce("component", "set_id").alias("label")), "set-labels")
+        linked = compared.where(_linked(percent)).select("a", "b")
+        links = links.unionByName(linked)
+        # Equal labels mean connected sets; that not all connected sets have equal labels yet costs comparisons only.
+        adopted = linked.join(labels.select(F.col("set_id").alias("b"), F.col("label").alias("adopted")), "b").select(
+            F.col("a").alias("set_id"), "adopted")
+        labels, _ = materialize(labels.join(adopted, "set_id", "left").select(
+            "set_id", F.coalesce("adopted", "label").alias("label")), "set-labels")
     return links.unionByName(_open_pairs(lists.join(labels, "set_id"), known, sets, percent))
 
 
