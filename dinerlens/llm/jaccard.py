@@ -153,15 +153,15 @@ def _linked(percent: int, overlap: str = "overlap"):
     return F.expr(f"100 * {overlap} >= {percent} * (n_a + n_b - {overlap})")
 
 
-def set_links(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Links (``a``, ``b``) that connect the same sets as all pairs at or above the threshold do."""
+def linked_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``set_id`` and ``component`` of all sets that links at or above the threshold connect with others."""
     spark = sets.sparkSession
     level = F.floor(F.log("n") / -math.log(percent / 100) + 1e-9)
     lists, _ = materialize(sets.select(
         "set_id", "n", level.alias("level"), (F.col("n") - F.size("tokens")).alias("unique"),
         F.posexplode(F.slice("tokens", F.lit(1), F.col("prefix")))).select(
         "set_id", "n", "level", (F.col("unique") + F.col("pos")).alias("pos"), F.col("col").alias("token")), "index-lists")
-    links = spark.createDataFrame([], "a long, b long")
+    merges = spark.createDataFrame([], "a long, b long")
     known = spark.createDataFrame([], "a long, b long, n_a long, n_b long, overlap int")
     labels = lists.select("set_id", F.col("set_id").alias("label")).distinct()
     for turn in range(PIVOT_ROUNDS):
@@ -173,16 +173,25 @@ def set_links(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
             F.min("p").alias("p")).select(F.col("set_id").alias("a"), F.col("p.set_id").alias("b"))
         compared, n = materialize(_compare(pairs, sets), "pivot-overlaps")
         if not n:
-            return links
+            break
         known = known.unionByName(compared)
-        linked = compared.where(_linked(percent)).select("a", "b")
-        links = links.unionByName(linked)
-        # Equal labels mean connected sets; that not all connected sets have equal labels yet costs comparisons only.
-        adopted = linked.join(labels.select(F.col("set_id").alias("b"), F.col("label").alias("adopted")), "b").select(
-            F.col("a").alias("set_id"), "adopted")
-        labels, _ = materialize(labels.join(adopted, "set_id", "left").select(
-            "set_id", F.coalesce("adopted", "label").alias("label")), "set-labels")
-    return links.unionByName(_open_pairs(lists.join(labels, "set_id"), known, sets, percent))
+        # Equal labels mean connected sets. Where a set takes its pivot's label, the old one may live on at other sets.
+        merged = _by_label(compared.where(_linked(percent)).select("a", "b"), labels)
+        labels, _ = materialize(labels.join(merged.select(F.col("a").alias("set_id"), "new"), "set_id", "left").select(
+            "set_id", F.coalesce("new", "label").alias("label")), "set-labels")
+        in_use = labels.select(F.col("label").alias("old")).distinct()
+        merges = merges.unionByName(merged.join(in_use, "old", "left_semi").select(
+            F.col("old").alias("a"), F.col("new").alias("b")).distinct())
+    found = _by_label(_open_pairs(lists.join(labels, "set_id"), known, sets, percent), labels)
+    groups = connected_components(merges.unionByName(found.select(F.col("old").alias("a"), F.col("new").alias("b")).distinct()))
+    return labels.join(groups.withColumnRenamed("id", "label"), "label", "left").select(
+        "set_id", F.coalesce("component", "label").alias("component"))
+
+
+def _by_label(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """``links`` with the labels of both ends, ``old`` and ``new``."""
+    return links.join(labels.select(F.col("set_id").alias("a"), F.col("label").alias("old")), "a").join(
+        labels.select(F.col("set_id").alias("b"), F.col("label").alias("new")), "b")
 
 
 def _open_pairs(lists: DataFrame, known: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -215,7 +224,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     """
     found, _ = materialize(document_sets(docs, size), "document-sets")
     sets, _ = materialize(candidate_sets(docs, size, percent), "candidate-sets")
-    groups = connected_components(set_links(sets, percent)).withColumnRenamed("id", "set_id")
+    groups = linked_sets(sets, percent)
     classes = found.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("least")).join(
         groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     named = classes.groupBy("component").agg(F.min("least").alias("component_id"))
