@@ -179,9 +179,9 @@ def linked_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
         merged = _by_label(compared.where(_linked(percent)).select("a", "b"), labels)
         labels, _ = materialize(labels.join(merged.select(F.col("a").alias("set_id"), "new"), "set_id", "left").select(
             "set_id", F.coalesce("new", "label").alias("label")), "set-labels")
-        in_use = labels.select(F.col("label").alias("old")).distinct()
-        merges = merges.unionByName(merged.join(in_use, "old", "left_semi").select(
-            F.col("old").alias("a"), F.col("new").alias("b")).distinct())
+        if not turn:  # at first most old labels are a set's own, and no other set or merge refers to them any more
+            merged = merged.join(labels.select(F.col("label").alias("old")).distinct(), "old", "left_semi")
+        merges = merges.unionByName(merged.select(F.col("old").alias("a"), F.col("new").alias("b")).distinct())
     found = _by_label(_open_pairs(lists.join(labels, "set_id"), known, sets, percent), labels)
     groups = connected_components(merges.unionByName(found.select(F.col("old").alias("a"), F.col("new").alias("b")).distinct()))
     return labels.join(groups.withColumnRenamed("id", "label"), "label", "left").select(
