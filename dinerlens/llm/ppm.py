@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from dinerlens.sources.warehouse import materialize
 
 #: Bytes of context; counts kept in the trie and frequent words kept in tasks (both are broadcast).
-ORDER, TRIE_COUNTS, FREQUENT_WORDS = 5, 1 << 20, 1 << 20
+ORDER, TRIE_COUNTS, FREQUENT_WORDS = 5, 1 << 18, 1 << 19
 END_OF_WORD, START_OF_WORD = b" ", b" "
 FOLDS, HELD_OUT = 7, 2
 PART_COLUMNS = {
@@ -144,8 +144,8 @@ def train(vocabulary: DataFrame, limit: int = TRIE_COUNTS) -> tuple[list[bytes],
 
     found = vocabulary.where("n > 0").select("word", "n").mapInArrow(run, "context binary, symbol int, n long")
     rows, total = materialize(found.groupBy("context", "symbol").agg(F.sum("n").alias("n")), "byte-contexts")
-    rows = rows.where(F.col("n") >= _least_count(rows, total, limit)).toPandas()
-    return [bytes(c) for c in rows["context"]], rows["symbol"].tolist(), rows["n"].tolist()
+    rows = rows.where(F.col("n") >= _least_count(rows, total, limit)).toArrow()
+    return rows["context"].to_pylist(), rows["symbol"].to_pylist(), rows["n"].to_pylist()
 
 
 def _least_count(rows: DataFrame, total: int, limit: int) -> int:
@@ -219,8 +219,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     scored, total = materialize(word_scores(vocabulary, languages), "word-scores")
     # Frequent words are looked up inside tasks, the many rare ones by a join.
     least = _least_count(scored, total, FREQUENT_WORDS)
-    common = scored.where(F.col("n") >= least).toPandas()
-    frequent = spark.sparkContext.broadcast(tuple(common[c].to_numpy() for c in ("key", "total", "log10_p")))
+    common = scored.where(F.col("n") >= least).select("key", "total", "log10_p").toArrow()
+    frequent = spark.sparkContext.broadcast(tuple(c.to_numpy() for c in common.columns))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, scores = frequent.value

@@ -26,6 +26,7 @@ WINDOW, INNER = 13, 8
 CELL_BITS, SHARD_BITS = 27, 21
 #: Hashes gathered in a task before they are sent on.
 GATHER = 3_000_000
+BLOCKS = "shard int, docs binary, counts binary, hashes binary"
 
 
 def inner_runs(hashes: np.ndarray) -> np.ndarray:
@@ -115,6 +116,12 @@ def _blocks(group: int, docs: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
         ["shard", "docs", "counts", "hashes"])
 
 
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    docs, counts, hashes = (np.concatenate([np.frombuffer(x, kind) for x in table[name].to_pylist()])
+                            for name, kind in (("docs", "<i8"), ("counts", "<u4"), ("hashes", "<u8")))
+    return docs, counts, hashes
+
+
 def earlier_windows(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``hashes`` (64-bit numbers) of its windows that a document with a smaller ``doc_id`` has."""
     spark = docs.sparkSession
@@ -154,16 +161,24 @@ def earlier_windows(docs: DataFrame) -> DataFrame:
             yield from deal(held)
 
     def decide(table: pa.Table) -> pa.Table:
-        columns = table.to_pydict()
-        docs_, counts, hashes = (np.concatenate([np.frombuffer(x, kind) for x in columns[name]])
-                                 for name, kind in (("docs", "<i8"), ("counts", "<u4"), ("hashes", "<u8")))
+        docs_, counts, hashes = _unpacked(table)
         owner = np.repeat(docs_, counts)
-        if columns["shard"][0] < shards:
+        if table["shard"][0].as_py() < shards:
             order = np.lexsort((owner, hashes))
             owner, hashes = owner[order], hashes[order]
             new = np.r_[True, hashes[1:] != hashes[:-1]]
             late = owner > owner[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
             owner, hashes = owner[late], hashes[late]
+        bucket = owner % shards
+        order = np.lexsort((owner, bucket))
+        owner, hashes, edges = owner[order], hashes[order], np.searchsorted(bucket[order], np.arange(shards + 1))
+        blocks = [_blocks(k, owner[edges[k] : edges[k + 1]], hashes[edges[k] : edges[k + 1]])
+                  for k in np.flatnonzero(np.diff(edges)).tolist()]
+        return pa.Table.from_batches(blocks, table.schema)
+
+    def by_document(table: pa.Table) -> pa.Table:
+        docs_, counts, hashes = _unpacked(table)
+        owner = np.repeat(docs_, counts)
         order = np.argsort(owner, kind="stable")
         owner, hashes = owner[order], hashes[order]
         own, start = np.unique(owner, return_index=True)
@@ -172,8 +187,9 @@ def earlier_windows(docs: DataFrame) -> DataFrame:
             [hashes[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())})
 
     dealt = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        gather, "shard int, docs binary, counts binary, hashes binary")
-    return dealt.groupBy("shard").applyInArrow(decide, "doc_id long, hashes binary")
+        gather, BLOCKS)
+    late = dealt.groupBy("shard").applyInArrow(decide, BLOCKS)
+    return late.groupBy("shard").applyInArrow(by_document, "doc_id long, hashes binary")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -184,7 +200,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     count as earlier than each other; rows with a null ``doc_id`` keep all words and take none from others. Other columns
     are ignored.
     """
-    found = earlier_windows(docs).groupBy(F.col("doc_id").alias("late_id")).agg(F.collect_list("hashes").alias("late"))
+    found = earlier_windows(docs).select(F.col("doc_id").alias("late_id"), F.col("hashes").alias("late"))
     joined = docs.select(F.col("doc_id").cast("long"), "text").join(found, F.col("doc_id") == F.col("late_id"), "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +211,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 words = (text or "").encode("utf-8", "surrogatepass").split()
                 gone = np.zeros(len(words), bool)
                 if late:
-                    repeated = np.isin(windows(hashes.of(text), WINDOW), np.frombuffer(b"".join(late), "<u8"))
+                    repeated = np.isin(windows(hashes.of(text), WINDOW), np.frombuffer(late, "<u8"))
                     depth = np.zeros(len(words) + 1, np.int64)
                     np.add.at(depth, np.flatnonzero(repeated), 1)
                     np.add.at(depth, np.flatnonzero(repeated) + WINDOW, -1)
