@@ -95,8 +95,7 @@ def merge_search_results(hits: DataFrame, cap: int = 60, max_pages: int | None =
     )
 
 
-def quota_sample(hits: DataFrame, strategies: list[tuple[int, int, str, str]],
-                 broadcast_rows: int = 2_000_000) -> DataFrame:
+def quota_sample(hits: DataFrame, strategies: list[tuple[int, int, str, str]]) -> DataFrame:
     """Per scope, take each strategy's quota of hits, strategy by strategy.
 
     ``strategies`` lists ``(strategy_no, quota, label, expected_range)`` in
@@ -109,8 +108,7 @@ def quota_sample(hits: DataFrame, strategies: list[tuple[int, int, str, str]],
     Each strategy is one distributed round over all scopes. The hits are
     cached for the rounds; each round's picks are written to the shared
     checkpoint folder, so later rounds read them instead of recomputing the
-    chain. The accepted keys are broadcast while their counted number stays
-    within ``broadcast_rows``, else the anti-joins shuffle.
+    chain. Adaptive execution picks the anti-joins' strategy by measured size.
     """
     if not strategies:
         empty = hits.limit(0).withColumns(
@@ -125,7 +123,6 @@ def quota_sample(hits: DataFrame, strategies: list[tuple[int, int, str, str]],
     hits = hits.persist()
     try:
         accepted: DataFrame | None = None
-        accepted_rows = 0
         rounds = []
         for strategy_no, quota, label, expected in strategies:
             cand = hits.where(F.col("query_no") == F.lit(strategy_no))
@@ -136,8 +133,6 @@ def quota_sample(hits: DataFrame, strategies: list[tuple[int, int, str, str]],
                     .select(F.col("scope").alias("_s"), F.col("name").alias("_name"))
                     .distinct()
                 )
-                if accepted_rows <= broadcast_rows:
-                    ids, names = F.broadcast(ids), F.broadcast(names)
                 cand = cand.join(
                     ids, (cand["scope"] == ids["_s"]) & cand["hit_id"].eqNullSafe(ids["_id"]), "left_anti"
                 )
@@ -156,8 +151,7 @@ def quota_sample(hits: DataFrame, strategies: list[tuple[int, int, str, str]],
                     }
                 )
             )
-            picks, n = materialize(picks, f"quota-round-{int(strategy_no)}")
-            accepted_rows += n
+            picks, _ = materialize(picks, f"quota-round-{int(strategy_no)}")
             rounds.append(picks)
             accepted = picks if accepted is None else accepted.unionByName(picks)
         return reduce(DataFrame.unionByName, rounds)

@@ -69,16 +69,18 @@ def transform(loaded: Loaded) -> Transformed:
 
 
 def run_checks(t: Transformed, store_violations: bool = True) -> DataFrame:
-    """Run all declared checks, store the report and the violating rows of failing checks."""
+    """Run all declared checks, store the report and the violating rows of every check.
+
+    A check without violations leaves an empty table, so none keeps the rows of an earlier run.
+    """
     models = {quality.STG_RESTAURANTS: t.stg_restaurants, quality.STG_REVIEWS: t.stg_reviews, quality.MART: t.mart}
     report, _ = replace_table(quality.quality_report(models), REPORT)
     if store_violations:
-        failing = {r["check_name"] for r in report.where(F.col("status") == "fail").select("check_name").collect()}
         replace_tables(
             {
                 "violations_" + "".join(c if c.isalnum() else "_" for c in ch.name): quality.violations(ch, models)
                 for ch in quality.DECLARED_CHECKS
-                if ch.name in failing and ch.test != "column_type"
+                if ch.test != "column_type"
             }
         )
     return report

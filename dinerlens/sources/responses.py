@@ -1,9 +1,9 @@
 """Landed HTTP responses of the listing services, parsed with declared schemas.
 
-Every body is parsed once, with one declared superset schema covering the
-place search, place detail, business search and business review layouts;
-Catalyst prunes the fields a query does not use. A body that is not valid
-JSON lands in the corrupt-record field and is never guessed at.
+Every body is parsed once by JSON syntax alone. Its fields are then read with
+one declared superset schema covering the place search, place detail, business
+search and business review layouts. A field of another type is cast where that
+is possible and NULL otherwise; it never costs the rest of the response.
 
 A response is *successful* when the HTTP status is 200, the body is valid
 JSON and, for the place providers (``standard`` and ``sampled``), the body's
@@ -50,18 +50,15 @@ BODY_SCHEMA = (
     f"result struct<{PLACE_FIELDS}>, "
     f"businesses array<struct<{BUSINESS_FIELDS}>>, "
     f"reviews array<struct<{BUSINESS_REVIEW_FIELDS}>>, "
-    "total bigint, error struct<code: string, description: string>, "
-    "_corrupt_record string"
+    "total bigint, error struct<code: string, description: string>"
 )
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed body), ``valid_json`` and ``ok`` (the success gate)."""
-    doc = F.from_json(F.col("body"), BODY_SCHEMA, _JSON_OPTIONS)
-    parsed = responses.withColumn("doc", doc)
-    valid = F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull()
+    body = F.try_parse_json("body")
+    parsed = responses.withColumn("doc", F.try_variant_get(body, "$", f"struct<{BODY_SCHEMA}>"))
+    valid = F.col("doc").isNotNull()
     place = F.col("provider").isin(*PLACE_PROVIDERS)
     ok = (
         (F.col("http_status") == 200)

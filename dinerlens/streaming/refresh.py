@@ -66,10 +66,13 @@ def rebuild(spark: SparkSession, pair: tuple[str, str], restaurants: DataFrame,
     refresh.run_checks(t, store_violations=False)
 
 
-def start_refresh_stream(files: DataFrame, restaurants: DataFrame, reviews: DataFrame, seen_table: str,
+def start_refresh_stream(files: DataFrame, restaurants: str, reviews: str, seen_table: str,
                          checkpoint: str, now=None, available_now: bool = True) -> StreamingQuery:
-    """Start the refresh stream over catalog rows; ``seen_table`` keeps the files seen so far."""
-    run_time = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """Start the refresh stream over catalog rows; ``seen_table`` keeps the files seen so far.
+
+    ``restaurants`` and ``reviews`` are the paths of the tables. Each batch lists their files anew, so that it
+    finds the rows of snapshots that landed after the stream started.
+    """
     built: dict[str, tuple[str, str]] = {}
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -78,7 +81,8 @@ def start_refresh_stream(files: DataFrame, restaurants: DataFrame, reviews: Data
         seen = spark.read.parquet(seen_table).drop("batch_id").distinct()
         pair = chosen_pair(seen)
         if pair is not None and built.get("pair") != pair:
-            rebuild(spark, pair, restaurants, reviews, run_time)
+            run_time = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            rebuild(spark, pair, spark.read.parquet(restaurants), spark.read.parquet(reviews), run_time)
             built["pair"] = pair
 
     writer = files.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)

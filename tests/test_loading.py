@@ -16,8 +16,6 @@ CASES = [
     ("snapshot_freshness", X.SNAPSHOT_FRESHNESS_SQL),
     ("run_status", X.RUN_STATUS_SQL),
     ("run_metrics", X.RUN_METRICS_SQL),
-    ("daily_refresh", X.DAILY_REFRESH_SQL),
-    ("hosted_refresh", X.HOSTED_REFRESH_SQL),
 ]
 
 

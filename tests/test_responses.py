@@ -119,3 +119,16 @@ def test_business_flattening_defaults(spark):
         "X", 0.0, "Bar, Food", "Bar", "1 Road, City")
     assert (x["state"], x["is_closed"], x["review_count"], x["latitude"]) == ("", False, 0, None)
     assert (y["id"], y["name"], y["categories"], y["primary_category"], y["address"]) == ("", "", "", "", "")
+
+
+def test_mistyped_fields_cost_nothing_but_themselves(spark):
+    body = ('{"status": "OK", "results": [{"place_id": "A", "name": "a", "rating": "4.5", "user_ratings_total": 12.0},'
+            ' {"place_id": "B", "name": "b", "rating": {"value": 4}, "user_ratings_total": 7}]}')
+    rows = [(1, "standard", body), (2, "standard", "{'status': 'OK', 'results': []}")]
+    landed = spark.createDataFrame(rows, "response_id long, provider string, body string").selectExpr(
+        "*", "'s' AS scope", "'search' AS kind", "1 AS query_no", "1 AS page_no", "CAST(NULL AS STRING) AS request_id",
+        "200 AS http_status", "TIMESTAMP '2024-01-01' AS fetched_at")
+    hits = [(r["hit_id"], r["rating"], r["rating_count"]) for r in R.search_hits(landed).orderBy("pos").collect()]
+    assert hits == [("A", 4.5, 12), ("B", None, 7)]
+    rejected = R.rejected_responses(landed).collect()
+    assert [(r["response_id"], r["reason"]) for r in rejected] == [(2, "unparseable")]

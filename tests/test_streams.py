@@ -81,7 +81,9 @@ def test_refresh_waits_for_both_files_of_a_snapshot(spark, scratch):
               venue("P2", "New", 4.5, 200, 2, "restaurant", snapshot="new/restaurants.csv")]
     reviews = [review("P1", "Old", 3, "u1", snapshot="old/reviews.csv"),
                review("P2", "New", 5, "u2", snapshot="new/reviews.csv")]
-    r, v = frame(spark, venues, RESTAURANTS_SCHEMA), frame(spark, reviews, REVIEWS_SCHEMA)
+    r, v = f"{scratch}/restaurants", f"{scratch}/reviews"
+    frame(spark, venues[:1], RESTAURANTS_SCHEMA).write.parquet(r)
+    frame(spark, reviews[:1], REVIEWS_SCHEMA).write.parquet(v)
     d = dt.datetime(2024, 1, 1)
     folder = f"{scratch}/catalog"
     _land(spark, folder, [
@@ -90,8 +92,15 @@ def test_refresh_waits_for_both_files_of_a_snapshot(spark, scratch):
         [("new/restaurants.csv", "restaurants", "google", "csv", d + 24 * H, 1)],
     ], CATALOG)
     seen, ckpt = f"{scratch}/seen", f"{scratch}/ckpt"
-    live.start_refresh_stream(live.read_catalog_stream(spark, folder), r, v, seen, ckpt).awaitTermination()
-    assert [x["restaurant_name"] for x in spark.table(refresh.MART).collect()] == ["Old"]
-    _land(spark, f"{folder}/later", [[("new/reviews.csv", "reviews", "google", "csv", d + 25 * H, 1)]], CATALOG)
-    live.start_refresh_stream(live.read_catalog_stream(spark, folder), r, v, seen, ckpt).awaitTermination()
-    assert [x["restaurant_name"] for x in spark.table(refresh.MART).collect()] == ["New"]
+    query = live.start_refresh_stream(live.read_catalog_stream(spark, folder), r, v, seen, ckpt, available_now=False)
+    try:
+        query.processAllAvailable()
+        assert [x["restaurant_name"] for x in spark.table(refresh.MART).collect()] == ["Old"]
+        # Rows and catalog entries of the new snapshot land while the stream runs.
+        frame(spark, venues[1:], RESTAURANTS_SCHEMA).write.mode("append").parquet(r)
+        frame(spark, reviews[1:], REVIEWS_SCHEMA).write.mode("append").parquet(v)
+        _land(spark, f"{folder}/later", [[("new/reviews.csv", "reviews", "google", "csv", d + 25 * H, 1)]], CATALOG)
+        query.processAllAvailable()
+        assert [x["restaurant_name"] for x in spark.table(refresh.MART).collect()] == ["New"]
+    finally:
+        query.stop()
