@@ -67,7 +67,8 @@ def rebuild(spark: SparkSession, pair: tuple[str, str], restaurants: DataFrame,
 
 
 def start_refresh_stream(files: DataFrame, restaurants: str, reviews: str, seen_table: str,
-                         checkpoint: str, now=None, available_now: bool = True) -> StreamingQuery:
+                         checkpoint: str, now=None, available_now: bool = True,
+                         period: str = "1 minute") -> StreamingQuery:
     """Start the refresh stream over catalog rows; ``seen_table`` keeps the files seen so far.
 
     ``restaurants`` and ``reviews`` are the paths of the tables. Each batch lists their files anew, so that it
@@ -86,7 +87,7 @@ def start_refresh_stream(files: DataFrame, restaurants: str, reviews: str, seen_
             built["pair"] = pair
 
     writer = files.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=period)
     return writer.start()
 
 

@@ -92,7 +92,8 @@ def test_refresh_waits_for_both_files_of_a_snapshot(spark, scratch):
         [("new/restaurants.csv", "restaurants", "google", "csv", d + 24 * H, 1)],
     ], CATALOG)
     seen, ckpt = f"{scratch}/seen", f"{scratch}/ckpt"
-    query = live.start_refresh_stream(live.read_catalog_stream(spark, folder), r, v, seen, ckpt, available_now=False)
+    query = live.start_refresh_stream(live.read_catalog_stream(spark, folder), r, v, seen, ckpt, available_now=False,
+                                      period="1 second")
     try:
         query.processAllAvailable()
         assert [x["restaurant_name"] for x in spark.table(refresh.MART).collect()] == ["Old"]
