@@ -102,6 +102,7 @@ def test_refresh_waits_for_both_files_of_a_snapshot(spark, scratch):
         frame(spark, reviews[1:], REVIEWS_SCHEMA).write.mode("append").parquet(v)
         _land(spark, f"{folder}/later", [[("new/reviews.csv", "reviews", "google", "csv", d + 25 * H, 1)]], CATALOG)
         query.processAllAvailable()
+        spark.catalog.refreshTable(refresh.MART)  # the stream replaces the table in a session of its own
         assert [x["restaurant_name"] for x in spark.table(refresh.MART).collect()] == ["New"]
     finally:
         query.stop()
