@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from dinerlens.llm.tokens import Encoder, share_tokenizer
+from dinerlens.llm.tokens import ROWS, Encoder, share_tokenizer
 
 END = 2
 PACKED = (
@@ -39,8 +39,9 @@ def cuts(stream: np.ndarray, doc_ends: np.ndarray, stops: np.ndarray) -> tuple[n
     sentence = np.flatnonzero(stops[stream]) + 1
     soft = np.union1d(np.concatenate([[0], sentence]), doc_ends)
     gaps = np.flatnonzero(np.diff(soft) > HARD_STEP)
-    hard = [np.arange(soft[i] + HARD_STEP, soft[i + 1], HARD_STEP) for i in gaps]
-    places = np.union1d(soft, np.concatenate(hard)) if hard else soft
+    spots = (np.diff(soft)[gaps] - 1) // HARD_STEP
+    nth = np.arange(spots.sum()) - np.repeat(np.cumsum(spots) - spots, spots) + 1
+    places = np.union1d(soft, np.repeat(soft[gaps], spots) + nth * HARD_STEP)
     penalty = np.full(len(places), HARD_CUT)
     penalty[np.searchsorted(places, soft)] = SENTENCE_CUT
     penalty[np.searchsorted(places, np.concatenate([[0], doc_ends]))] = 0
@@ -78,7 +79,7 @@ def window_starts(stream: np.ndarray, doc_ends: np.ndarray, stops: np.ndarray, l
 
 
 def _pack(batches: Iterator[pa.RecordBatch], definition, length: int) -> Iterator[pa.RecordBatch]:
-    encoder = Encoder(definition.value, keeps_space=False)
+    encoder = Encoder(definition.value)
     vocabulary = encoder.tokenizer.get_vocab()
     stops = np.zeros(max(vocabulary.values()) + 1, bool)
     stops[[i for token, i in vocabulary.items() if token.endswith("</w>") and set(token[:-4]) & set(".!?")]] = True
@@ -108,9 +109,9 @@ def _pack(batches: Iterator[pa.RecordBatch], definition, length: int) -> Iterato
 
     total = 0
     for batch in batches:
-        for at in range(0, batch.num_rows, 256):
-            part = batch.slice(at, 256)
-            held += encoder.batch(part.column(1).to_pylist(), END)
+        for at in range(0, batch.num_rows, ROWS):
+            part = batch.slice(at, ROWS)
+            held += encoder.batch(part.column(1), END)
             keys += part.column(0).to_pylist()
             total += sum(len(x) for x in held[-part.num_rows:])
             if total >= STRETCH:

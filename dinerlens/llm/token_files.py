@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dinerlens.llm.tokens import Encoder, share_tokenizer
+from dinerlens.llm.tokens import ROWS, Encoder, share_tokenizer
 
 END = 2
 BLOCKS = "part int, first long, doc_ids array<long>, lengths array<long>, width int, payload binary"
@@ -58,7 +58,7 @@ def unpack_bits(payload: bytes, width: int, start: int, count: int) -> np.ndarra
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], definition) -> Iterator[pa.RecordBatch]:
-    encoder = Encoder(definition.value, keeps_space=True)
+    encoder = Encoder(definition.value)
     width = max(encoder.tokenizer.get_vocab_size(with_added_tokens=True) - 1, END).bit_length()
     part, first = TaskContext.get().partitionId(), 0
     ids: list[np.ndarray] = []
@@ -76,9 +76,9 @@ def _blocks(batches: Iterator[pa.RecordBatch], definition) -> Iterator[pa.Record
             ("lengths", pa.list_(pa.int64())), ("width", pa.int32()), ("payload", pa.binary())]))
 
     for batch in batches:
-        for at in range(0, batch.num_rows, 128):
-            rows = batch.slice(at, 128)
-            ids += encoder.batch(rows.column(1).to_pylist(), END)
+        for at in range(0, batch.num_rows, ROWS):
+            rows = batch.slice(at, ROWS)
+            ids += encoder.batch(rows.column(1), END)
             keys += rows.column(0).to_pylist()
             if sum(map(len, ids)) >= BLOCK_IDS:
                 yield flush()

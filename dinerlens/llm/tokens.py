@@ -1,19 +1,27 @@
 """Token ids of whole texts by the ``tokenizers`` library, encoding each distinct piece of text once per task.
 
-Byte-pair encoding works on pieces that never cross certain white space, so a text's ids are those of its pieces
-in a row. Most pieces repeat, and only new ones reach the tokenizer.
+Byte-pair encoding works on pieces that never cross the start of a run of white space or the end of a run of letters, so
+a text's ids are those of its pieces in a row. Most pieces repeat, and only new ones reach the tokenizer.
 """
 
 from __future__ import annotations
 
 import os
-import re
+import string
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-#: White space in Python but ordinary characters to the tokenizers' patterns.
-_SEPARATORS = "\x1c\x1d\x1e\x1f"
+#: Texts to encode at a time.
+ROWS = 1024
+#: Bytes that start a piece, and bytes that may end a white-space character: no piece starts behind those.
+_STARTS = np.isin(np.arange(256), list(b" \t\n\r"))
+_SPACE_ENDS = np.isin(np.arange(256), [chr(c).encode()[-1] for c in range(0x3001) if chr(c).isspace()])
+_LETTERS = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+_MARKS = np.isin(np.arange(256), list(string.punctuation.encode()))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,36 +43,53 @@ def share_tokenizer(spark: SparkSession, path: str):
 class Encoder:
     """Ids of texts as little-endian unsigned 32-bit numbers.
 
-    ``keeps_space`` tells whether the tokenizer encodes white space (byte-level vocabularies) or drops it.
-    Special tokens' names inside a text are ordinary text. ``limit`` bounds the pieces kept in memory.
+    Special tokens' names inside a text are ordinary text. ``limit`` bounds the pieces kept in memory; piece 0 stands for
+    the end of a text.
     """
 
-    def __init__(self, definition: str, keeps_space: bool, limit: int = 800_000):
+    def __init__(self, definition: str, limit: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.pieces = re.compile(r"\s*\S+|\s+\Z" if keeps_space else r"[^ \t\n\r]+").findall
-        self.keeps_space, self.limit = keeps_space, limit
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def batch(self, texts: list[str | None], end: int) -> list[np.ndarray]:
+        self.limit = limit
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids, self.edges = np.zeros(1, "<u4"), np.array([0, 1])
+
+    def _numbers(self, pieces: list[str]) -> np.ndarray:
+        """The place of each of the distinct ``pieces`` in the tables, after encoding the new ones."""
+        if len(self.known) + len(pieces) > self.limit:
+            self._forget()
+        new = [piece for piece in pieces if piece not in self.known]
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self.known.update(zip(new, range(len(self.edges) - 1, len(self.edges) - 1 + len(new)), strict=True))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), "<u4", sizes.sum())])
+        self.edges = np.concatenate([self.edges, self.edges[-1] + np.cumsum(sizes)])
+        return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+
+    def batch(self, texts: pa.Array, end: int) -> list[np.ndarray]:
         """The ids of each text followed by the id ``end``; null texts are empty."""
-        split = [self._split(text or "") for text in texts]
-        new = list({piece for pieces in split for piece in pieces if piece not in self.known})
-        if len(self.known) + len(new) > self.limit:
-            self.known.clear()
-            new = list({piece for pieces in split for piece in pieces})
-        self.known.update(zip(new, self._encode(new), strict=True))
-        last = np.array([end], "<u4").tobytes()
-        return [np.frombuffer(b"".join([*map(self.known.__getitem__, pieces), last]), "<u4") for pieces in split]
-
-    def _split(self, text: str) -> list[str]:
-        if self.keeps_space and any(c in text for c in _SEPARATORS):
-            return [text]
-        return self.pieces(text)
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        if not len(texts):
+            return []
+        _, offsets, data = texts.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        raw = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
+        starts = np.zeros(len(raw) + 1, bool)
+        starts[1:-1] = (_STARTS[raw[1:]] & ~_SPACE_ENDS[raw[:-1]]) | (_MARKS[raw[1:]] & _LETTERS[raw[:-1]])
+        starts[bounds - bounds[0]] = True
+        places = np.flatnonzero(starts)
+        pieces = pa.LargeStringArray.from_buffers(len(places) - 1, pa.py_buffer(places + bounds[0]), data).dictionary_encode()
+        numbers = self._numbers(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
+        numbers = np.insert(numbers, np.searchsorted(places, bounds[1:] - bounds[0]), 0)
+        sizes = self.edges[numbers + 1] - self.edges[numbers]
+        after = np.cumsum(sizes)
+        ids = self.ids[np.repeat(self.edges[numbers] - after + sizes, sizes) + np.arange(after[-1])]
+        ends = after[numbers == 0]
+        ids[ends - 1] = end
+        return np.split(ids, ends[:-1])

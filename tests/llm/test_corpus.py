@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dinerlens.llm import (decontaminate, html_extract, jaccard, packing, ppm, quality, secrets, substrings, token_files,
@@ -70,22 +71,24 @@ def test_repeats_match_brute_force(docs):
     assert sorted(got) == sorted(want)
 
 
-@pytest.mark.parametrize("name,keeps_space", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
-def test_pieces_encode_like_whole_texts(name, keeps_space):
-    encoder = Encoder(tokenizer_json(tokenizer_file(name)), keeps_space)
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_pieces_encode_like_whole_texts(name):
+    encoder = Encoder(tokenizer_json(tokenizer_file(name)), limit=2000)
     pick = random.Random(7)
-    texts = ["".join(pick.choices("ab Z9.'s\n\t \r 　́é\x1c\x0bß", k=60)) for _ in range(300)]
-    for text, ids in zip(texts, encoder.batch(texts, 2), strict=True):
-        assert ids.tolist() == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 2]
+    texts = ["".join(pick.choices("ab Z9.,'s\n\t \r 　́é\x1c\x0bß", k=60)) for _ in range(300)]
+    texts += ["", None, " ", "x", None]
+    for part in (texts[:150], texts[150:], texts[-2:], [None], []):
+        for text, ids in zip(part, encoder.batch(pa.array(["cut off", *part], pa.string())[1:], 2), strict=True):
+            assert ids.tolist() == [*encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
 def test_pieces_cover_every_document_once(docs):
     pieces = packing.pack_documents(docs.dropDuplicates(["doc_id"]), tokenizer_file("word_bpe_49k.json"), 256).collect()
-    encoder = Encoder(tokenizer_json(tokenizer_file("word_bpe_49k.json")), keeps_space=False)
+    encoder = Encoder(tokenizer_json(tokenizer_file("word_bpe_49k.json")))
     texts = dict(docs.select("doc_id", "text").collect())
     at, filled = dict.fromkeys(texts, 0), {}
     for p in sorted(pieces, key=lambda p: (p["doc_id"], p["start"])):
-        ids = encoder.batch([texts[p["doc_id"]]], 2)[0]
+        ids = encoder.batch(pa.array([texts[p["doc_id"]]], pa.string()), 2)[0]
         assert (p["start"], p["doc_tokens"]) == (at[p["doc_id"]], len(ids))
         at[p["doc_id"]] += p["length"]
         assert zlib.crc32(ids[p["start"] : at[p["doc_id"]]].tobytes()) == p["ids_crc32"]
@@ -93,7 +96,7 @@ def test_pieces_cover_every_document_once(docs):
         assert p["offset"] == filled.get(p["sequence_id"], 0)
         filled[p["sequence_id"]] = p["offset"] + p["length"]
     assert max(filled.values()) <= 256
-    assert at == {d: len(encoder.batch([t], 2)[0]) for d, t in texts.items()}
+    assert at == {d: len(encoder.batch(pa.array([t], pa.string()), 2)[0]) for d, t in texts.items()}
 
 
 @pytest.mark.parametrize("width", [8, 13, 16, 17])
