@@ -128,7 +128,7 @@ def violations(check: Check, models: dict[str, DataFrame]) -> DataFrame:
         return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
     if check.test == "relationship":
         parent_model, parent_col = check.parent
-        parent = models[parent_model].select(F.col(parent_col).alias("_parent_key")).distinct()
+        parent = models[parent_model].select(F.col(parent_col).alias("_parent_key"))
         return df.where(F.col(cols[0]).isNotNull()).join(
             parent, F.col(cols[0]) == F.col("_parent_key"), "left_anti"
         )

@@ -108,6 +108,11 @@ def sampled_rows(raw_restaurants: DataFrame) -> DataFrame:
     return raw_restaurants.where(F.col("data_source") == SAMPLED_SOURCE)
 
 
+def review_length_distribution(stg_reviews: DataFrame) -> DataFrame:
+    """Staged reviews per length band; reviews without a text are in 'Empty'."""
+    return stg_reviews.groupBy("review_length_category").agg(F.count(F.lit(1)).alias("reviews"))
+
+
 def rating_value_counts(raw_restaurants: DataFrame) -> DataFrame:
     """Sampled venue rows per distinct rating, ascending; NULL and NaN skipped."""
     rating = nan_to_null(F.col("rating"))

@@ -19,7 +19,8 @@ def run_status(steps: DataFrame) -> DataFrame:
 
     Exact repeated rows count once. A run is FAILED when an ingestion or
     transformation step failed (status compared case-insensitively); a
-    failed quality step or a run cut short still counts as SUCCESS. The
+    failed quality step or a run cut short still counts as SUCCESS. A run
+    ends when the last of its steps does. The
     error is the message of the lowest-numbered such failed step. A run has
     one row per step, so gathering its steps stays small.
     """
@@ -39,10 +40,7 @@ def run_status(steps: DataFrame) -> DataFrame:
             )
         ).alias("steps"),
         F.min("started_at").alias("started_at"),
-        F.max_by(
-            _plus_seconds(F.col("started_at"), F.col("duration")),
-            F.struct(F.col("started_at"), _plus_seconds(F.col("started_at"), F.col("duration"))),
-        ).alias("ended_at"),
+        F.max(_plus_seconds(F.col("started_at"), F.col("duration"))).alias("ended_at"),
         F.max(F.coalesce(critical_failure, F.lit(False))).alias("_failed"),
         F.min(F.when(critical_failure, F.struct(F.col("step_no"), F.col("message")))).alias("_first_failure"),
     ).select(

@@ -122,7 +122,7 @@ def replaced(responses: DataFrame, strategies: DataFrame) -> DataFrame:
 def business_limit(strategies: DataFrame) -> int:
     rows = strategies_of(strategies, "business")
     if not rows or rows[0]["quota"] is None:
-        return 20
+        raise ValueError("the search strategies name no quota for the business preset")
     return int(rows[0]["quota"])
 
 
@@ -152,12 +152,13 @@ def tagged_business_reviews(responses: DataFrame, strategies: DataFrame) -> Data
 
 @dataclass
 class CollectionRun:
-    """The flat outputs of one collection run over all its scopes."""
+    """The flat outputs of one collection run over all its scopes, and its nested venue ``records``."""
 
     restaurants: DataFrame
     reviews: DataFrame
     manifest: DataFrame | None = None
     scoped_reviews: DataFrame | None = None
+    records: DataFrame | None = None
 
 
 def _manifest(scopes: DataFrame, counts: DataFrame, api_source) -> DataFrame:
@@ -197,7 +198,7 @@ def standard_run(responses: DataFrame, materialized: bool = False) -> Collection
     review_count = F.when(F.col("reviews").isNull(), F.lit(0)).otherwise(F.size("reviews"))
     counts = o.groupBy("scope").agg(F.count(F.lit(1)).alias("_nv"), F.sum(review_count).alias("_nr"))
     manifest = _manifest(times, counts, flatten.STANDARD_SOURCE)
-    return CollectionRun(venues, revs, manifest)
+    return CollectionRun(venues, revs, manifest, records=o.drop("_at"))
 
 
 def sampled_run(responses: DataFrame, strategies: DataFrame, materialized: bool = False) -> CollectionRun:
@@ -222,7 +223,7 @@ def business_run(responses: DataFrame, strategies: DataFrame, materialized: bool
     revs = flatten.flatten_business_reviews(tagged, at)
     counts = _count_per_scope(top, "_nv").join(_count_per_scope(tagged, "_nr"), "scope", "full")
     manifest = _manifest(times, counts, None)
-    return CollectionRun(venues, revs, manifest, tagged.drop("_at"))
+    return CollectionRun(venues, revs, manifest, tagged.drop("_at"), top.select("scope", "rank", "business.*"))
 
 
 def collection_manifest(responses: DataFrame, strategies: DataFrame) -> DataFrame:
@@ -260,7 +261,7 @@ def collect_standard(responses: DataFrame, output: str | None = None,
     manifest, _ = replace_table(run.manifest, "standard_manifest")
     snapshots.write_csv_snapshot(venues, folder, "restaurants", "google", stamp, partition_by="scope")
     snapshots.write_csv_snapshot(revs, folder, "reviews", "google", stamp, partition_by="scope")
-    bundle = bundles.json_bundle(manifest, venues)
+    bundle = bundles.json_bundle(manifest, run.records)
     bundles.write_json_bundle(bundle, folder, f"places_data_{stamp}")
     bundles.publish_snapshot(
         {"restaurants": venues, "reviews": revs, "places_data.json": bundle}, destination, "standard", stamp
@@ -295,7 +296,7 @@ def collect_business(responses: DataFrame, strategies: DataFrame, output: str |
     manifest, _ = replace_table(run.manifest, "business_manifest")
     snapshots.write_csv_snapshot(venues, folder, "restaurants", "business", stamp, partition_by="scope")
     snapshots.write_csv_snapshot(revs, folder, "reviews", "business", stamp)
-    bundle = bundles.json_bundle(manifest, venues, run.scoped_reviews)
+    bundle = bundles.json_bundle(manifest, run.records, run.scoped_reviews)
     bundles.write_json_bundle(bundle, folder, f"yelp_data_{stamp}")
     bundles.publish_snapshot(
         {"restaurants": venues, "reviews": revs, "yelp_data.json": bundle}, destination, "business", stamp

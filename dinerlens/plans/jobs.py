@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from dinerlens.plans import refresh
 from dinerlens.sources import bundles, snapshots
 from dinerlens.sources import responses as R
 from dinerlens.sources.tables import read_table
-from dinerlens.sources.warehouse import checkpoint_dir, replace_table, warehouse_dir
+from dinerlens.sources.warehouse import checkpoint_dir, materialize, replace_table, warehouse_dir
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +53,11 @@ def _models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
+def mart_table(root: str) -> str:
+    """Name of the mart table built from the tables below ``root``."""
+    return f"{MART_TABLE}_{zlib.crc32(root.rstrip('/').encode()):08x}"
+
+
 def _ordered_mart(df: DataFrame) -> DataFrame:
     return df.orderBy(F.desc("quality_score"), F.desc("rating"), F.desc("positive_sentiment_pct"))
 
@@ -84,7 +90,7 @@ def matched_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 def top_restaurants(spark: SparkSession, root: str) -> DataFrame:
     """Build the scored mart and materialise it as the mart table."""
-    table, _ = replace_table(_mart(spark, root), MART_TABLE)
+    table, _ = replace_table(_mart(spark, root), mart_table(root))
     return _ordered_mart(table)
 
 
@@ -132,6 +138,11 @@ def review_rating_distribution(spark: SparkSession, root: str) -> DataFrame:
     return reports.review_rating_distribution(stage_reviews(spark, root))
 
 
+def review_length_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Staged reviews per length band."""
+    return reports.review_length_distribution(stage_reviews(spark, root))
+
+
 def rating_value_counts(spark: SparkSession, root: str) -> DataFrame:
     """Sampled venue rows per distinct rating."""
     return reports.rating_value_counts(read_table(spark, root, "restaurants"))
@@ -158,13 +169,17 @@ def browse_restaurants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """All 36 declared checks, one report row each."""
-    return quality.quality_report(_models(spark, root))
+    """All 36 declared checks, one report row each; stores every check's violating rows."""
+    r, v = _staged(spark, root)
+    mart, rows = materialize(scoring.top_restaurants(r, v, order=False), "checked-mart")
+    return refresh.run_checks(refresh.Transformed(r, v, mart, rows))
 
 
 def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
-    """Declared not-null checks with their NULL row counts."""
-    return quality.not_null_violations(_models(spark, root))
+    """Declared not-null checks with their NULL row counts; stores each check's violating rows."""
+    models = {name: materialize(df, "checked-rows")[0] for name, df in _models(spark, root).items()}
+    refresh.store_violations_of(models, [c for c in quality.DECLARED_CHECKS if c.test == "not_null"])
+    return quality.not_null_violations(models)
 
 
 def duplicate_values(spark: SparkSession, root: str) -> DataFrame:
@@ -321,12 +336,12 @@ def json_bundle(spark: SparkSession, root: str) -> DataFrame:
 
     responses = _responses(spark, root)
     strategies = _strategies(spark, root)
-    std = C.standard_run(responses)
-    biz = C.business_run(responses, strategies)
+    std = C.standard_run(responses, materialized=True)
+    biz = C.business_run(responses, strategies, materialized=True)
     folder = f"{warehouse_dir(spark)}/bundles/{uuid.uuid4().hex[:12]}"
-    std_path = bundles.write_json_bundle(bundles.json_bundle(std.manifest, std.restaurants), folder, "places_data")
+    std_path = bundles.write_json_bundle(bundles.json_bundle(std.manifest, std.records), folder, "places_data")
     biz_path = bundles.write_json_bundle(
-        bundles.json_bundle(biz.manifest, biz.restaurants, biz.scoped_reviews),
+        bundles.json_bundle(biz.manifest, biz.records, biz.scoped_reviews),
         folder,
         "yelp_data",
     )
@@ -403,9 +418,9 @@ def read_with_fallback(spark: SparkSession, root: str) -> DataFrame:
     ``origin`` tells which source answered.
     """
     def mart():
-        if not spark.catalog.tableExists(MART_TABLE):
-            raise LookupError(f"table {MART_TABLE} does not exist")
-        return spark.table(MART_TABLE)
+        if not spark.catalog.tableExists(mart_table(root)):
+            raise LookupError(f"no mart was built from {root}")
+        return spark.table(mart_table(root))
 
     def raw():
         r, v = _raw(spark, root)

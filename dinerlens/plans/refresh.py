@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from dinerlens.operators import quality, scoring, staging
 from dinerlens.sources import snapshots
-from dinerlens.sources.warehouse import replace_table, replace_tables, replace_view, warehouse_dir
+from dinerlens.sources.warehouse import materialize, replace_table, replace_tables, replace_view, warehouse_dir
 
 log = logging.getLogger(__name__)
 
@@ -43,12 +43,24 @@ def load_latest(catalog: DataFrame, restaurants: DataFrame, reviews: DataFrame,
     counts of both tables are reported.
     """
     paths = snapshots.chosen_paths(snapshots.latest_snapshot(catalog))
-    r_path, v_path = paths["restaurants"], paths["reviews"]
-    r = snapshots.backfill_metadata(snapshots.snapshot_rows(restaurants, r_path), now)
-    v = snapshots.backfill_metadata(snapshots.snapshot_rows(reviews, v_path), now)
+    return _replace_raw(paths, snapshots.snapshot_rows(restaurants, paths["restaurants"]),
+                        snapshots.snapshot_rows(reviews, paths["reviews"]), now)
+
+
+def load_latest_files(spark: SparkSession, folder: str, now) -> Loaded:
+    """Like ``load_latest``, from the CSV snapshots that collection runs left under ``folder``."""
+    paths = snapshots.chosen_paths(snapshots.latest_snapshot(snapshots.catalog_from_files(spark, folder)))
+    return _replace_raw(
+        paths, snapshots.read_csv_snapshot(spark, paths["restaurants"], snapshots.RESTAURANT_SNAPSHOT_SCHEMA),
+        snapshots.read_csv_snapshot(spark, paths["reviews"], snapshots.REVIEW_SNAPSHOT_SCHEMA), now)
+
+
+def _replace_raw(paths: dict[str, str], restaurants: DataFrame, reviews: DataFrame, now) -> Loaded:
+    r, v = snapshots.backfill_metadata(restaurants, now), snapshots.backfill_metadata(reviews, now)
     written = replace_tables({RAW_RESTAURANTS: r, RAW_REVIEWS: v})
     (r_table, r_rows), (v_table, v_rows) = written[RAW_RESTAURANTS], written[RAW_REVIEWS]
-    log.info("loaded %d restaurant rows from %s and %d review rows from %s", r_rows, r_path, v_rows, v_path)
+    log.info("loaded %d restaurant rows from %s and %d review rows from %s", r_rows, paths["restaurants"], v_rows,
+             paths["reviews"])
     return Loaded(r_table, v_table, r_rows, v_rows)
 
 
@@ -71,21 +83,25 @@ def transform(loaded: Loaded) -> Transformed:
 def run_checks(t: Transformed, store_violations: bool = True) -> DataFrame:
     """Run all declared checks, store the report and the violating rows of every check.
 
-    A check without violations leaves an empty table, so none keeps the rows of an earlier run.
+    The staged rows are written once, as most checks read them.
     """
-    models = {quality.STG_RESTAURANTS: t.stg_restaurants, quality.STG_REVIEWS: t.stg_reviews, quality.MART: t.mart}
+    models = {quality.STG_RESTAURANTS: materialize(t.stg_restaurants, "checked-restaurants")[0],
+              quality.STG_REVIEWS: materialize(t.stg_reviews, "checked-reviews")[0], quality.MART: t.mart}
     report, _ = replace_table(quality.quality_report(models), REPORT)
     if store_violations:
-        replace_tables(
-            {
-                "violations_" + "".join(c if c.isalnum() else "_" for c in ch.name): quality.violations(ch, models)
-                for ch in quality.DECLARED_CHECKS
-                if ch.test != "column_type"
-            }
-        )
+        store_violations_of(models, [ch for ch in quality.DECLARED_CHECKS if ch.test != "column_type"])
     return report
 
 
+def store_violations_of(models: dict[str, DataFrame], checks: list[quality.Check]) -> None:
+    """Replace each check's table of violating rows.
+
+    A check without violations leaves an empty table, so none keeps the rows of an earlier run.
+    """
+    replace_tables({"violations_" + "".join(c if c.isalnum() else "_" for c in ch.name): quality.violations(ch, models)
+                    for ch in checks})
+
+
 @dataclass
 class RunRecord:
     """Steps of one run, written to the append-only run-steps table."""
@@ -121,28 +137,34 @@ def _timed(fn):
         return None, exc, started, time.monotonic() - t0
 
 
-def daily_refresh(catalog: DataFrame, restaurants: DataFrame, reviews: DataFrame, now=None) -> DataFrame:
-    """Local daily run: load, stage, build the mart, check as warnings, record the run.
-
-    Returns the mart. When loading fails the run is recorded as failed and
-    the error is raised; no mart is written.
-    """
-    spark = catalog.sparkSession
-    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    run = RunRecord("local")
+def _load_and_transform(run: RunRecord, catalog: DataFrame, restaurants: DataFrame, reviews: DataFrame, now) -> Transformed:
+    """The first two steps of every run; a failure is recorded before it is raised."""
     loaded, err, started, secs = _timed(lambda: load_latest(catalog, restaurants, reviews, now))
     if err is not None:
         run.add("ingestion", "failed", f"Loading failed: {err}", started, secs)
-        run.write(spark)
+        run.write(catalog.sparkSession)
         raise err
     run.add("ingestion", "success", f"Loaded {loaded.restaurant_rows} restaurants, {loaded.review_rows} reviews",
             started, secs)
     t, err, started, secs = _timed(lambda: transform(loaded))
     if err is not None:
         run.add("dbt_transformation", "failed", f"Transformation failed: {err}", started, secs)
-        run.write(spark)
+        run.write(catalog.sparkSession)
         raise err
     run.add("dbt_transformation", "success", f"Mart built with {t.mart_rows} rows", started, secs)
+    return t
+
+
+def daily_refresh(catalog: DataFrame, restaurants: DataFrame, reviews: DataFrame, now=None) -> DataFrame:
+    """Local daily run: load, stage, build the mart, check as warnings, record the run.
+
+    Returns the mart. When loading fails the run is recorded as failed and
+    the error is raised; no mart is written.
+    """
+    spark = catalog.sparkSession
+    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run = RunRecord("local")
+    t = _load_and_transform(run, catalog, restaurants, reviews, now)
     checked, err, started, secs = _timed(lambda: _local_checks(t, catalog, now))
     if err is not None:
         run.add("data_quality_tests", "failed", f"Quality tests failed: {err}", started, secs)
@@ -175,11 +197,7 @@ def hosted_refresh(catalog: DataFrame, restaurants: DataFrame, reviews: DataFram
     spark = catalog.sparkSession
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     run = RunRecord("hosted")
-    started = dt.datetime.now(dt.timezone.utc)
-    t0 = time.monotonic()
-    loaded = load_latest(catalog, restaurants, reviews, now)
-    t = transform(loaded)
-    run.add("dbt_transformation", "success", f"Mart built with {t.mart_rows} rows", started, time.monotonic() - t0)
+    t = _load_and_transform(run, catalog, restaurants, reviews, now)
     started = dt.datetime.now(dt.timezone.utc)
     t0 = time.monotonic()
     report = run_checks(t)

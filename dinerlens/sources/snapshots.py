@@ -89,11 +89,11 @@ def write_csv_snapshot(df: DataFrame, folder: str, entity: str, source: str, sta
                        partition_by: str | None = None) -> str:
     """Write ``df`` as a headed CSV snapshot named ``<entity>_<source>_<stamp>``.
 
-    With ``partition_by`` each value (a scope) gets its own sub-folder.
+    With ``partition_by`` each value (a scope) gets its own sub-folder with one file.
     Returns the snapshot's path; the write fails rather than overwrite.
     """
     path = f"{folder.rstrip('/')}/{entity}_{source}_{stamp}.csv"
-    w = df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS)
+    w = (df.repartition(partition_by) if partition_by else df).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS)
     if partition_by:
         w = w.partitionBy(partition_by)
     w.csv(path)
@@ -157,24 +157,16 @@ def latest_snapshot(catalog: DataFrame, priority: tuple[str, ...] = ("diverse",
     spark = catalog.sparkSession
     need = spark.createDataFrame([(e,) for e in SNAPSHOT_ENTITIES], "entity string")
     j = need.join(chosen, "entity", "left")
-    return j.select(
-        "entity",
-        F.when(
-            F.col("path").isNull(),
-            F.raise_error(F.concat(F.lit("no snapshot found for entity "), F.col("entity"))),
-        )
-        .otherwise(F.col("path"))
-        .cast("string")
-        .alias("path"),
-        "source",
-        "modified_at",
-    )
+    # A filter runs whatever columns are read, so counting the result fails as well.
+    missing = F.raise_error(F.concat(F.lit("no snapshot found for entity "), F.col("entity"))).cast("boolean")
+    return j.where(F.when(F.col("path").isNull(), missing).otherwise(True)).select("entity", "path", "source", "modified_at")
 
 
 def catalog_from_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A snapshot catalog of the files under ``folder``, from file metadata only.
+    """A catalog of the snapshots under ``folder``, from file metadata only.
 
-    File names follow ``<entity>_<source>_<stamp>.<extension>``; entity and
+    A snapshot written as a folder of part files, also with one sub-folder per scope, is one row with the folder's
+    path, the latest modification time and the total size. Names follow ``<entity>_<source>_<stamp>.<extension>``; entity and
     source are NULL for other names (stray uploads). Contents are never read.
     """
     files = (
@@ -183,7 +175,10 @@ def catalog_from_files(spark: SparkSession, folder: str) -> DataFrame:
         .load(folder)
         .select("path", "modificationTime", "length")
     )
-    name = F.regexp_extract(F.col("path"), r"([^/]+?)(?:/part-[^/]*)?$", 1)
+    whole = F.regexp_extract("path", r"^(.*?/(?:restaurants|reviews)_[a-z]+_\d{8}_\d{6}\.(?:csv|json))/", 1)
+    files = files.groupBy(F.when(whole != "", whole).otherwise(F.col("path")).alias("path")).agg(
+        F.max("modificationTime").alias("modificationTime"), F.sum("length").alias("length"))
+    name = F.regexp_extract("path", r"([^/]+)$", 1)
     pattern = r"^(restaurants|reviews)_([a-z]+)_\d{8}_\d{6}\.(csv|json)$"
     entity = F.regexp_extract(name, pattern, 1)
     source = F.regexp_extract(name, pattern, 2)

@@ -11,8 +11,9 @@ counting a repeat that arrives later than that.
 
 Each micro-batch's first deliveries are reduced to per-window deltas and
 appended to a changelog tagged with the batch id. A replayed batch after a
-restart produces identical rows, so ``current_metrics`` sums the distinct
-changelog rows: exactly-once results without deleting anything.
+restart appends the same windows again, so ``current_metrics`` takes one row
+per batch, component and window: exactly-once results without deleting
+anything, also where a replayed sum differs in its last digit.
 """
 
 from __future__ import annotations
@@ -88,8 +89,11 @@ def start_metrics_stream(stream: DataFrame, changelog: str, checkpoint: str, per
 
 
 def current_metrics(spark: SparkSession, changelog: str) -> DataFrame:
-    """Every window's totals: the sum of its distinct changelog deltas."""
-    log = spark.read.parquet(changelog).distinct()
+    """Every window's totals: the sum of its deltas, one for each batch."""
+    values = ("invocations", "errors", "duration_ms_sum")
+    log = spark.read.parquet(changelog).groupBy("batch_id", "component", "window_start", "window_end").agg(
+        F.min(F.struct(*values)).alias("delta")
+    ).select("component", "window_start", "window_end", "delta.*")
     return log.groupBy("component", "window_start", "window_end").agg(
         F.sum("invocations").cast("long").alias("invocations"),
         F.sum("errors").cast("long").alias("errors"),

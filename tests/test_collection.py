@@ -50,4 +50,6 @@ def test_json_bundles_agree_with_their_manifest(spark, sf001):
         if meta["api_source"] is None:
             assert len(d.get("reviews") or []) == meta["total_reviews"]
         else:
-            assert sum(1 for v in d["restaurants"] for _ in (v.get("reviews") or [])) == 0
+            assert sum(len(v["reviews"] or []) for v in d["restaurants"]) == meta["total_reviews"]
+            assert all(isinstance(v["types"], list | None) for v in d["restaurants"])
+    assert any(d["metadata"]["total_reviews"] for d in docs if d["metadata"]["api_source"])

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from dinerlens.operators import runs
 from dinerlens.plans import refresh
 from dinerlens.sources import bundles, snapshots
+from dinerlens.sources.warehouse import replace_table, warehouse_dir
+from dinerlens.streaming.metrics import current_metrics
 from tests.rows import RESTAURANTS_SCHEMA, REVIEWS_SCHEMA, frame, review, venue
 
 STEPS = "run_id string, runner string, step_no int, step string, status string, message string, duration double, " \
@@ -26,6 +28,8 @@ def test_run_status_rules(spark):
         ("ok", "local", 3, "data_quality_tests", "Failed", "checks", None, t + 13 * s),
         ("bad", "hosted", 1, "ingestion", "success", "done", 1.0, t),
         ("bad", "hosted", 2, "dbt_transformation", "FAILED", "model broke", 0.5, t + 2 * s),
+        ("long", "local", 1, "ingestion", "success", "outlasts the next step", 60.0, t),
+        ("long", "local", 2, "dbt_transformation", "success", "built", 1.0, t + 5 * s),
         ("short", "local", 1, "ingestion", "success", "done", 1.25, t),
     ]
     out = {r["run_id"]: r for r in runs.run_status(spark.createDataFrame(rows, STEPS)).collect()}
@@ -35,6 +39,7 @@ def test_run_status_rules(spark):
     assert ok["started_at"] == t and ok["ended_at"] == t + 13 * s
     assert (out["bad"]["overall_status"], out["bad"]["error"]) == ("FAILED", "model broke")
     assert out["bad"]["ended_at"] == t + 2.5 * s
+    assert out["long"]["ended_at"] == t + 60 * s
     assert out["short"]["overall_status"] == "SUCCESS"
     assert out["short"]["ended_at"] == t + dt.timedelta(seconds=1.25)
 
@@ -95,6 +100,15 @@ def test_daily_refresh_fails_without_a_snapshot_and_writes_no_mart(spark, clean_
     assert before == after
 
 
+def test_hosted_refresh_records_a_failed_load(spark, clean_tables):
+    catalog, r, v = clean_tables
+    with pytest.raises(Exception, match="no snapshot found"):
+        refresh.hosted_refresh(catalog.where(F.col("entity") == "restaurants"), r, v, now=dt.datetime(2024, 7, 1))
+    log = spark.read.parquet(f"{warehouse_dir(spark)}/run_steps_log").where("runner = 'hosted'")
+    last = log.orderBy(F.desc("started_at")).first()
+    assert (last["step"], last["status"]) == ("ingestion", "failed")
+
+
 def test_daily_refresh_builds_the_mart(clean_tables):
     catalog, r, v = clean_tables
     mart = refresh.daily_refresh(catalog, r, v, now=dt.datetime(2024, 7, 1))
@@ -130,3 +144,33 @@ def test_catalog_from_landed_files(spark, scratch):
     catalog = snapshots.catalog_from_files(spark, scratch).where(F.col("extension") == "csv")
     latest = {r["entity"]: r["source"] for r in snapshots.latest_snapshot(catalog).collect()}
     assert latest == {"restaurants": "diverse", "reviews": "google"}
+
+
+def test_scoped_snapshots_load_whole(spark, scratch):
+    venues = frame(spark, [venue(f"P{i}", "A", 4.0, 1, 1, "bar", scope=f"s{i % 3}") for i in range(40)],
+                   RESTAURANTS_SCHEMA + ", scope string").repartition(5)
+    reviews = frame(spark, [review(f"P{i}", "A", 5, "u") for i in range(50)], REVIEWS_SCHEMA).repartition(4)
+    path = snapshots.write_csv_snapshot(venues, scratch, "restaurants", "google", "20240101_060000", partition_by="scope")
+    snapshots.write_csv_snapshot(reviews, scratch, "reviews", "google", "20240101_060000")
+    assert len(spark.read.text(path).inputFiles()) == 3
+    loaded = refresh.load_latest_files(spark, scratch, dt.datetime(2024, 1, 2))
+    assert (loaded.restaurant_rows, loaded.review_rows) == (40, 50)
+    assert loaded.restaurants.select("place_id").distinct().count() == 40
+    with pytest.raises(Exception, match="no snapshot found for entity reviews"):
+        snapshots.latest_snapshot(snapshots.catalog_from_files(spark, path)).count()
+
+
+def test_replayed_batches_count_once(spark, scratch):
+    w = dt.datetime(2024, 1, 1, 6)
+    rows = [(0, "collector", w, w, 3, 0, 0.1 + 0.2 + 0.3), (0, "collector", w, w, 3, 0, 0.3 + 0.2 + 0.1),
+            (1, "collector", w, w, 1, 1, 1.0)]
+    spark.createDataFrame(rows, "batch_id long, component string, window_start timestamp, window_end timestamp, "
+                                "invocations long, errors long, duration_ms_sum double").write.parquet(f"{scratch}/log")
+    out = current_metrics(spark, f"{scratch}/log").first()
+    assert (out["invocations"], out["errors"]) == (4, 1) and out["duration_ms_sum"] == pytest.approx(1.6)
+
+
+def test_replaced_table_takes_new_rows_and_new_columns(spark):
+    for columns, n in (("id", 3), ("id", 5), ("id, id AS other", 2)):
+        table, rows = replace_table(spark.range(n).selectExpr(*columns.split(", ")), "replaced_in_test")
+        assert rows == n == table.count() == spark.table("replaced_in_test").count()
