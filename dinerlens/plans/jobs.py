@@ -22,7 +22,7 @@ from dinerlens.plans import refresh
 from dinerlens.sources import bundles, snapshots
 from dinerlens.sources import responses as R
 from dinerlens.sources.tables import read_table
-from dinerlens.sources.warehouse import checkpoint_dir, materialize, replace_table, warehouse_dir
+from dinerlens.sources.warehouse import current_table, checkpoint_dir, materialize, replace_table, warehouse_dir
 
 log = logging.getLogger(__name__)
 
@@ -420,7 +420,7 @@ def read_with_fallback(spark: SparkSession, root: str) -> DataFrame:
     def mart():
         if not spark.catalog.tableExists(mart_table(root)):
             raise LookupError(f"no mart was built from {root}")
-        return spark.table(mart_table(root))
+        return current_table(spark, mart_table(root))
 
     def raw():
         r, v = _raw(spark, root)

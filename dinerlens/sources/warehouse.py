@@ -83,6 +83,16 @@ def replace_table(df: DataFrame, name: str, warehouse: str | None = None) -> tup
     return spark.table(name), rows
 
 
+def current_table(spark: SparkSession, name: str) -> DataFrame:
+    """Catalog table ``name`` as it is now.
+
+    A session remembers where a table lay when it first read it. Streams and other sessions replace tables too, so
+    readers that outlive a replacement look the place up anew.
+    """
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def replace_tables(tables: dict[str, DataFrame], warehouse: str | None = None,
                    parallelism: int = 4) -> dict[str, tuple[DataFrame, int]]:
     """Replace several independent tables, submitting their write jobs concurrently.

@@ -6,6 +6,7 @@ import datetime as dt
 
 from dinerlens.operators import runs
 from dinerlens.plans import refresh
+from dinerlens.sources.warehouse import current_table
 from dinerlens.streaming import metrics
 from dinerlens.streaming import refresh as live
 from tests.compare import normalise, spark_rows
@@ -96,13 +97,12 @@ def test_refresh_waits_for_both_files_of_a_snapshot(spark, scratch):
                                       period="1 second")
     try:
         query.processAllAvailable()
-        assert [x["restaurant_name"] for x in spark.table(refresh.MART).collect()] == ["Old"]
+        assert [x["restaurant_name"] for x in current_table(spark, refresh.MART).collect()] == ["Old"]
         # Rows and catalog entries of the new snapshot land while the stream runs.
         frame(spark, venues[1:], RESTAURANTS_SCHEMA).write.mode("append").parquet(r)
         frame(spark, reviews[1:], REVIEWS_SCHEMA).write.mode("append").parquet(v)
         _land(spark, f"{folder}/later", [[("new/reviews.csv", "reviews", "google", "csv", d + 25 * H, 1)]], CATALOG)
         query.processAllAvailable()
-        spark.catalog.refreshTable(refresh.MART)  # the stream replaces the table in a session of its own
-        assert [x["restaurant_name"] for x in spark.table(refresh.MART).collect()] == ["New"]
+        assert [x["restaurant_name"] for x in current_table(spark, refresh.MART).collect()] == ["New"]
     finally:
         query.stop()
