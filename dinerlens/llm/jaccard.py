@@ -160,13 +160,15 @@ def linked_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     lists, _ = materialize(sets.select(
         "set_id", "n", level.alias("level"), (F.col("n") - F.size("tokens")).alias("unique"),
         F.posexplode(F.slice("tokens", F.lit(1), F.col("prefix")))).select(
-        "set_id", "n", "level", (F.col("unique") + F.col("pos")).alias("pos"), F.col("col").alias("token")), "index-lists")
+        "set_id", "n", "level", "unique", (F.col("unique") + F.col("pos")).alias("pos"), F.col("col").alias("token")), "index-lists")
     merges = spark.createDataFrame([], "a long, b long")
     known = spark.createDataFrame([], "a long, b long, n_a long, n_b long, overlap int")
     labels = lists.select("set_id", F.col("set_id").alias("label")).distinct()
     for turn in range(PIVOT_ROUNDS):
         labelled = lists.join(labels, "set_id")
-        order = F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "label")
+        # Edited copies resemble their source more than each other, and the source has the fewest shingles of its own.
+        rank = F.col("unique") / F.col("n") if not turn else F.lit(0.0)
+        order = F.struct(rank.alias("rank"), F.xxhash64("set_id", F.lit(turn)).alias("hash"), "set_id", "label")
         pivots = labelled.groupBy("token").agg(F.min(order).alias("p"), F.min("label").alias("low"), F.max("label").alias("high"))
         open_lists = pivots.where("low <> high").select("token", "p")
         pairs = labelled.join(open_lists, "token").where("label <> p.label").groupBy("set_id").agg(
