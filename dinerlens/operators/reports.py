@@ -255,6 +255,15 @@ def browse(
     return source.where(_browse_condition(rating_category, tier, min_rating)).select(*shown)
 
 
+def search_by_name(mart: DataFrame, text: str) -> DataFrame:
+    """Rows of ``mart`` whose ``restaurant_name`` contains ``text`` anywhere.
+
+    Case doesn't matter, accents do, and no character of ``text`` has a special meaning. An empty text finds every
+    named venue; rows without a name are never found.
+    """
+    return mart.where(F.contains(F.lower("restaurant_name"), F.lower(F.lit(text))))
+
+
 def browse_counts(
     mart: DataFrame,
     rating_category: str = "All",

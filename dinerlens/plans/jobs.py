@@ -22,12 +22,15 @@ from dinerlens.plans import refresh
 from dinerlens.sources import bundles, snapshots
 from dinerlens.sources import responses as R
 from dinerlens.sources.tables import read_table
-from dinerlens.sources.warehouse import current_table, checkpoint_dir, materialize, replace_table, warehouse_dir
+from dinerlens.sources.warehouse import checkpoint_dir, current_table, materialize, replace_table, warehouse_dir
 
 log = logging.getLogger(__name__)
 
 MART_TABLE = "mart_top_restaurants"
 MART_STRICT_TABLE = "mart_top_restaurants_strict"
+SEARCH_TEXT = "café"
+SEARCH_COLUMNS = ("place_id", "restaurant_name", "rating", "quality_score", "positive_sentiment_pct", "reviews_collected",
+                  "recommendation")
 
 
 def _raw(spark: SparkSession, root: str):
@@ -105,6 +108,15 @@ def top_k_restaurants(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_k(_mart(spark, root), 10)
 
 
+def search_restaurants(spark: SparkSession, root: str, text: str = SEARCH_TEXT) -> DataFrame:
+    """Venues of the mart whose name contains ``text``, also exported as CSV below the warehouse folder's ``exports``."""
+    found, _ = materialize(reports.search_by_name(_mart(spark, root), text).select(*SEARCH_COLUMNS), "search-results")
+    path = snapshots.write_csv_snapshot(found, f"{warehouse_dir(spark)}/exports", "restaurants", "search",
+                                        uuid.uuid4().hex[:12])
+    log.info("exported the venues found to %s", path)
+    return _ordered_mart(found)
+
+
 def dashboard_enrichment(spark: SparkSession, root: str) -> DataFrame:
     """Raw venue rows scored from raw reviews, for reports without a mart."""
     r, v = _raw(spark, root)

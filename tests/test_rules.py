@@ -225,6 +225,21 @@ def test_fallback_enrichment_by_name(tables):
     assert out[None] == [0]
 
 
+def test_search_by_name_ignores_case_but_not_accents(spark):
+    from dinerlens.operators import reports
+
+    names = ["Café Uno", "LE CAFÉ", "Cafe Due", "Netcafés", "100% Bar", "100 Bar", "a_b", "axb", None, "Café Uno"]
+    mart = spark.createDataFrame([(n,) for n in names], "restaurant_name string")
+
+    def found(text):
+        return sorted(r[0] for r in reports.search_by_name(mart, text).collect())
+
+    assert found("café") == ["Café Uno", "Café Uno", "LE CAFÉ", "Netcafés"]
+    assert found("0% b") == ["100% Bar"]
+    assert found("A_B") == ["a_b"]
+    assert len(found("")) == 9
+
+
 def test_browse_filters_labels_and_counts(tables):
     from dinerlens.operators import reports
 
