@@ -1,18 +1,17 @@
 """Document scoring by prediction by partial matching (PPM) over bytes.
 
-A trie of byte contexts is counted over the training documents' words. A byte's probability comes from its longest
-known context; where the byte is new there, the model pays for an escape and turns to the next shorter context, leaving
-out the bytes that the longer one would have predicted (symbol exclusion), down to equal chances. Escapes are estimated
-by the number of different bytes seen in a context, which takes half a count from each of them (method D).
-
-Contexts begin at the word's start, so a word's code length doesn't depend on its neighbours. It is worked out once
-for each distinct word. The end of a text is coded as an empty word.
-
-Known words are coded whole by their share in training documents of the document's language, mixed with the byte code
-that their escape leaves; naming the language costs its own share once.
-
-A document is coded in two ways: by the trained code lengths alone, and adaptively, where the document's own words so
-far are the longest context and only a word that is new in it pays for an escape to the trained model. Its score is the
+What is scored is a text's words with A-Z lower-cased, a space between them and an end mark. Every byte is predicted from
+the five before it, spaces included, so contexts cross word borders. A byte's probability comes from its longest known
+context; where the byte is new there, the model pays for an escape and turns to the next shorter context, leaving out the
+bytes that the longer one would have predicted (symbol exclusion), down to equal chances. Escapes are estimated by the
+number of different bytes seen in a context, which takes half a count from each of them (method D).
+
+All contexts of the training documents are counted in a table, none is pruned. Each distinct run of context and byte in
+the corpus gets its code length once, and texts are joined with these. Runs that occur often are looked up inside tasks
+instead, which changes no result.
+
+A document is coded in two ways: by the trained code lengths alone, and adaptively, where its own text so far gives a
+longer context of seven bytes and only a byte that is new there pays for an escape to the trained model. Its score is the
 probability under an even mixture of both. Word counts over the same documents give an add-one baseline.
 """
 
@@ -20,25 +19,30 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dinerlens.llm.text import WordHashes, mixed
 from dinerlens.sources.warehouse import materialize
 
-#: Bytes of context; counts kept in the trie and frequent words kept in tasks (both are broadcast).
-ORDER, TRIE_COUNTS, FREQUENT_WORDS = 5, 1 << 18, 1 << 19
-END_OF_WORD, START_OF_WORD = b" ", b" "
+#: Bytes of context in the trained model and in a document's own text.
+ORDER, OWN_ORDER = 5, 7
+#: Counts of contexts up to this order are sent to all tasks: their number is bounded by the bytes there are.
+LOW_ORDER = 2
+#: Places for frequent keys in tasks; bytes of text that are worked on at once; distinct keys that a task holds.
+SLOTS, CHUNK, HELD = 1 << 20, 1 << 20, 4_000_000
+START, END = b"\n" * OWN_ORDER, b"\n"
 FOLDS, HELD_OUT = 7, 2
+#: Keys of words are negative, those of byte runs are the bytes themselves.
+WORD_BIT = np.uint64(1 << 63)
 PART_COLUMNS = {
     "row": pa.int64(), "doc_id": pa.int64(), "held_out": pa.bool_(), "tokens": pa.int64(), "known": pa.int64(),
-    "logs": pa.float64(), "trained": pa.float64(), "adaptive": pa.float64(), "key": pa.int64(), "times": pa.int64(),
+    "logs": pa.float64(), "trained": pa.float64(), "adaptive": pa.float64(), "key": pa.int64(), "fresh": pa.bool_(),
 }
 
 
@@ -47,158 +51,173 @@ def is_held_out(doc_id: int | None) -> bool:
     return zlib.crc32(("" if doc_id is None else str(doc_id)).encode()) % FOLDS == HELD_OUT
 
 
-def text_words(text: str | None) -> list[bytes]:
-    """Words with A-Z lower-cased and the empty word for the end of the text."""
-    return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), b""]
-
-
-def word_steps(word: bytes) -> Iterator[tuple[bytes, int]]:
-    """Each byte of the word and its end, with the longest context before it."""
-    whole = START_OF_WORD + word + END_OF_WORD
-    for i in range(1, len(whole)):
-        yield whole[max(0, i - ORDER) : i], whole[i]
-
+class Texts:
+    """Keys of all words and byte runs of some texts, each with the text's index."""
+
+    def __init__(self, texts: list[str | None], hashes: WordHashes):
+        split = [[*(t or "").encode("utf-8", "surrogatepass").lower().split(), b""] for t in texts]
+        coded = [START + b" ".join(w[:-1]) + END for w in split]
+        self.n_words = np.array([len(w) for w in split])
+        self.words = (np.fromiter((hashes[w] for s in split for w in s), np.uint64, self.n_words.sum()) | WORD_BIT).view(np.int64)
+        self.word_text = np.repeat(np.arange(len(texts)), self.n_words)
+        sizes = np.array([len(c) for c in coded])
+        joined = b"".join(coded)
+        # The eight bytes that end at each place; places in the start mark are left out.
+        every = np.ndarray(len(joined) - OWN_ORDER, ">u8", joined, 0, (1,))
+        text = np.repeat(np.arange(len(texts)), sizes)[OWN_ORDER:]
+        inside = (np.arange(len(joined)) - np.repeat(np.cumsum(sizes) - sizes, sizes) >= OWN_ORDER)[OWN_ORDER:]
+        self.own, self.run_text = every[inside].astype(np.uint64), text[inside]
+        self.runs = (self.own & np.uint64((1 << 8 * (ORDER + 1)) - 1)).view(np.int64)
+
+
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[str | None]]]:
+    """Ids and texts in groups of about ``CHUNK`` characters."""
+    for batch in batches:
+        ids, texts, size = [], [], 0
+        for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            ids.append(doc_id)
+            texts.append(text)
+            size += len(text or "") + len(START)
+            if size >= CHUNK:
+                yield ids, texts
+                ids, texts, size = [], [], 0
+        if ids:
+            yield ids, texts
+
+
+def summed(keys: np.ndarray, *weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys in order and the sums of their weights."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+    return keys[starts], *(np.add.reduceat(w[order], starts) if len(keys) else w for w in weights)
+
+
+def key_counts(docs: DataFrame) -> DataFrame:
+    """``key``, ``n`` (times in training documents) and ``uses`` (times in all) of every word and byte run."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, parts, size = WordHashes(), [], 0
 
-class Model:
-    """Code lengths by a trie given as (context, byte, count) rows."""
+        def merged() -> tuple[np.ndarray, ...]:
+            return summed(*(np.concatenate(c) for c in zip(*parts, strict=True)))
 
-    def __init__(self, rows: tuple[list[bytes], list[int], list[int]]):
-        self.seen: dict[bytes, dict[int, int]] = defaultdict(dict)
-        for context, symbol, count in zip(*rows, strict=True):
-            self.seen[context][symbol] = count
-        self.known: dict[tuple[bytes, int], float] = {}
+        def out(found: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["key", "n", "uses"])
 
-    def log10_byte(self, context: bytes, symbol: int) -> float:
-        total, excluded = 0.0, set()
-        while True:
-            counts = {s: n for s, n in self.seen.get(context, {}).items() if s not in excluded}
-            if counts:
-                weight = 2 * sum(counts.values())
-                if symbol in counts:
-                    return total + math.log10((2 * counts[symbol] - 1) / weight)
-                total += math.log10(len(counts) / weight)
-                excluded |= counts.keys()
-            if not context:
-                return total - math.log10(256 - len(excluded))
-            context = context[1:]
+        for ids, texts in chunks(batches):
+            found = Texts(texts, hashes)
+            learned = np.array([not is_held_out(i) for i in ids]).astype(np.int64)
+            keys = np.concatenate([found.words, found.runs])
+            parts.append(summed(keys, learned[np.concatenate([found.word_text, found.run_text])], np.ones(len(keys), np.int64)))
+            size += len(parts[-1][0])
+            if size > HELD:
+                parts = [merged()]
+                size = len(parts[0][0])
+                if size > HELD // 2:
+                    yield out(parts[0])
+                    parts, size = [], 0
+        if parts:
+            yield out(merged())
 
-    def log10_word(self, word: bytes) -> float:
-        total = 0.0
-        for step in word_steps(word):
-            if (value := self.known.get(step)) is None:
-                value = self.known[step] = self.log10_byte(*step)
-            total += value
-        return total
+    return _inputs(docs).mapInArrow(run, "key long, n long, uses long").groupBy("key").agg(
+        F.sum("n").alias("n"), F.sum("uses").alias("uses"))
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """Training counts of every word of the corpus: ``n`` in a language (null: empty), ``total`` in all of them.
+def _inputs(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), "text")
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """The values of each wanted key in sorted ``keys``; 0 where it is missing."""
+    if not len(keys):
+        return [np.zeros(len(wanted), np.int64) for _ in values]
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return [np.where(keys[at] == wanted, v[at], 0) for v in values]
+
+
+class Level:
+    """Contexts of one order: the counts of bytes behind them, and what shorter contexts leave out after an escape."""
+
+    def __init__(self, order: int, runs: np.ndarray, counts: np.ndarray, lower: Level | None):
+        self.mask = (1 << 8 * (order + 1)) - 1
+        self.runs, self.counts = summed(runs & self.mask, counts)
+        below = lower.count(self.runs) if lower else np.zeros(len(self.runs), np.int64)
+        self.contexts, self.total, self.kinds, self.below = summed(
+            self.runs >> 8, self.counts, np.ones(len(self.runs), np.int64), below)
+
+    def count(self, runs: np.ndarray) -> np.ndarray:
+        return _find(self.runs, runs & self.mask, self.counts)[0]
+
+
+def levels(runs: np.ndarray, counts: np.ndarray, highest: int, lower: list[Level]) -> list[Level]:
+    """``lower`` and the levels above it up to ``highest``; all runs that share a context of the first new order are needed."""
+    found = list(lower)
+    runs, counts = runs[counts > 0], counts[counts > 0]
+    for order in range(len(lower), highest + 1):
+        found.append(Level(order, runs, counts, found[-1] if found else None))
+    return found
+
+
+def log10_bytes(model: list[Level], runs: np.ndarray) -> np.ndarray:
+    """The log10 probability of each run's last byte behind the others."""
+    result = np.zeros(len(runs))
+    open_, gone, gone_kinds = np.ones(len(runs), bool), np.zeros(len(runs), np.int64), np.zeros(len(runs), np.int64)
+    for level in reversed(model):
+        total, kinds, below = _find(level.contexts, (runs & level.mask) >> 8, level.total, level.kinds, level.below)
+        n, weight = level.count(runs), 2.0 * np.maximum(total - gone, 1)
+        hit, escape = open_ & (n > 0), open_ & (n == 0) & (kinds > gone_kinds)
+        result[hit] += np.log10((2 * n[hit] - 1) / weight[hit])
+        result[escape] += np.log10((kinds - gone_kinds)[escape] / weight[escape])
+        open_ &= n == 0
+        gone, gone_kinds = below, kinds
+    result[open_] -= np.log10(256 - gone_kinds[open_])
+    return result
+
+
+def key_values(counts: DataFrame) -> DataFrame:
+    """``key``, ``uses`` and ``value``: a byte run's log10 probability, or log10(n + 1) of a word."""
+    runs = counts.where("key >= 0")
+    low = runs.where("n > 0").groupBy(F.col("key").bitwiseAND((1 << 8 * (LOW_ORDER + 1)) - 1).alias("run")).agg(
+        F.sum("n").alias("n")).toArrow()
+    shared = counts.sparkSession.sparkContext.broadcast((low["run"].to_numpy(), low["n"].to_numpy()))
 
-    Words of held-out documents alone have 0. ``first`` marks one row of each word.
-    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, Counter[bytes]] = defaultdict(Counter)
-
-        def out() -> Iterator[pa.RecordBatch]:
-            for lang, found in counts.items():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(found)), pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())],
-                    ["lang", "word", "n"])
-            counts.clear()
-
-        for batch in batches:
-            for doc_id, text, lang in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if is_held_out(doc_id):
-                    for word in text_words(text):
-                        counts[lang].setdefault(word, 0)
-                else:
-                    counts[lang].update(text_words(text))
-            if sum(map(len, counts.values())) > 1_000_000:
-                yield from out()
-        yield from out()
-
-    # Tasks have summed their own counts, so one exchange by word serves both groupings.
-    parts = _inputs(docs).mapInArrow(run, "lang string, word binary, n long").repartition("word")
-    word = Window.partitionBy("word")
-    return parts.groupBy("word", "lang").agg(F.sum("n").alias("n")).select(
-        "word", "lang", "n", F.sum("n").over(word).alias("total"), (F.col("lang") == F.min("lang").over(word)).alias("first"))
+        table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
+        if table is None or not table.num_rows:
+            return
+        keys, n, uses = (c.to_numpy() for c in table.columns)
+        model = levels(keys, n, ORDER, levels(*shared.value, LOW_ORDER, []))
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(uses), pa.array(log10_bytes(model, keys))],
+                                         ["key", "uses", "value"])
 
+    # Runs that share the three bytes before the last one meet, so a task has all counts above the shared ones.
+    context = F.shiftright("key", 8).bitwiseAND((1 << 8 * (LOW_ORDER + 1)) - 1)
+    scored = runs.select("key", "n", "uses").repartition(context).mapInArrow(run, "key long, uses long, value double")
+    return scored.unionByName(counts.where("key < 0").select("key", "uses", F.log10(F.col("n") + 1.0).alias("value")))
 
-def _inputs(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("lang", F.lit("")).alias("lang"))
 
+def own_steps(own: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes are new behind their seven-byte context in their text so far, and the log10 probability of that choice.
 
-def train(vocabulary: DataFrame, limit: int = TRIE_COUNTS) -> tuple[list[bytes], list[int], list[int]]:
-    """The trie's rows over all words; beyond ``limit`` rows the rarest are pruned, which leaves them to escapes."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[tuple[bytes, int]] = Counter()
-        for batch in batches:
-            for word, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                for context, symbol in word_steps(word):
-                    for i in range(len(context) + 1):
-                        counts[context[i:], symbol] += n
-        if counts:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([c for c, _ in counts], pa.binary()), pa.array([s for _, s in counts], pa.int32()),
-                 pa.array(counts.values(), pa.int64())], ["context", "symbol", "n"])
-
-    found = vocabulary.where("n > 0").select("word", "n").mapInArrow(run, "context binary, symbol int, n long")
-    rows, total = materialize(found.groupBy("context", "symbol").agg(F.sum("n").alias("n")), "byte-contexts")
-    rows = rows.where(F.col("n") >= _least_count(rows, total, limit)).toArrow()
-    return rows["context"].to_pylist(), rows["symbol"].to_pylist(), rows["n"].to_pylist()
-
-
-def _least_count(rows: DataFrame, total: int, limit: int) -> int:
-    """The least ``n`` so that at most ``limit`` rows have that count or more."""
-    if total <= limit:
-        return 0
-    low = 1
-    while rows.where(F.col("n") >= low).count() > limit:
-        low *= 2
-    return low
-
-
-def _word_keys(lang: str, words: list[bytes]) -> list[int]:
-    prefix = lang.encode() + b"\0"
-    return np.array([xxhash.xxh3_64_intdigest(prefix + w) for w in words], np.uint64).view(np.int64).tolist()
-
-
-def word_scores(vocabulary: DataFrame, languages: dict[str, tuple[int, int]]) -> DataFrame:
-    """``key`` (a hash of language and word), ``n``, ``total`` and ``log10_p`` of every word in every language.
-
-    ``languages`` has the training words of each language and how many of them are different.
+    For a byte that isn't new, this is its whole code length.
     """
-    trie = vocabulary.sparkSession.sparkContext.broadcast(train(vocabulary))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Model(trie.value)
-        for batch in batches:
-            keys, scores = [], []
-            words, langs, counts, totals = (c.to_pylist() for c in batch.columns)
-            for word, lang, n in zip(words, langs, counts, strict=True):
-                size, distinct = languages[lang]
-                p = model.log10_word(word)
-                if size:
-                    p = math.log10(max(n - 0.5, 0) / size + distinct / 2 / size * 10**p + 1e-300)
-                keys += _word_keys(lang, [word])
-                scores.append(p)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(counts, pa.int64()), pa.array(totals, pa.int64()),
-                 pa.array(scores, pa.float64())], ["key", "n", "total", "log10_p"])
-
-    return vocabulary.select("word", "lang", "n", "total").mapInArrow(run, "key long, n long, total long, log10_p double")
-
-
-def adaptive_steps(words: np.ndarray) -> tuple[np.ndarray, float]:
-    """Which words are new in their document, and the log10 probability of all choices but those words themselves."""
-    order = np.argsort(words, kind="stable")
-    group = np.r_[True, words[order][1:] != words[order][:-1]]
-    before = np.empty(len(words), np.int64)
-    places = np.arange(len(words))
-    before[order] = places - np.maximum.accumulate(np.where(group, places, 0))
-    new = before == 0
-    distinct = np.maximum(np.cumsum(new) - new, 1)
-    return new, float(np.log10(np.where(new, distinct, before) / (places + distinct)).sum())
+    def ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        order = np.argsort(keys, kind="stable")
+        first = np.r_[True, keys[order][1:] != keys[order][:-1]]
+        starts = np.maximum.accumulate(np.where(first, np.arange(len(keys)), 0))
+        return order, starts, np.arange(len(keys)) - starts
+
+    salt = mixed(text.astype(np.uint64) + np.uint64(1))
+    order, _, rank = ranks(mixed(own ^ salt))
+    n = np.empty(len(own), np.int64)
+    n[order] = rank
+    order, starts, rank = ranks(mixed((own >> np.uint64(8)) ^ salt))
+    new = (n == 0)[order]
+    before = np.cumsum(new) - new
+    total, kinds = np.empty(len(own), np.int64), np.empty(len(own), np.int64)
+    total[order], kinds[order] = rank, before - before[starts]
+    chance = np.where(n > 0, 2 * n - 1, np.where(total > 0, kinds, 1)) / np.where(total > 0, 2 * total, 1)
+    return n == 0, np.log10(chance)
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -209,61 +228,57 @@ def score_documents(docs: DataFrame) -> DataFrame:
     model. Null and empty texts have the end alone. Repeated rows are counted and scored each time. Other columns are
     ignored; an empty table gives no rows.
     """
-    spark = docs.sparkSession
-    vocabulary, _ = materialize(word_counts(docs), "word-counts")
-    sizes = vocabulary.groupBy("lang").agg(
-        F.sum("n"), F.count_if(F.col("n") > 0), F.count_if(F.col("first") & (F.col("total") > 0))).collect()
-    languages = {lang: (n, distinct) for lang, n, distinct, _ in sizes}
-    tokens, distinct = sum(r[1] for r in sizes), sum(r[3] for r in sizes)
-    naming = {lang: math.log10((n + 1) / (tokens + len(sizes))) for lang, (n, _) in languages.items()}
-    scored, total = materialize(word_scores(vocabulary, languages), "word-scores")
-    # Frequent words are looked up inside tasks, the many rare ones by a join.
-    least = _least_count(scored, total, FREQUENT_WORDS)
-    common = scored.where(F.col("n") >= least).select("key", "total", "log10_p").toArrow()
-    frequent = spark.sparkContext.broadcast(tuple(c.to_numpy() for c in common.columns))
+    counts, _ = materialize(key_counts(docs), "byte-contexts")
+    tokens, distinct = counts.where("key < 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    values, _ = materialize(key_values(counts), "code-lengths")
+    # The most frequent key of each slot is looked up inside tasks, all others by a join.
+    common = values.groupBy(F.pmod(F.xxhash64("key"), F.lit(SLOTS)).alias("slot")).agg(
+        F.max(F.struct("uses", "key", "value")).alias("top")).select("top.key", "top.value").orderBy("key").toArrow()
+    frequent = docs.sparkSession.sparkContext.broadcast(tuple(c.to_numpy() for c in common.columns))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, scores = frequent.value
-        place = {k: i for i, k in enumerate(keys.tolist())}
-        # By language, a frequent word's place or a negative number of its own.
-        by_lang: dict[str, dict[bytes, int]] = defaultdict(dict)
-        row = TaskContext.get().partitionId() << 40
-        logs = np.log10(counts + 1.0)
-        for batch in batches:
-            out: list[list] = [[] for _ in PART_COLUMNS]
-            for doc_id, text, lang in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                words, known = text_words(text), by_lang[lang]
-                if len(known) > 1_000_000:
-                    known.clear()
-                for word in set(words).difference(known):
-                    known[word] = place.get(_word_keys(lang, [word])[0], -1 - len(known))
-                at = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-                new, own = adaptive_steps(at)
-                found, fresh = at[at >= 0], at[new & (at >= 0)]
-                rare = Counter(w for w, i in zip(words, at.tolist(), strict=True) if i < 0) if len(found) < len(at) else {}
-                first = (row, doc_id, is_held_out(doc_id), len(words), int((counts[found] > 0).sum()), float(logs[found].sum()),
-                         float(scores[found].sum()) + naming[lang], own + float(scores[fresh].sum()) + naming[lang], None, 0)
-                rest = [(row, doc_id, first[2], 0, 0, 0.0, 0.0, 0.0, k, n)
-                        for k, n in zip(_word_keys(lang, list(rare)), rare.values(), strict=True)]
-                for values in (first, *rest):
-                    for column, value in zip(out, values, strict=True):
-                        column.append(value)
-                row += 1
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, PART_COLUMNS.values(), strict=True)],
+        keys, scores = frequent.value
+        hashes, row = WordHashes(), TaskContext.get().partitionId() << 40
+
+        def look_up(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            hit = keys[at] == wanted
+            return hit, np.where(hit, scores[at], 0.0)
+
+        for ids, texts in chunks(batches):
+            found, n = Texts(texts, hashes), len(ids)
+            word_hit, logs = look_up(found.words)
+            run_hit, trained = look_up(found.runs)
+            new, own = own_steps(found.own, found.run_text)
+
+            def total(text: np.ndarray, weights: np.ndarray) -> np.ndarray:
+                return np.bincount(text, weights, n)
+
+            rows = np.arange(row, row + n)
+            row += n
+            # Rows of whole texts have keys that no word or byte run has.
+            whole = [rows, ids, [is_held_out(i) for i in ids], found.n_words, total(found.word_text, logs > 0).astype(np.int64),
+                     total(found.word_text, logs), total(found.run_text, trained),
+                     total(found.run_text, own + np.where(new, trained, 0.0)), rows + (1 << 56), np.zeros(n, bool)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(whole, PART_COLUMNS.values(), strict=True)],
                                              list(PART_COLUMNS))
+            rare = np.concatenate([found.words[~word_hit], found.runs[~run_hit]])
+            of = np.concatenate([found.word_text[~word_hit], found.run_text[~run_hit]])
+            fresh = np.concatenate([np.zeros((~word_hit).sum(), bool), new[~run_hit]])
+            rest = {"row": rows[of], "key": rare, "fresh": fresh}
+            yield pa.RecordBatch.from_arrays([pa.array(rest[c], k) if c in rest else pa.nulls(len(rare), k)
+                                              for c, k in PART_COLUMNS.items()], list(PART_COLUMNS))
 
     parts = _inputs(docs).mapInArrow(
         run, "row long, doc_id long, held_out boolean, tokens long, known long, logs double, trained double, "
-             "adaptive double, key long, times long")
-    # Rows without a rare word get a key of their own, as a shared null key would gather them in one task.
-    parts = parts.withColumn("key", F.coalesce("key", F.xxhash64("row")))
-    joined = parts.join(scored.where(F.col("n") < least), "key", "left")
-    times = F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)
-    sums = joined.groupBy("row", "doc_id", "held_out").agg(
-        F.sum("tokens").alias("n_tokens"), F.sum(F.col("known") + F.when(F.col("total") > 0, times).otherwise(0)).alias("n_known"),
-        F.sum(F.col("logs") + times * F.log10(F.coalesce("total", F.lit(0)) + 1.0)).alias("logs"),
-        F.sum(F.col("trained") + times * F.coalesce("log10_p", F.lit(0.0))).alias("trained"),
-        F.sum(F.col("adaptive") + F.coalesce("log10_p", F.lit(0.0))).alias("adaptive"))
+             "adaptive double, key long, fresh boolean")
+    value, word = F.coalesce("value", F.lit(0.0)), F.col("key") < 0
+    sums = parts.join(values.select("key", "value"), "key", "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("tokens").alias("n_tokens"),
+        F.sum(F.coalesce("known", (word & (value > 0)).cast("long"))).alias("n_known"),
+        F.sum(F.coalesce("logs", F.when(word, value).otherwise(0.0))).alias("logs"),
+        F.sum(F.coalesce("trained", F.when(word, 0.0).otherwise(value))).alias("trained"),
+        F.sum(F.coalesce("adaptive", F.when(F.col("fresh"), value).otherwise(0.0))).alias("adaptive"))
     mixture = F.greatest("trained", "adaptive") + F.log10(
         (1 + F.pow(F.lit(10.0), -F.abs(F.col("trained") - F.col("adaptive")))) / 2)
     return sums.select(

@@ -169,9 +169,26 @@ def test_page_text(spark):
 
 
 def test_byte_model_is_a_distribution_and_beats_word_counts_on_two_languages(spark):
-    model = ppm.Model(([b"", b"", b" ", b" a"], [97, 98, 97, 32], [3, 1, 2, 2]))
-    assert sum(10 ** model.log10_byte(b" a", s) for s in range(256)) == pytest.approx(1)
+    runs = np.array([int.from_bytes(x, "big") for x in (b"e a ba", b"e a bb", b"o a bc", b"xxa bd", b"xxxxxa")])
+    model = ppm.levels(runs, np.array([3, 1, 2, 2, 0]), ppm.ORDER, [])
+    for context in (b"e a b", b"u a b", b"zzz b", b"zzzzz"):
+        after = (int.from_bytes(context, "big") << 8) + np.arange(256)
+        assert (10 ** ppm.log10_bytes(model, after)).sum() == pytest.approx(1)
     docs = spark.createDataFrame([(i, prose(i, 120)[:: 1 - 2 * (i % 2)], "ab"[i % 2]) for i in range(300)] + [(None, None, None)],
                                  "doc_id long, text string, lang string")
     held = [r for r in ppm.score_documents(docs).collect() if r["held_out"]]
     assert len(held) > 20 and sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
+
+
+def test_word_order_and_rare_contexts_count(spark, monkeypatch):
+    phrase = "the old mill stands by the river where two roads meet and carts wait for grain".split()
+    mixed_up = random.Random(4).sample(phrase, len(phrase))
+    learned, held = ([i for i in range(400) if ppm.is_held_out(i) == x] for x in (False, True))
+    rows = [(i, " ".join(phrase)) for i in learned[:30]] + [(held[0], " ".join(phrase)), (held[1], " ".join(mixed_up))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r for r in ppm.score_documents(docs).collect()}
+    assert got[held[0]]["base_score"] == pytest.approx(got[held[1]]["base_score"])
+    assert got[held[0]]["score"] > got[held[1]]["score"] / 2
+    monkeypatch.setattr(ppm, "SLOTS", 16)
+    for r in ppm.score_documents(docs).collect():
+        assert tuple(r) == pytest.approx(tuple(got[r["doc_id"]]))
