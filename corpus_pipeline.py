@@ -7,7 +7,7 @@ stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerlens.llm import decontaminate, jaccard, packing, quality, secrets
@@ -27,26 +27,40 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return judged.where("kept").select(docs.columns)
 
 
+def text_key() -> Column:
+    """A digest of the text, which tells documents apart that share an id or have none."""
+    return F.xxhash64("text", F.col("text").isNull())
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the least id, once."""
-    groups = jaccard.near_duplicates(docs)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id"])
+    """One document of each group of near-duplicates: the one with the least id, once.
+
+    Rows count as one document if both id and text are equal. Others that share an id or have none are told apart.
+    """
+    row_key = F.xxhash64("doc_id", F.col("doc_id").isNull(), text_key())
+    groups = jaccard.near_duplicates(docs.select(row_key.alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row_key"), "component_id").distinct()
+    members, _ = materialize(groups.join(docs.select(row_key.alias("row_key"), "doc_id").distinct(), "row_key"), "group-members")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    best = members.groupBy("component_id").agg(F.min_by("row_key", rank).alias("best"))
+    dropped = members.join(best, "component_id").where("row_key <> best").select("row_key")
+    return docs.withColumn("row_key", row_key).join(dropped, "row_key", "left_anti").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark questions."""
-    leaks, _ = materialize(decontaminate.find_leaks(docs, read_table(spark, sf_dir, "benchmark")), "leaks")
+    texts = docs.select(text_key().alias("doc_id"), "text")
+    leaks, _ = materialize(decontaminate.find_leaks(texts, read_table(spark, sf_dir, "benchmark")), "leaks")
     leaked = leaks.select(F.col("doc_id").alias("leaked")).distinct()
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("leaked")), "left_anti")
+    return docs.join(leaked, text_key() == F.col("leaked"), "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mark in place of each credential."""
-    found = scan_documents(docs).where(F.size("spans") > 0).select(F.col("doc_id").alias("path"), "spans").dropDuplicates(
-        ["path"])
+    found = scan_documents(docs.select(text_key().alias("doc_id"), "text")).where(F.size("spans") > 0).select(
+        F.col("doc_id").alias("path"), "spans").dropDuplicates(["path"])
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(secrets.redact(F.col("text"), F.col("spans")))
-    changed = docs.join(found, F.col("doc_id").eqNullSafe(F.col("path")), "left").withColumn("text", text)
+    changed = docs.join(found, text_key() == F.col("path"), "left").withColumn("text", text)
     return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from dinerlens.llm import (decontaminate, html_extract, jaccard, packing, ppm, quality, secrets, substrings, token_files,
                            url_filter)
 from dinerlens.llm.queries import scan_documents
@@ -192,3 +193,17 @@ def test_word_order_and_rare_contexts_count(spark, monkeypatch):
     monkeypatch.setattr(ppm, "SLOTS", 16)
     for r in ppm.score_documents(docs).collect():
         assert tuple(r) == pytest.approx(tuple(got[r["doc_id"]]))
+
+
+def test_stages_tell_documents_apart_without_ids(spark, scratch):
+    question = prose(90, 20)
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    texts = [prose(i, 60) for i in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (3, texts[2]), (3, texts[2]), (None, texts[2]),
+            (None, f"{texts[4]} {question}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, scratch)
+    alone = [(None, texts[0]), (None, texts[1]), (3, texts[2]), (7, texts[3])]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([*alone, rows[-1]], key=str)
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, kept, scratch)
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted(alone, key=str)
