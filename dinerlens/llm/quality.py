@@ -5,8 +5,14 @@ pass: one over trusted documents, one over the whole corpus. A document's score
 
     log(p_trusted(bucket) / p_corpus(bucket))
 
-so long and short documents compare. Every document whose score is below the threshold is rejected. Scores are sums
-of integers (millionths), so the verdict doesn't depend on the order of summing. Everything is built-in expressions.
+so long and short documents compare. Every document whose score is below the threshold is rejected.
+
+A few insults vanish in such a mean, so toxicity is judged by a document's worst stretch. Each word has the log ratio of
+its share of toxic documents over that of trusted ones, less a small drift, and the stretch with the greatest sum counts.
+Documents above a fixed limit are rejected.
+
+Scores are sums of integers (millionths), so the verdict doesn't depend on the order of summing. Everything is built-in
+expressions.
 """
 
 from __future__ import annotations
@@ -25,6 +31,8 @@ TRUSTED = 20_000
 THRESHOLD = -0.4
 #: Weight in n-grams of the corpus's own distribution in the trusted one.
 PRIOR = 5_000
+#: Buckets of single words for toxicity, documents' worth of prior in each, what a word takes from a stretch, and the limit.
+TOXIC_BUCKETS, TOXIC_PRIOR, DRIFT, TOXIC_LIMIT = 1 << 16, 5, 0.1, 4.5
 SYMBOLS = "#*$%&|<>"
 
 
@@ -66,6 +74,50 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[int]:
     return ratios
 
 
+def plain_word_buckets(text: Column) -> Column:
+    """A bucket for each word of ``text``, whatever its case and the punctuation around it."""
+    plain = words(F.lower(F.translate(text, ".,;:!?\"'()", "")))
+    return F.transform(plain, lambda w: F.pmod(F.xxhash64(w), F.lit(TOXIC_BUCKETS)).cast("int"))
+
+
+def toxic_ratios(docs: DataFrame, labels: DataFrame) -> list[int]:
+    """For each bucket the log of its share of toxic documents over that of trusted ones, less the drift, in millionths.
+
+    All zeros without toxic or without trusted documents. Of each kind at most ``TRUSTED`` take part. One row for each
+    bucket comes back.
+    """
+    toxic = labels.where("toxic = 1 and doc_id is not null").select("doc_id").distinct().orderBy(
+        F.xxhash64("doc_id"), "doc_id").limit(TRUSTED)
+    marked = toxic.withColumn("toxic", F.lit(1)).unionByName(
+        trusted_documents(labels).withColumn("toxic", F.lit(0))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    # Bucket -1 counts the documents.
+    found = docs.select("doc_id", "text").join(F.broadcast(marked), "doc_id").select("toxic", F.explode(F.concat(
+        F.array(F.lit(-1)), F.array_distinct(plain_word_buckets(F.col("text"))))).alias("bucket"))
+    counts = {b: (n - m, m) for b, n, m in found.groupBy("bucket").agg(F.count(F.lit(1)), F.sum("toxic")).collect()}
+    good, bad = counts.pop(-1, (0, 0))
+    if not good or not bad:
+        return [0] * TOXIC_BUCKETS
+    ratios = [round(-1e6 * DRIFT)] * TOXIC_BUCKETS
+    for bucket, (n, m) in counts.items():
+        prior = TOXIC_PRIOR / (good + bad)
+        ratios[bucket] += round(1e6 * math.log((m / bad + prior) / (n / good + prior)))
+    return ratios
+
+
+def worst_stretch(buckets: Column, table: Column) -> Column:
+    """The greatest sum of ratios over consecutive words; 0 if none is above."""
+    zero = F.lit(0).cast("long")
+    return F.aggregate(
+        buckets, F.struct(zero.alias("run"), zero.alias("worst")),
+        lambda a, b: F.struct(F.greatest(a["run"] + F.get(table, b), zero).alias("run"),
+                              F.greatest(a["worst"], a["run"] + F.get(table, b)).alias("worst")),
+        lambda a: a["worst"])
+
+
+def _table(ratios: list[int]) -> Column:
+    return F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<long>")
+
+
 def text_checks(docs: DataFrame) -> DataFrame:
     """``docs`` with ``words`` and the counts that the fixed rules use.
 
@@ -98,16 +150,17 @@ def text_checks(docs: DataFrame) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` with the counts of ``text_checks``, ``score`` and ``kept``.
+    """``docs`` with the counts of ``text_checks``, ``score``, ``toxicity`` and ``kept``.
 
-    ``kept`` is false where ``base_failed`` is true or the score is below ``threshold``. Without trusted documents all
-    scores are 0. Each input row gives one output row; rows of equal text are judged alike, whatever their ids. The
+    ``kept`` is false where ``base_failed`` is true, the score is below ``threshold`` or the toxicity above
+    ``TOXIC_LIMIT``. Without trusted documents all scores are 0, and without toxic ones all toxicities. Each input row gives one output row; rows of equal text are judged alike, whatever their ids. The
     names ``words``, ``lines`` and ``runs`` and those of the results are replaced where ``docs`` has them.
     """
     ratios = log_ratios(docs, trusted_documents(labels))
-    table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<long>")
+    table = _table(ratios)
+    toxicity = worst_stretch(plain_word_buckets(F.col("text")), _table(toxic_ratios(docs, labels))) / 1e6
     checked = text_checks(docs).withColumn("buckets", ngram_buckets(F.col("words")))
     total = F.aggregate("buckets", F.lit(0).cast("long"), lambda a, b: a + F.get(table, b))
     score = F.when(F.size("buckets") > 0, total / F.size("buckets") / 1e6).otherwise(F.lit(0.0))
-    return checked.withColumn("score", score).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("score") >= threshold)).drop("words", "buckets")
+    return checked.withColumns({"score": score, "toxicity": toxicity}).withColumn(
+        "kept", ~F.col("base_failed") & (F.col("score") >= threshold) & (F.col("toxicity") <= TOXIC_LIMIT)).drop("words", "buckets")

@@ -207,3 +207,12 @@ def test_stages_tell_documents_apart_without_ids(spark, scratch):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([*alone, rows[-1]], key=str)
     clean = corpus_pipeline.drop_benchmark_leaks(spark, kept, scratch)
     assert sorted(map(tuple, clean.collect()), key=str) == sorted(alone, key=str)
+
+
+def test_few_insults_in_a_long_text_are_toxic(spark):
+    # Made-up texts with mild insults.
+    insults = " You stupid clown, pathetic loser! "
+    rows = [(i, prose(i, 300) + (insults if i % 2 else " ") + prose(i + 500, 300)) for i in range(60)]
+    labels = spark.createDataFrame([(i, 1, i % 2) for i in range(40)], "doc_id long, quality int, toxic int")
+    got = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()
+    assert {r["doc_id"] for r in got if not r["kept"]} == set(range(1, 60, 2))
