@@ -2,12 +2,12 @@
 
 Each page is parsed into a tree of elements; runs of equal siblings count as one repeated element. The trees of a host
 are aligned with its most common one by simple tree matching, which pairs nodes of equal tag and class in order so that
-as many as possible match. A slot is a node of that tree with all nodes paired to it. Slots that hold the same text on
-nearly all pages are the host's template; the others vary and are content.
+as many as possible match. A slot is a node of that tree with all nodes paired to it. A text that a slot holds on nearly
+all different pages is the host's template; texts that vary are content. Copies of a page count once.
 
 An element that says what it is overrides the statistics: menus, headers, footers, sidebars, notices, adverts, forms,
-comments, scripts and styles are never content, and an ``article`` or ``main`` element always is, to the exclusion of
-what stands outside. Without one, all varying slots are the text.
+comments, scripts and styles are never content. An ``article`` or ``main`` element excludes what stands outside; inside
+it the template is left out as well. Hosts with too few different pages have no template, so there names alone decide.
 """
 
 from __future__ import annotations
@@ -18,12 +18,13 @@ from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinerlens.llm.url_filter import url_host
+from dinerlens.sources.warehouse import materialize
 
-#: A slot is template if one text fills it on this share of at least so many different pages.
+#: A text is template if a slot holds it on this share of at least so many different pages.
 CONSTANT_SHARE, LEAST_PAGES = 0.9, 5
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp small span "
@@ -31,9 +32,11 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 DROPPED = frozenset("head title script style noscript template nav footer aside form button select textarea iframe svg "
                     "canvas object dialog".split())
 DROPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|form|header|menu|nav|"
+    r"(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|form|header|menu|nav|"
     r"navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|"
-    r"widget)(?:$|[\s_-])", re.I)
+    r"widget)", re.I)
+#: Elements that hold the page or its text, whatever their names say.
+KEPT = frozenset("html body main article".split())
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert".split())
 BLOCK = "node: int, text: string, main: boolean"
 
@@ -82,9 +85,9 @@ class Page(HTMLParser):
             self.open.pop()
         _, parent, dropped, main = self._state()
         names = dict(attrs)
-        name = " ".join(filter(None, (names.get("class"), names.get("id"))))
+        name = f"{names.get('class') or ''} {names.get('id') or ''}".split()
         dropped = (dropped or tag in DROPPED or (tag == "header" and not main) or names.get("role") in DROPPED_ROLES
-                   or bool(name and DROPPED_NAMES.search(name)))
+                   or (tag not in KEPT and any(map(DROPPED_NAMES.fullmatch, name))))
         label = f"{tag}.{names.get('class') or ''}"
         node = self.last_child.get(parent, 0)
         if not node or self.nodes[node] != (parent, label):  # a run of equal siblings is one node
@@ -152,40 +155,48 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         run, f"page_id long, url string, tree string, blocks array<struct<{BLOCK}>>")
 
 
+def _text_slots(blocks: Column, slots: Column) -> Column:
+    """``slot`` and ``text`` (a digest) of each block."""
+    return F.transform(blocks, lambda b: F.struct(F.get(slots, b["node"]).alias("slot"), b["text"].alias("text")))
+
+
+def align_trees(trees: DataFrame) -> DataFrame:
+    """``host``, ``tree`` and ``slots``: for each node the one of ``reference`` that it is paired with, or -1."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = []
+            for tree, reference in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+                pairs = match_trees(tree, reference)
+                slots.append([pairs.get(i, -1) for i in range(tree.count("\n") + 1)])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(slots, pa.list_(pa.int32()))], ["host", "tree", "slots"])
+
+    return trees.select("host", "tree", "reference").mapInArrow(run, "host string, tree string, slots array<int>")
+
+
 def induce_wrappers(parsed: DataFrame) -> DataFrame:
-    """``host``, ``tree`` and ``template``: the tree's nodes that belong to the host's template.
+    """``host``, ``tree``, the tree's ``slots`` and the host's ``template``: slots with the digest of their constant text.
 
-    Only text outside ``article`` and ``main`` is looked at, as text inside is content anyway.
+    Hosts without a template have no row.
     """
-    outside = parsed.select(url_host(F.col("url")).alias("host"), "tree",
-                            F.explode(F.filter("blocks", lambda b: ~b["main"])).alias("b"))
-    texts = outside.groupBy("host", "tree", F.col("b.node").alias("node"), F.xxhash64("b.text").alias("text")).agg(
-        F.count(F.lit(1)).alias("n"))
-    slots = texts.groupBy("host", "tree", "node").agg(F.sum("n").alias("pages"), F.max(F.struct("n", "text")).alias("top"))
-
-    def align(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        sizes: dict[str, int] = {}
-        for r in rows:
-            sizes[r["tree"]] = max(sizes.get(r["tree"], 0), r["pages"])
-        reference = max(sizes, key=lambda t: (sizes[t], t))
-        paired = {tree: match_trees(tree, reference) for tree in sizes}
-        pages: dict[int, int] = {}
-        same: dict[tuple[int, int], int] = {}
-        for r in rows:
-            slot = paired[r["tree"]].get(r["node"])
-            if slot is not None:
-                pages[slot] = pages.get(slot, 0) + r["pages"]
-                same[slot, r["text"]] = same.get((slot, r["text"]), 0) + r["same"]
-        constant = {slot for (slot, _), n in same.items() if pages[slot] >= LEAST_PAGES and n >= CONSTANT_SHARE * pages[slot]}
-        found = [(tree, [a for a, b in pairs.items() if b in constant]) for tree, pairs in paired.items()]
-        found = [x for x in found if x[1]]
-        return pa.table({"host": pa.array([rows[0]["host"]] * len(found), pa.string()),
-                         "tree": pa.array([t for t, _ in found], pa.string()),
-                         "template": pa.array([n for _, n in found], pa.list_(pa.int32()))})
-
-    return slots.select("host", "tree", "node", "pages", F.col("top.n").alias("same"), F.col("top.text").alias("text")).groupBy(
-        "host").applyInArrow(align, "host string, tree string, template array<int>")
+    seen = F.array_distinct(F.transform("blocks", lambda b: F.struct(b["node"].alias("node"), F.xxhash64(b["text"]).alias("text"))))
+    pages, _ = materialize(parsed.where(F.size("blocks") > 0).select(
+        url_host(F.col("url")).alias("host"), "tree", seen.alias("seen")).withColumn(
+        "page", F.xxhash64("tree", "seen")).dropDuplicates(["host", "page"]), "different-pages")
+    trees = pages.groupBy("host", "tree").agg(F.count(F.lit(1)).alias("n"))
+    references = trees.groupBy("host").agg(F.sum("n").alias("pages"), F.max(F.struct("n", "tree")).alias("top")).where(
+        F.col("pages") >= LEAST_PAGES).select("host", F.col("top.tree").alias("reference"))
+    aligned, _ = materialize(align_trees(trees.join(references, "host")), "aligned-trees")
+
+    # Each page counts once for every slot (a null text) and once for every text in it.
+    texts = F.array_distinct(F.filter(_text_slots(F.col("seen"), F.col("slots")), lambda x: x["slot"] >= 0))
+    slots = F.array_distinct(F.transform(texts, lambda x: F.struct(x["slot"].alias("slot"), F.lit(None).cast("long").alias("text"))))
+    counts = pages.join(aligned, ["host", "tree"]).select("host", F.explode(F.concat(texts, slots)).alias("x")).groupBy(
+        "host", "x.slot", "x.text").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= CONSTANT_SHARE * LEAST_PAGES)
+    counts, _ = materialize(counts, "slot-texts")
+    totals = counts.where(F.col("text").isNull() & (F.col("n") >= LEAST_PAGES)).select("host", "slot", F.col("n").alias("pages"))
+    constant = counts.where("text is not null").join(totals, ["host", "slot"]).where(F.col("n") >= CONSTANT_SHARE * F.col("pages"))
+    return aligned.join(constant.groupBy("host").agg(F.collect_list(F.struct("slot", "text")).alias("template")), "host")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -198,7 +209,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     parsed = parse_pages(pages)
     wrappers = induce_wrappers(parsed)
     joined = parsed.withColumn("host", url_host(F.col("url"))).join(wrappers, ["host", "tree"], "left")
-    template = F.coalesce("template", F.array().cast("array<int>"))
-    chosen = F.when(F.exists("blocks", lambda b: b["main"]), F.filter("blocks", lambda b: b["main"])).otherwise(
-        F.filter("blocks", lambda b: ~F.array_contains(template, b["node"])))
+    inside = F.exists("blocks", lambda b: b["main"])
+    constant = lambda b: F.coalesce(F.array_contains("template", F.struct(
+        F.get("slots", b["node"]).alias("slot"), F.xxhash64(b["text"]).alias("text"))), F.lit(False))
+    chosen = F.filter("blocks", lambda b: (b["main"] | ~inside) & ~constant(b))
     return joined.select("page_id", "url", F.array_join(F.transform(chosen, lambda b: b["text"]), "\n").alias("text"))

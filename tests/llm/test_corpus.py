@@ -216,3 +216,25 @@ def test_few_insults_in_a_long_text_are_toxic(spark):
     labels = spark.createDataFrame([(i, 1, i % 2) for i in range(40)], "doc_id long, quality int, toxic int")
     got = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()
     assert {r["doc_id"] for r in got if not r["kept"]} == set(range(1, 60, 2))
+
+
+def page_texts(spark, pages: list[tuple[str, str]]) -> list[str]:
+    rows = [(i, f"http://{host}/{i}", html) for i, (host, html) in enumerate(pages)]
+    found = html_extract.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r["text"] for r in found.orderBy("page_id").collect()]
+
+
+def test_constant_text_inside_articles_is_template(spark):
+    pages = [("a", f"<article><p>{prose(i, 9)}</p><p>Read our terms</p><p>{prose(i + 50, 9)}</p></article>") for i in range(6)]
+    assert page_texts(spark, pages) == [f"{prose(i, 9)}\n{prose(i + 50, 9)}" for i in range(6)]
+
+
+def test_copies_and_equal_siblings_are_no_template(spark):
+    copies = [("a", f"<div>{prose(1, 9)}</div>")] * 19 + [("a", f"<div>{prose(2, 9)}</div>")]
+    assert page_texts(spark, [*copies, ("b", "<p>again</p>" * 5)]) == [prose(1, 9)] * 19 + [prose(2, 9), "\n".join(["again"] * 5)]
+
+
+def test_names_drop_whole_tokens_and_never_the_page(spark):
+    assert page_texts(spark, [
+        ("a", "<body class='has-sidebar'><article class='no-comments sidebar'><h1 class='article-header'>Head</h1><p>one</p>"
+              "<div class='big ad'>buy</div></article></body>")]) == ["Head\none"]
