@@ -2,7 +2,8 @@
 
 Texts are brought into a canonical form: punctuation goes, numbers become ``<num>``, units behind a number ``<unit>``
 and capitalised words inside a sentence ``<name>``; all else is lower-cased. Windows of canonical words are hashed and
-joined with those of the benchmark, which finds a question even where its numbers and names were changed. The words
+joined with those of the benchmark, which finds a question even where its numbers and names were changed. A capitalised
+word that starts a sentence may be a name or not, so windows with one have a second form with ``<name>`` there. The words
 behind the placeholders (slots) must then map consistently: an item's value always to the same value in the document
 and the other way round. Everything is built-in expressions.
 """
@@ -37,22 +38,43 @@ def template_words(texts: DataFrame, key: str) -> DataFrame:
         key, words(F.col("plain")).alias("originals"), words(canon).alias("canon"))
 
 
-def window_hashes(canon: Column, sizes: list[int]) -> Column:
-    """Structs of ``at``, ``size`` and ``hash`` for all windows of each size."""
-    def of(size: int) -> Column:
-        starts = F.when(F.size(canon) >= size, F.slice(canon, 1, F.size(canon) - (size - 1)))
+def _with_names(originals: Column, canon: Column) -> Column:
+    """``canon`` with ``<name>`` for every capitalised word, also where it starts a sentence."""
+    first = lambda o: F.substring(o, 1, 1)
+    return F.zip_with(originals, canon, lambda o, c: F.when(
+        ~c.startswith("<") & (first(o) != F.lower(first(o))), F.lit("<name>")).otherwise(c))
+
+
+def window_hashes(originals: Column, canon: Column, sizes: list[int]) -> Column:
+    """Structs of ``at``, ``size``, ``named`` and ``hash`` for all windows of each size.
+
+    Windows with a capitalised word at the start of a sentence come twice: ``named`` is true where it counts as a name.
+    """
+    def of(size: int, form: Column, named: bool) -> Column:
+        starts = F.when(F.size(form) >= size, F.slice(form, 1, F.size(form) - (size - 1)))
         found = F.transform(starts, lambda w, i: F.struct(
-            i.alias("at"), F.lit(size).alias("size"),
-            F.xxhash64(F.lit(size), w, *[F.get(canon, i + k) for k in range(1, size)]).alias("hash")))
-        return F.coalesce(found, F.array().cast("array<struct<at:int,size:int,hash:bigint>>"))
+            i.alias("at"), F.lit(size).alias("size"), F.lit(named).alias("named"),
+            F.xxhash64(F.lit(size), w, *[F.get(form, i + k) for k in range(1, size)]).alias("hash")))
+        return F.coalesce(found, F.array().cast("array<struct<at:int,size:int,named:boolean,hash:bigint>>"))
+
+    def both(size: int) -> Column:
+        plain = of(size, canon, False)
+        return F.concat(plain, F.filter(of(size, _with_names(originals, canon), True),
+                                        lambda w, i: w["hash"] != F.get(plain, i)["hash"]))
+
+    return F.concat(*[both(size) for size in sizes])
+
 
-    return F.concat(*[of(size) for size in sizes])
+def _window(originals: Column, canon: Column, w: Column) -> Column:
+    """The words of one window: ``o`` as written and ``c`` in the window's form."""
+    o, c = (F.slice(x, w["at"] + 1, w["size"]) for x in (originals, canon))
+    return F.arrays_zip(o.alias("o"), F.when(w["named"], _with_names(o, c)).otherwise(c).alias("c"))
 
 
-def _slots(originals: Column, canon: Column, at: Column, size: Column) -> Column:
+def _slots(originals: Column, canon: Column, w: Column) -> Column:
     """The values behind the placeholders of one window."""
-    both = F.arrays_zip(F.slice(originals, at + 1, size).alias("o"), F.slice(canon, at + 1, size).alias("c"))
-    return F.transform(F.filter(both, lambda x: x["c"].isin("<num>", "<unit>", "<name>")), lambda x: x["o"])
+    return F.transform(F.filter(_window(originals, canon, w), lambda x: x["c"].isin("<num>", "<unit>", "<name>")),
+                       lambda x: F.translate(x["o"], _NAME, ""))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -72,18 +94,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     sizes = sorted(r[0] for r in items.select("size").distinct().collect())  # at most WINDOW values
     if not sizes:
         sizes = [WINDOW]
-    literal = F.size(F.filter(F.slice("canon", F.col("w.at") + 1, F.col("w.size")), lambda c: ~c.startswith("<")))
-    found = items.select("item_id", "originals", "canon", "size",
-                         F.explode_outer(window_hashes(F.col("canon"), sizes)).alias("w"))
-    found = found.where((F.col("w.size") == F.col("size")) & (literal >= F.least(F.lit(LEAST_LITERALS), F.col("size")))
-                        ).select(
+    literals = lambda w: F.size(F.filter(_window(F.col("originals"), F.col("canon"), w), lambda x: ~x["c"].startswith("<")))
+    own = items.withColumn("windows", F.filter(
+        window_hashes(F.col("originals"), F.col("canon"), sizes), lambda w: w["size"] == F.col("size")))
+    good = own.withColumn("good", F.filter("windows", lambda w: literals(w) >= F.least(F.lit(LEAST_LITERALS), F.col("size"))))
+    found = good.select("item_id", "originals", "canon", F.explode(
+        F.when(F.size("good") > 0, F.col("good")).otherwise(F.col("windows"))).alias("w")).select(
         F.col("w.hash").alias("hash"), "item_id", F.col("w.at").alias("item_at"),
-        _slots(F.col("originals"), F.col("canon"), F.col("w.at"), F.col("w.size")).alias("item_slots"))
+        (literals(F.col("w")) == 0).alias("bare"), _slots(F.col("originals"), F.col("canon"), F.col("w")).alias("item_slots"))
     found, n_windows = materialize(found, "benchmark-windows")
-    totals = found.groupBy("item_id").agg(F.count(F.lit(1)).alias("item_windows"))
+    totals = found.groupBy("item_id").agg(
+        F.count_distinct("item_at").alias("item_windows"), F.min("bare").alias("bare"))
 
     # An outer explode, as the filter that Spark infers for an inner one would evaluate the words for every window.
-    texts = template_words(docs, "doc_id").select("doc_id", "originals", "canon", window_hashes(F.col("canon"), sizes).alias("windows"))
+    texts = template_words(docs, "doc_id").select("doc_id", "originals", "canon", window_hashes(
+        F.col("originals"), F.col("canon"), sizes).alias("windows"))
     exploded = texts.select("doc_id", "originals", "canon", F.explode_outer("windows").alias("w")).withColumn(
         "hash", F.col("w.hash"))
     # The benchmark takes part in blocks of bounded size, so each broadcast is small however many items there are.
@@ -94,10 +119,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         part = exploded.join(F.broadcast(block), "hash").select(
             "doc_id", "item_id", "item_at", (F.col("w.at") - F.col("item_at")).alias("shift"),
             F.arrays_zip(F.col("item_slots").alias("item"), _slots(
-                F.col("originals"), F.col("canon"), F.col("w.at"), F.col("w.size")).alias("doc")).alias("slots"))
+                F.col("originals"), F.col("canon"), F.col("w")).alias("doc")).alias("slots"))
         hits = part if hits is None else hits.unionByName(part)
 
-    windows = hits.groupBy("doc_id", "item_id", "shift", "item_at").agg(F.first("slots").alias("slots"))
+    windows = hits.groupBy("doc_id", "item_id", "shift", "item_at").agg(
+        F.max_by("slots", F.size("slots")).alias("slots"))
     runs = windows.groupBy("doc_id", "item_id", "shift").agg(
         F.count(F.lit(1)).alias("matched_windows"),
         F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
@@ -109,7 +135,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         & (F.col("matched_windows") >= F.least(F.lit(LEAST_WINDOWS),
                                                F.greatest(F.col("item_windows") - 1, F.lit(1)))))
     changed = F.size(F.filter("slots", lambda s: F.lower(s["item"]) != F.lower(s["doc"])))
-    return leaks.withColumn("changed_slots", changed).groupBy("doc_id", "item_id").agg(
+    # Placeholders alone would match any numbers or names, so such items count only where their values are the same.
+    return leaks.withColumn("changed_slots", changed).where(~F.col("bare") | (F.col("changed_slots") == 0)).groupBy("doc_id", "item_id").agg(
         F.max(F.struct("matched_windows", (-F.col("changed_slots")).alias("unchanged"))).alias("best"), F.first("item_windows").alias("item_windows")
     ).select("doc_id", "item_id", F.col("best.matched_windows").alias("matched_windows"), "item_windows",
              (-F.col("best.unchanged")).alias("changed_slots"))

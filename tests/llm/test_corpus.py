@@ -238,3 +238,13 @@ def test_names_drop_whole_tokens_and_never_the_page(spark):
     assert page_texts(spark, [
         ("a", "<body class='has-sidebar'><article class='no-comments sidebar'><h1 class='article-header'>Head</h1><p>one</p>"
               "<div class='big ad'>buy</div></article></body>")]) == ["Head\none"]
+
+
+def test_short_questions_and_names_that_start_sentences_are_leaks(spark):
+    story = "Tom has 3 apples. Tom buys 4 more apples. How many apples does Tom have now?"
+    benchmark = spark.createDataFrame([(1, "What is 12 times 15?"), (2, story), (3, "12 34 56")], "item_id long, text string")
+    changed = story.replace("Tom", "Anna").replace("3", "5").replace("4", "9")
+    texts = [f"{prose(1, 20)}. What is 12 times 15? {prose(2, 20)}", f"{prose(3, 20)}. {changed}", changed.replace("Anna", "Eve", 1),
+             f"{prose(4, 60)} 1 2 3"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted((r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(docs, benchmark).collect()) == [(0, 1), (1, 2)]
