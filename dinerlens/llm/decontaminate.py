@@ -28,14 +28,15 @@ _LEFT, _RIGHT = r"(?<![^\x20\x09-\x0D])", r"(?![^\x20\x09-\x0D])"
 
 
 def template_words(texts: DataFrame, key: str) -> DataFrame:
-    """``key``, the ``originals`` and the equally long ``canon`` of each text; null texts have no words."""
+    """``key``, the ``originals`` and the equally long ``canon`` and ``named`` of each text; null texts have no words."""
     named = F.regexp_replace("text", r"(?<=[\p{Ll},;] )(?=\p{Lu})", _NAME)
     plain = F.translate(named, _PUNCTUATION, "")
     canon = F.regexp_replace(F.lower("plain"), rf"{_LEFT}{_NAME}[^\x20\x09-\x0D]+", "<name>")
     canon = F.regexp_replace(canon, rf"{_LEFT}[$€£+-]?\d[^\x20\x09-\x0D]*", "<num>")
     canon = F.regexp_replace(canon, rf"(?<=<num> )(?:{UNITS}){_RIGHT}", "<unit>")
     return texts.select(key, plain.alias("plain")).select(
-        key, words(F.col("plain")).alias("originals"), words(canon).alias("canon"))
+        key, words(F.col("plain")).alias("originals"), words(canon).alias("canon")).withColumn(
+        "named", _with_names(F.col("originals"), F.col("canon")))
 
 
 def _with_names(originals: Column, canon: Column) -> Column:
@@ -45,22 +46,24 @@ def _with_names(originals: Column, canon: Column) -> Column:
         ~c.startswith("<") & (first(o) != F.lower(first(o))), F.lit("<name>")).otherwise(c))
 
 
-def window_hashes(originals: Column, canon: Column, sizes: list[int]) -> Column:
+def window_hashes(canon: Column, with_names: Column, sizes: list[int]) -> Column:
     """Structs of ``at``, ``size``, ``named`` and ``hash`` for all windows of each size.
 
     Windows with a capitalised word at the start of a sentence come twice: ``named`` is true where it counts as a name.
     """
+    def hashed(form: Column, at: Column, size: int) -> Column:
+        return F.xxhash64(F.lit(size), *[F.get(form, at + k) for k in range(size)])
+
     def of(size: int, form: Column, named: bool) -> Column:
         starts = F.when(F.size(form) >= size, F.slice(form, 1, F.size(form) - (size - 1)))
         found = F.transform(starts, lambda w, i: F.struct(
             i.alias("at"), F.lit(size).alias("size"), F.lit(named).alias("named"),
-            F.xxhash64(F.lit(size), w, *[F.get(form, i + k) for k in range(1, size)]).alias("hash")))
+            hashed(form, i, size).alias("hash")))
         return F.coalesce(found, F.array().cast("array<struct<at:int,size:int,named:boolean,hash:bigint>>"))
 
     def both(size: int) -> Column:
-        plain = of(size, canon, False)
-        return F.concat(plain, F.filter(of(size, _with_names(originals, canon), True),
-                                        lambda w, i: w["hash"] != F.get(plain, i)["hash"]))
+        return F.concat(of(size, canon, False), F.filter(
+            of(size, with_names, True), lambda w: w["hash"] != hashed(canon, w["at"], size)))
 
     return F.concat(*[both(size) for size in sizes])
 
@@ -96,7 +99,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         sizes = [WINDOW]
     literals = lambda w: F.size(F.filter(_window(F.col("originals"), F.col("canon"), w), lambda x: ~x["c"].startswith("<")))
     own = items.withColumn("windows", F.filter(
-        window_hashes(F.col("originals"), F.col("canon"), sizes), lambda w: w["size"] == F.col("size")))
+        window_hashes(F.col("canon"), F.col("named"), sizes), lambda w: w["size"] == F.col("size")))
     good = own.withColumn("good", F.filter("windows", lambda w: literals(w) >= F.least(F.lit(LEAST_LITERALS), F.col("size"))))
     found = good.select("item_id", "originals", "canon", F.explode(
         F.when(F.size("good") > 0, F.col("good")).otherwise(F.col("windows"))).alias("w")).select(
@@ -108,7 +111,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     # An outer explode, as the filter that Spark infers for an inner one would evaluate the words for every window.
     texts = template_words(docs, "doc_id").select("doc_id", "originals", "canon", window_hashes(
-        F.col("originals"), F.col("canon"), sizes).alias("windows"))
+        F.col("canon"), F.col("named"), sizes).alias("windows"))
     exploded = texts.select("doc_id", "originals", "canon", F.explode_outer("windows").alias("w")).withColumn(
         "hash", F.col("w.hash"))
     # The benchmark takes part in blocks of bounded size, so each broadcast is small however many items there are.
