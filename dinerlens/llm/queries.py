@@ -11,8 +11,10 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinerlens.llm import (decontaminate, html_extract, jaccard, packing, ppm, quality, secrets, substrings, token_files,
-                           url_filter)
+from dinerlens.llm import (decontaminate, html_extract, jaccard, mixing, packing, phrases, ppm, quality, secrets,
+                           substrings, token_files, url_filter)
+from dinerlens.llm.ranks import running_totals
+from dinerlens.llm.text import words
 from dinerlens.llm.tokens import tokenizer_file
 from dinerlens.sources.tables import read_table
 from dinerlens.sources.warehouse import checkpoint_dir, materialize
@@ -94,3 +96,21 @@ def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of earlier ones."""
     return substrings.remove_repeats(read_table(spark, root, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document go into a mix half as large again as the corpus.
+
+    Sources in the order of their names, null last, weigh 3, 1, 2, 3, 1, 2 and so on.
+    """
+    docs = read_table(spark, root, "documents")
+    names = docs.select("source").distinct()
+    places = running_totals(names, [], [F.asc_nulls_last("source")])
+    weights = places.select("source", F.element_at(F.array(*map(F.lit, (3, 1, 2))), ((F.col("total") - 1) % 3 + 1).cast("int")).alias("weight"))
+    return mixing.mix_documents(docs, F.size(words(F.col("text"))), weights, share=1.5).select(
+        "doc_id", "size", "source_size", "target", "taken")
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(read_table(spark, root, "documents"))
