@@ -238,6 +238,68 @@ def quality_report(models: dict[str, DataFrame], checks=DECLARED_CHECKS) -> Data
     )
 
 
+COMBINATION_COLUMNS = (
+    ("place_id", "string"),
+    ("data_source", "string"),
+    ("author_name", "string"),
+    ("review_text", "string"),
+    ("review_timestamp", "bigint"),
+)
+
+
+def violating_rows(models: dict[str, DataFrame], model: str, checks=DECLARED_CHECKS) -> DataFrame:
+    """The rows of ``model`` that break a row or relationship check, once for each such check (``check_name``).
+
+    All row checks are tested in one scan.
+    """
+    mine = [c for c in checks if c.model == model]
+    names = F.array(*[F.when(_bad_value(c), F.lit(c.name)) for c in mine if c.test in ROW_TESTS])
+    found = models[model].select("*", F.explode(F.array_compact(names)).alias("check_name"))
+    for c in mine:
+        if c.test == "relationship":
+            found = found.unionByName(violations(c, models).withColumn("check_name", F.lit(c.name)))
+    return found
+
+
+def repeated_keys(models: dict[str, DataFrame], checks=DECLARED_CHECKS) -> DataFrame:
+    """Keys that break a uniqueness check, with ``check_name`` and ``occurrences``.
+
+    Review texts are compared and shown by their MD5 digest, so they aren't shuffled.
+    """
+    parts = []
+    for c in checks:
+        if c.test in ("unique", "unique_combination"):
+            df = models[c.model]
+            if "review_text" in c.columns:
+                df = df.withColumn("review_text", F.md5("review_text"))
+            parts.append(violations(c, {c.model: df}).select(
+                F.lit(c.name).alias("check_name"), "occurrences",
+                *[(F.col(name) if name in c.columns else F.lit(None)).cast(t).alias(name) for name, t in COMBINATION_COLUMNS]))
+    return reduce(DataFrame.unionByName, parts).withColumnRenamed("review_text", "review_text_md5")
+
+
+def report_of_violations(models: dict[str, DataFrame], rows: dict[str, DataFrame], repeats: DataFrame,
+                         checks=DECLARED_CHECKS) -> DataFrame:
+    """The report of ``quality_report``, counted from stored ``violating_rows`` of each model and ``repeated_keys``."""
+    spark = repeats.sparkSession
+    failures = [repeats.groupBy("check_name").agg(F.count(F.lit(1)).alias("failures"))]
+    for model, found in rows.items():
+        mine = [c for c in checks if c.model == model and c.test in (*ROW_TESTS, "relationship")]
+        counts = []
+        for c in mine:
+            own = F.col("check_name") == c.name
+            # A value outside a list counts once, however many rows have it.
+            count = F.count_distinct(F.when(own, F.col(c.columns[0]))) if c.test == "accepted_values" else F.count_if(own)
+            counts.append(F.struct(F.lit(c.name).alias("check_name"), count.alias("failures")))
+        failures.append(found.agg(F.array(*counts).alias("c")).select(F.inline("c")))
+    types = [(c.name, int(not _is_integral(models[c.model], c.columns[0]))) for c in checks if c.test == "column_type"]
+    counted = reduce(DataFrame.unionByName, [*failures, spark.createDataFrame(types, "check_name string, failures long")])
+    declared = spark.createDataFrame([(c.name, c.test, c.model) for c in checks], "check_name string, test string, model string")
+    number = F.coalesce(F.col("failures"), F.lit(0).cast("long"))
+    return declared.join(F.broadcast(counted), "check_name", "left").select(
+        "check_name", "test", "model", number.alias("failures"), F.when(number == 0, "pass").otherwise("fail").alias("status"))
+
+
 def not_null_violations(models: dict[str, DataFrame], checks=DECLARED_CHECKS) -> DataFrame:
     """Declared not-null checks: NULL row counts per model and column."""
     chs = [c for c in checks if c.test == "not_null"]
@@ -274,15 +336,6 @@ def duplicate_values(models: dict[str, DataFrame], checks=DECLARED_CHECKS) -> Da
     return reduce(DataFrame.unionByName, parts)
 
 
-COMBINATION_COLUMNS = (
-    ("place_id", "string"),
-    ("data_source", "string"),
-    ("author_name", "string"),
-    ("review_text", "string"),
-    ("review_timestamp", "bigint"),
-)
-
-
 def duplicate_combinations(models: dict[str, DataFrame], checks=DECLARED_CHECKS) -> DataFrame:
     """Column tuples declared unique that repeat; NULLs group together."""
     parts = []

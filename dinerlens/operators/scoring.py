@@ -82,10 +82,10 @@ def _key_cols():
     return [KEY_TAG, KEY_VALUE]
 
 
-def review_stats_by_key(stg_reviews: DataFrame) -> DataFrame:
+def review_stats_by_key(stg_reviews: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Per match key: matched review count, rating sum and flag counts."""
     v = with_match_key(stg_reviews).where(F.col(KEY_TAG).isNotNull())
-    return v.groupBy(*_key_cols()).agg(
+    return v.groupBy(*within, *_key_cols()).agg(
         F.count("rating").alias("_n"),
         F.sum("rating").alias("_rating_sum"),
         F.count_if(F.col("sentiment_simple") == "Positive").alias("_pos"),
@@ -112,17 +112,21 @@ def quality_score(rating, positive_pct, reviews, rounding=round_half_away):
     return rounding(raw, 1)
 
 
-def top_restaurants(stg_restaurants: DataFrame, stg_reviews: DataFrame, order: bool = True) -> DataFrame:
+def top_restaurants(stg_restaurants: DataFrame, stg_reviews: DataFrame, order: bool = True,
+                    within: tuple[str, ...] = ()) -> DataFrame:
     """The scored mart: one row per distinct 14-column venue tuple.
 
+    With ``within`` both inputs hold several independent collections, told apart by these columns, and the result is
+    one mart for each: reviews of another collection never count.
+
     Review statistics, sentiment shares, mention counts, quality score,
     tier and recommendation; ordered by score, rating and positive share,
     all descending, when ``order`` is set.
     """
-    venues = stg_restaurants.groupBy(*MART_KEY).agg(F.count(F.lit(1)).alias("_m"))
+    venues = stg_restaurants.groupBy(*within, *MART_KEY).agg(F.count(F.lit(1)).alias("_m"))
     venues = with_match_key(venues)
-    stats = review_stats_by_key(stg_reviews)
-    j = venues.join(stats, on=_key_cols(), how="left")
+    stats = review_stats_by_key(stg_reviews, within)
+    j = venues.join(stats, on=[*within, *_key_cols()], how="left")
     m = F.col("_m")
     n0 = F.coalesce(F.col("_n"), F.lit(0))
 
@@ -131,7 +135,7 @@ def top_restaurants(stg_restaurants: DataFrame, stg_reviews: DataFrame, order: b
 
     pos = _pct("_pos")
     scored = j.select(
-        *[F.col(c) for c in MART_KEY],
+        *[F.col(c) for c in (*within, *MART_KEY)],
         (n0 * m).cast("long").alias("reviews_collected"),
         round_half_away(
             F.col("_rating_sum").cast("double") / F.when(n0 > 0, n0).cast("double"), 2

@@ -76,8 +76,8 @@ def parse_collected_at(c):
     return c.try_cast("timestamp_ntz")
 
 
-def stage_restaurants(raw: DataFrame, strict: bool = False) -> DataFrame:
-    """Clean and label raw venue rows; repeated rows stay.
+def stage_restaurants(raw: DataFrame, strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean and label raw venue rows; repeated rows stay. ``keep`` names further columns to pass through.
 
     Lenient: drop rows without a name; phone and website are NULL,
     ``primary_type`` repeats ``types`` and hours are unknown. Strict: also
@@ -87,9 +87,9 @@ def stage_restaurants(raw: DataFrame, strict: bool = False) -> DataFrame:
     """
     rating = nan_to_null(F.col("rating"))
     count = F.col("user_ratings_total")
-    keep = F.col("name").isNotNull()
+    wanted = F.col("name").isNotNull()
     if strict:
-        keep = keep & F.col("place_id").isNotNull()
+        wanted = wanted & F.col("place_id").isNotNull()
         phone = F.col("formatted_phone_number")
         website = F.col("website")
         primary = F.col("primary_type")
@@ -101,7 +101,8 @@ def stage_restaurants(raw: DataFrame, strict: bool = False) -> DataFrame:
         primary = F.col("types")
         category_source = F.col("types")
         hours = F.lit(False)
-    return raw.where(keep).select(
+    return raw.where(wanted).select(
+        *keep,
         F.col("place_id"),
         F.col("name").alias("restaurant_name"),
         F.coalesce(rating, F.lit(0.0)).alias("rating"),
@@ -125,21 +126,22 @@ def stage_restaurants(raw: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def stage_reviews(raw: DataFrame, strict: bool = False) -> DataFrame:
-    """Clean and label raw review rows; repeated rows stay.
+def stage_reviews(raw: DataFrame, strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean and label raw review rows; repeated rows stay. ``keep`` names further columns to pass through.
 
     Keeps ratings 1 to 5. Sentiment comes from the star rating; text feeds
     only its length and plain-substring keyword and topic flags. Strict also
     drops id-less rows and reads review age in English or French.
     """
     rating = F.col("rating").cast("long")
-    keep = rating.between(1, 5)
+    wanted = rating.between(1, 5)
     if strict:
-        keep = keep & F.col("place_id").isNotNull()
+        wanted = wanted & F.col("place_id").isNotNull()
     text = F.coalesce(F.col("text"), F.lit(""))
     length = F.char_length(text).cast("long")
     folded = fold_lower(F.col("text"))
-    return raw.where(keep).select(
+    return raw.where(wanted).select(
+        *keep,
         F.col("place_id"),
         F.col("restaurant_name"),
         F.coalesce(F.col("author_name"), F.lit("Anonymous")).alias("author_name"),

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -152,13 +152,17 @@ def tagged_business_reviews(responses: DataFrame, strategies: DataFrame) -> Data
 
 @dataclass
 class CollectionRun:
-    """The flat outputs of one collection run over all its scopes, and its nested venue ``records``."""
+    """The flat outputs of one collection run over all its scopes, its nested venue ``records`` and its CSV ``files``.
+
+    ``files`` maps ``restaurants`` and ``reviews`` to the snapshot's path; an entity without rows has no file.
+    """
 
     restaurants: DataFrame
     reviews: DataFrame
     manifest: DataFrame | None = None
     scoped_reviews: DataFrame | None = None
     records: DataFrame | None = None
+    files: dict[str, str] = field(default_factory=dict)
 
 
 def _manifest(scopes: DataFrame, counts: DataFrame, api_source) -> DataFrame:
@@ -238,6 +242,12 @@ def _run_folder(spark, output: str | None) -> str:
     return f"{base}/run-{uuid.uuid4().hex[:12]}"
 
 
+def _write_snapshots(tables: dict[str, tuple[DataFrame, int]], folder: str, source: str, stamp: str) -> dict[str, str]:
+    """Write each entity's rows as a CSV snapshot with one file for each scope; return the paths."""
+    return {entity: snapshots.write_csv_snapshot(table, folder, entity, source, stamp, partition_by="scope")
+            for entity, (table, rows) in tables.items() if rows}
+
+
 def _stamp() -> str:
     return snapshots.snapshot_stamp(dt.datetime.now(dt.timezone.utc))
 
@@ -256,17 +266,16 @@ def collect_standard(responses: DataFrame, output: str | None = None,
     stamp = _stamp()
     replace_table(R.rejected_responses(responses), "quarantined_responses")
     run = standard_run(responses, materialized=True)
-    venues, _ = replace_table(run.restaurants, "standard_restaurants")
-    revs, _ = replace_table(run.reviews, "standard_reviews")
+    venues, n_venues = replace_table(run.restaurants, "standard_restaurants")
+    revs, n_revs = replace_table(run.reviews, "standard_reviews")
     manifest, _ = replace_table(run.manifest, "standard_manifest")
-    snapshots.write_csv_snapshot(venues, folder, "restaurants", "google", stamp, partition_by="scope")
-    snapshots.write_csv_snapshot(revs, folder, "reviews", "google", stamp, partition_by="scope")
+    files = _write_snapshots({"restaurants": (venues, n_venues), "reviews": (revs, n_revs)}, folder, "google", stamp)
     bundle = bundles.json_bundle(manifest, run.records)
     bundles.write_json_bundle(bundle, folder, f"places_data_{stamp}")
     bundles.publish_snapshot(
         {"restaurants": venues, "reviews": revs, "places_data.json": bundle}, destination, "standard", stamp
     )
-    return CollectionRun(venues, revs, manifest)
+    return CollectionRun(venues, revs, manifest, files=files)
 
 
 def collect_sampled(responses: DataFrame, strategies: DataFrame, output: str | None = None) -> CollectionRun:
@@ -275,13 +284,12 @@ def collect_sampled(responses: DataFrame, strategies: DataFrame, output: str | N
     folder = _run_folder(spark, output)
     stamp = _stamp()
     run = sampled_run(responses, strategies, materialized=True)
-    venues, _ = replace_table(run.restaurants, "sampled_restaurants")
-    revs, _ = replace_table(run.reviews, "sampled_reviews")
-    snapshots.write_csv_snapshot(venues, folder, "restaurants", "diverse", stamp, partition_by="scope")
-    snapshots.write_csv_snapshot(revs, folder, "reviews", "diverse", stamp, partition_by="scope")
+    venues, n_venues = replace_table(run.restaurants, "sampled_restaurants")
+    revs, n_revs = replace_table(run.reviews, "sampled_reviews")
+    files = _write_snapshots({"restaurants": (venues, n_venues), "reviews": (revs, n_revs)}, folder, "diverse", stamp)
     summary = reports.diversity_summary(venues).first()
     log.info("diversity analysis: %s", summary.asDict() if summary else {})
-    return CollectionRun(venues, revs)
+    return CollectionRun(venues, revs, files=files)
 
 
 def collect_business(responses: DataFrame, strategies: DataFrame, output: str | None = None,

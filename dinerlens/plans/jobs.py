@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dinerlens.operators import quality, reports, runs, scoring, selection, staging
+from dinerlens.operators import history, places, quality, reports, runs, scoring, selection, staging
 from dinerlens.plans import collection as C
+from dinerlens.plans import history as lasting
 from dinerlens.plans import refresh
 from dinerlens.sources import bundles, snapshots
 from dinerlens.sources import responses as R
@@ -56,9 +57,14 @@ def _models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
+def _table_of(root: str, name: str) -> str:
+    """Name of a table that belongs to the tables below ``root``."""
+    return f"{name}_{zlib.crc32(root.rstrip('/').encode()):08x}"
+
+
 def mart_table(root: str) -> str:
     """Name of the mart table built from the tables below ``root``."""
-    return f"{MART_TABLE}_{zlib.crc32(root.rstrip('/').encode()):08x}"
+    return _table_of(root, MART_TABLE)
 
 
 def _ordered_mart(df: DataFrame) -> DataFrame:
@@ -333,6 +339,18 @@ def business_collection_reviews(spark: SparkSession, root: str) -> DataFrame:
     return C.business_run(_responses(spark, root), _strategies(spark, root)).reviews
 
 
+def match_across_services(spark: SparkSession, root: str) -> DataFrame:
+    """The same venue in the place services and the business service, with both ratings."""
+    responses = _responses(spark, root)
+    found = R.place_search_hits(responses).select(
+        F.col("place.place_id").alias("id"), "place.name", F.col("place.geometry.location.lat").alias("lat"),
+        F.col("place.geometry.location.lng").alias("lng"), "place.rating")
+    listed = R.business_search_hits(responses).select(
+        "business.id", "business.name", F.col("business.coordinates.latitude").alias("lat"),
+        F.col("business.coordinates.longitude").alias("lng"), "business.rating")
+    return places.match_across_services(found, listed)
+
+
 def collection_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Run metadata per standard and business scope."""
     return C.collection_manifest(_responses(spark, root), _strategies(spark, root))
@@ -372,6 +390,11 @@ def publish_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return bundles.list_files(spark, destination).where(~F.col("path").endswith("_SUCCESS"))
 
 
+def collect_and_score(spark: SparkSession, root: str) -> DataFrame:
+    """The whole run for every city, from landed responses to one mart for each collection."""
+    return refresh.collect_and_score(_responses(spark, root), _strategies(spark, root))
+
+
 # Snapshots, loading and refresh runs ------------------------------------------------------
 
 FRESHNESS_NOW = "2024-07-01 06:30:00"
@@ -454,6 +477,23 @@ def read_with_fallback(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def sentiment_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews, sentiment and stars per venue and month, each review counted once across snapshots."""
+    return history.sentiment_trends(stage_reviews(spark, root))
+
+
+def venue_history(spark: SparkSession, root: str) -> DataFrame:
+    """Merge newly landed snapshots into the lasting record of all venues; return the record."""
+    return lasting.merge_venue_history(_catalog(spark, root), read_table(spark, root, "restaurants"),
+                                       _table_of(root, "venue_history"))
+
+
+def incremental_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Merge newly landed snapshots into the lasting mart of all venues; return the mart."""
+    r, v = _raw(spark, root)
+    return lasting.merge_lasting_mart(_catalog(spark, root), r, v, _table_of(root, "lasting_mart"))
+
+
 def run_status(spark: SparkSession, root: str) -> DataFrame:
     """Per transform run: ordered steps, start, end, status and error."""
     return runs.run_status(read_table(spark, root, "run_steps"))

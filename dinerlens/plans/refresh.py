@@ -11,12 +11,15 @@ import datetime as dt
 import logging
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dinerlens.operators import quality, scoring, staging
+from dinerlens.plans.collection import CollectionRun, collect_sampled, collect_standard
 from dinerlens.sources import snapshots
 from dinerlens.sources.warehouse import materialize, replace_table, replace_tables, replace_view, warehouse_dir
 
@@ -26,6 +29,10 @@ RAW_RESTAURANTS = "raw_restaurants"
 RAW_REVIEWS = "raw_reviews"
 MART = "mart_top_restaurants"
 REPORT = "quality_report"
+REPEATS = "violations_repeated_keys"
+COLLECTED_MART = "mart_of_all_scopes"
+#: What tells one collection from another.
+COLLECTION = ("provider", "scope")
 
 
 @dataclass
@@ -81,16 +88,19 @@ def transform(loaded: Loaded) -> Transformed:
 
 
 def run_checks(t: Transformed, store_violations: bool = True) -> DataFrame:
-    """Run all declared checks, store the report and the violating rows of every check.
+    """Run all declared checks and store the report.
 
-    The staged rows are written once, as most checks read them.
+    Violations are stored as well, and the report is counted from them: one table of rows for each model, and one of
+    repeated keys. The staged rows are written once, as several checks read them.
     """
     models = {quality.STG_RESTAURANTS: materialize(t.stg_restaurants, "checked-restaurants")[0],
               quality.STG_REVIEWS: materialize(t.stg_reviews, "checked-reviews")[0], quality.MART: t.mart}
-    report, _ = replace_table(quality.quality_report(models), REPORT)
-    if store_violations:
-        store_violations_of(models, [ch for ch in quality.DECLARED_CHECKS if ch.test != "column_type"])
-    return report
+    if not store_violations:
+        return replace_table(quality.quality_report(models), REPORT)[0]
+    found = {f"violations_{model}": quality.violating_rows(models, model) for model in models}
+    stored = replace_tables({**found, REPEATS: quality.repeated_keys(models)})
+    rows = {model: stored[f"violations_{model}"][0] for model in models}
+    return replace_table(quality.report_of_violations(models, rows, stored[REPEATS][0]), REPORT)[0]
 
 
 def store_violations_of(models: dict[str, DataFrame], checks: list[quality.Check]) -> None:
@@ -137,19 +147,20 @@ def _timed(fn):
         return None, exc, started, time.monotonic() - t0
 
 
-def _load_and_transform(run: RunRecord, catalog: DataFrame, restaurants: DataFrame, reviews: DataFrame, now) -> Transformed:
+def _load_and_transform(run: RunRecord, spark: SparkSession, load: Callable[[], Loaded],
+                        build: Callable[[Loaded], Transformed] = transform) -> Transformed:
     """The first two steps of every run; a failure is recorded before it is raised."""
-    loaded, err, started, secs = _timed(lambda: load_latest(catalog, restaurants, reviews, now))
+    loaded, err, started, secs = _timed(load)
     if err is not None:
         run.add("ingestion", "failed", f"Loading failed: {err}", started, secs)
-        run.write(catalog.sparkSession)
+        run.write(spark)
         raise err
     run.add("ingestion", "success", f"Loaded {loaded.restaurant_rows} restaurants, {loaded.review_rows} reviews",
             started, secs)
-    t, err, started, secs = _timed(lambda: transform(loaded))
+    t, err, started, secs = _timed(lambda: build(loaded))
     if err is not None:
         run.add("dbt_transformation", "failed", f"Transformation failed: {err}", started, secs)
-        run.write(catalog.sparkSession)
+        run.write(spark)
         raise err
     run.add("dbt_transformation", "success", f"Mart built with {t.mart_rows} rows", started, secs)
     return t
@@ -164,27 +175,70 @@ def daily_refresh(catalog: DataFrame, restaurants: DataFrame, reviews: DataFrame
     spark = catalog.sparkSession
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     run = RunRecord("local")
-    t = _load_and_transform(run, catalog, restaurants, reviews, now)
-    checked, err, started, secs = _timed(lambda: _local_checks(t, catalog, now))
+    t = _load_and_transform(run, spark, lambda: load_latest(catalog, restaurants, reviews, now))
+    _check_and_record(run, spark, lambda: _local_checks(t, catalog, now))
+    return t.mart
+
+
+def _check_and_record(run: RunRecord, spark: SparkSession, check: Callable[[], tuple[int, str]]) -> None:
+    """The last step of a local run: failing checks only warn. ``check`` returns their number and what else to record."""
+    checked, err, started, secs = _timed(check)
     if err is not None:
         run.add("data_quality_tests", "failed", f"Quality tests failed: {err}", started, secs)
     else:
-        failed, recent = checked
+        failed, more = checked
         if failed:
             log.warning("%d data-quality checks failed; the local run continues", failed)
-        run.add("data_quality_tests", "success", f"{failed} checks failed; {recent} recent data files",
-                started, secs)
+        run.add("data_quality_tests", "success", f"{failed} checks failed{more}", started, secs)
     run.write(spark)
-    return t.mart
 
 
-def _local_checks(t: Transformed, catalog: DataFrame, now) -> tuple[int, int]:
-    report = run_checks(t)
-    failed = report.where(F.col("status") == "fail").count()
+def _failed_checks(t: Transformed) -> int:
+    return run_checks(t).where(F.col("status") == "fail").count()
+
+
+def _local_checks(t: Transformed, catalog: DataFrame, now) -> tuple[int, str]:
+    failed = _failed_checks(t)
     recent = snapshots.freshness(catalog, now).count()
     if recent == 0:
         log.warning("no snapshot file modified in the 24 hours before %s", now)
-    return failed, recent
+    return failed, f"; {recent} recent data files"
+
+
+def _load_collected(spark: SparkSession, runs: dict[str, CollectionRun]) -> Loaded:
+    """Replace the tables of collected rows with what the runs' CSV snapshots hold, all scopes of all providers."""
+    tables = {}
+    for entity, schema in (("restaurants", snapshots.RESTAURANT_SNAPSHOT_SCHEMA), ("reviews", snapshots.REVIEW_SNAPSHOT_SCHEMA)):
+        rows = spark.createDataFrame([], T.StructType([*schema, *[T.StructField(c, T.StringType()) for c in COLLECTION]]))
+        for provider, run in runs.items():
+            if entity in run.files:
+                found = snapshots.read_csv_snapshot(spark, run.files[entity], schema)
+                rows = rows.unionByName(found.select(*schema.names, F.lit(provider).alias("provider"), "scope"))
+        tables[f"collected_{entity}"] = rows
+    (restaurants, n_restaurants), (reviews, n_reviews) = replace_tables(tables).values()
+    return Loaded(restaurants, reviews, n_restaurants, n_reviews)
+
+
+def _transform_collected(loaded: Loaded) -> Transformed:
+    r = replace_view(staging.stage_restaurants(loaded.restaurants, keep=COLLECTION), "stg_collected_restaurants")
+    v = replace_view(staging.stage_reviews(loaded.reviews, keep=COLLECTION), "stg_collected_reviews")
+    mart, rows = replace_table(scoring.top_restaurants(r, v, order=False, within=COLLECTION), COLLECTED_MART)
+    return Transformed(r, v, mart, rows)
+
+
+def collect_and_score(responses: DataFrame, strategies: DataFrame) -> DataFrame:
+    """The whole chain for every city at once: collect from landed responses, write CSV snapshots, load them, score, check.
+
+    Every standard and sampled scope is a collection of its own: its provider and scope are part of each key, from the file
+    it is written to up to the mart, which is returned. Rejected responses go to the quarantine table. Failing checks only
+    warn, and the run's steps are recorded.
+    """
+    spark = responses.sparkSession
+    run = RunRecord("local")
+    t = _load_and_transform(run, spark, lambda: _load_collected(spark, {
+        "standard": collect_standard(responses), "sampled": collect_sampled(responses, strategies)}), _transform_collected)
+    _check_and_record(run, spark, lambda: (_failed_checks(t), ""))
+    return t.mart
 
 
 def hosted_refresh(catalog: DataFrame, restaurants: DataFrame, reviews: DataFrame, now=None) -> DataFrame:
@@ -197,7 +251,7 @@ def hosted_refresh(catalog: DataFrame, restaurants: DataFrame, reviews: DataFram
     spark = catalog.sparkSession
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     run = RunRecord("hosted")
-    t = _load_and_transform(run, catalog, restaurants, reviews, now)
+    t = _load_and_transform(run, spark, lambda: load_latest(catalog, restaurants, reviews, now))
     started = dt.datetime.now(dt.timezone.utc)
     t0 = time.monotonic()
     report = run_checks(t)

@@ -117,6 +117,10 @@ def read_csv_snapshot(spark: SparkSession, path: str, schema: T.StructType,
     NULL.
     """
     raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    if any(f.dataType != T.StringType() for f in raw.schema):
+        # Folder names that look like numbers or dates are texts as well.
+        texts = T.StructType([T.StructField(n, T.StringType()) for n in raw.columns])
+        raw = spark.read.options(**CSV_READ_OPTIONS).schema(texts).csv(path)
     present = set(raw.columns)
     cols = []
     for f in schema.fields:
