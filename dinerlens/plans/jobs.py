@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dinerlens.operators import history, places, quality, reports, runs, scoring, selection, staging
+from dinerlens.operators import history, places, quality, reports, review_texts, runs, scoring, selection, staging
 from dinerlens.plans import collection as C
 from dinerlens.plans import history as lasting
 from dinerlens.plans import refresh
@@ -482,6 +482,19 @@ def sentiment_trends(spark: SparkSession, root: str) -> DataFrame:
     return history.sentiment_trends(stage_reviews(spark, root))
 
 
+def sentiment_from_text(spark: SparkSession, root: str) -> DataFrame:
+    """A sentiment for every review text, learned from words; stores the recall per label on held-out texts."""
+    found, recall = review_texts.sentiment_from_text(read_table(spark, root, "reviews"))
+    table, _ = replace_table(recall, "sentiment_recall")
+    log.info("recall on held-out texts: %s", {r["label"]: round(r["recall"], 3) for r in table.collect()})
+    return found
+
+
+def review_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Each review with the topics that its text is about."""
+    return review_texts.review_topics(stage_reviews(spark, root))
+
+
 def venue_history(spark: SparkSession, root: str) -> DataFrame:
     """Merge newly landed snapshots into the lasting record of all venues; return the record."""
     return lasting.merge_venue_history(_catalog(spark, root), read_table(spark, root, "restaurants"),

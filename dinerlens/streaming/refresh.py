@@ -1,10 +1,10 @@
 """Rebuilding staging, mart and check report whenever new snapshot files land.
 
 The stream reads the file catalog. Each micro-batch appends the new catalog
-rows to a seen-files table, then picks the latest snapshot pair among
-snapshots whose restaurants *and* reviews files have both arrived, and
-rebuilds the raw tables, staging, mart and check report from that pair
-when the pair changed. Every rebuild replaces the tables; nothing
+rows to a seen-files table, then picks the latest restaurants file and the
+latest reviews file among all files seen, and rebuilds the raw tables, staging,
+mart and check report from them when the choice changed. A file counts whether
+or not its counterpart ever lands. Every rebuild replaces the tables; nothing
 accumulates, so replaying the stream or restarting from the checkpoint
 ends in the same tables.
 """
@@ -25,33 +25,12 @@ CATALOG_SCHEMA = (
 )
 
 
-def snapshot_folder(path):
-    """The folder of a landed file: one snapshot."""
-    return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
-
-
-def landed_files(seen: DataFrame) -> DataFrame:
-    """Catalog rows of snapshots whose restaurants and reviews CSV files have both arrived."""
-    csv = seen.where((F.col("extension") == "csv") & F.col("entity").isin(*snapshots.SNAPSHOT_ENTITIES))
-    complete = (
-        csv.groupBy(snapshot_folder(F.col("path")).alias("_folder"))
-        .agg(F.count_distinct("entity").alias("_n"))
-        .where(F.col("_n") == len(snapshots.SNAPSHOT_ENTITIES))
-    )
-    return seen.join(complete, snapshot_folder(seen["path"]) == complete["_folder"], "left_semi")
-
-
 def chosen_pair(seen: DataFrame) -> tuple[str, str] | None:
-    """Paths of the restaurants and reviews snapshots to load; None until both have landed."""
-    landed = landed_files(seen)
-    present = {
-        r["entity"]
-        for r in landed.where((F.col("extension") == "csv") & F.col("entity").isin(*snapshots.SNAPSHOT_ENTITIES))
-        .select("entity").distinct().collect()
-    }
-    if set(snapshots.SNAPSHOT_ENTITIES) - present:
+    """Paths of the restaurants and reviews snapshots to load; None while an entity has no file."""
+    usable = seen.where((F.col("extension") == "csv") & F.col("entity").isin(*snapshots.SNAPSHOT_ENTITIES))
+    if usable.select("entity").distinct().count() < len(snapshots.SNAPSHOT_ENTITIES):
         return None
-    paths = snapshots.chosen_paths(snapshots.latest_snapshot(landed))
+    paths = snapshots.chosen_paths(snapshots.latest_snapshot(seen))
     return paths["restaurants"], paths["reviews"]
 
 
@@ -72,12 +51,13 @@ def start_refresh_stream(files: DataFrame, restaurants: str, reviews: str, seen_
     """Start the refresh stream over catalog rows; ``seen_table`` keeps the files seen so far.
 
     ``restaurants`` and ``reviews`` are the paths of the tables. Each batch lists their files anew, so that it
-    finds the rows of snapshots that landed after the stream started.
+    finds the rows of snapshots that landed after the stream started. Tables are replaced in the session that ``files``
+    belongs to, so its readers find each new mart without more ado.
     """
+    spark = files.sparkSession
     built: dict[str, tuple[str, str]] = {}
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(seen_table)
         seen = spark.read.parquet(seen_table).drop("batch_id").distinct()
         pair = chosen_pair(seen)

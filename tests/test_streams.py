@@ -6,7 +6,6 @@ import datetime as dt
 
 from dinerlens.operators import runs
 from dinerlens.plans import refresh
-from dinerlens.sources.warehouse import current_table
 from dinerlens.streaming import metrics
 from dinerlens.streaming import refresh as live
 from tests.compare import normalise, spark_rows
@@ -77,13 +76,13 @@ def test_metrics_stream_can_bound_its_state(spark, scratch):
 CATALOG = live.CATALOG_SCHEMA
 
 
-def test_refresh_waits_for_both_files_of_a_snapshot(spark, scratch):
+def test_refresh_counts_a_file_before_its_counterpart_lands(spark, scratch):
     venues = [venue("P1", "Old", 3.0, 10, 1, "bar", snapshot="old/restaurants.csv"),
               venue("P2", "New", 4.5, 200, 2, "restaurant", snapshot="new/restaurants.csv")]
     reviews = [review("P1", "Old", 3, "u1", snapshot="old/reviews.csv"),
                review("P2", "New", 5, "u2", snapshot="new/reviews.csv")]
     r, v = f"{scratch}/restaurants", f"{scratch}/reviews"
-    frame(spark, venues[:1], RESTAURANTS_SCHEMA).write.parquet(r)
+    frame(spark, venues, RESTAURANTS_SCHEMA).write.parquet(r)
     frame(spark, reviews[:1], REVIEWS_SCHEMA).write.parquet(v)
     d = dt.datetime(2024, 1, 1)
     folder = f"{scratch}/catalog"
@@ -95,14 +94,17 @@ def test_refresh_waits_for_both_files_of_a_snapshot(spark, scratch):
     seen, ckpt = f"{scratch}/seen", f"{scratch}/ckpt"
     query = live.start_refresh_stream(live.read_catalog_stream(spark, folder), r, v, seen, ckpt, available_now=False,
                                       period="1 second")
+
+    def mart():
+        return [(x["restaurant_name"], x["reviews_collected"]) for x in spark.table(refresh.MART).collect()]
+
     try:
         query.processAllAvailable()
-        assert [x["restaurant_name"] for x in current_table(spark, refresh.MART).collect()] == ["Old"]
-        # Rows and catalog entries of the new snapshot land while the stream runs.
-        frame(spark, venues[1:], RESTAURANTS_SCHEMA).write.mode("append").parquet(r)
+        assert mart() == [("New", 0)]
+        # The reviews of the new snapshot land while the stream runs.
         frame(spark, reviews[1:], REVIEWS_SCHEMA).write.mode("append").parquet(v)
         _land(spark, f"{folder}/later", [[("new/reviews.csv", "reviews", "google", "csv", d + 25 * H, 1)]], CATALOG)
         query.processAllAvailable()
-        assert [x["restaurant_name"] for x in current_table(spark, refresh.MART).collect()] == ["New"]
+        assert mart() == [("New", 1)]
     finally:
         query.stop()
