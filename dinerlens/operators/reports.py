@@ -275,3 +275,18 @@ def browse_counts(
     return mart.agg(
         F.count_if(cond).cast("long").alias("shown"), F.count(F.lit(1)).cast("long").alias("total")
     )
+
+
+REPORT_COLUMNS = (
+    ("place_id", "string", ()), ("restaurant_name", "string", ("name",)), ("rating", "double", ()),
+    ("quality_score", "double", ()), ("positive_sentiment_pct", "double", ()), ("author_name", "string", ()),
+    ("sentiment_simple", "string", ()), ("review_text", "string", ("text",)))
+
+
+def report_rows(df: DataFrame, entity: str, origin: str) -> DataFrame:
+    """Rows of any layout under one set of columns; what a layout lacks is NULL."""
+    columns = []
+    for name, kind, others in REPORT_COLUMNS:
+        found = next((c for c in (name, *others) if c in df.columns), None)
+        columns.append((F.col(found) if found else F.lit(None)).cast(kind).alias(name))
+    return df.select(F.lit(entity).alias("entity"), *columns, F.lit(origin).alias("origin"))

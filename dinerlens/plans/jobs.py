@@ -448,9 +448,10 @@ def snapshot_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_with_fallback(spark: SparkSession, root: str) -> DataFrame:
-    """The venue rows reports use: the mart, else enriched raw rows, else the seed snapshots.
+    """The venues and reviews that reports show, from the first source that has any.
 
-    ``origin`` tells which source answered.
+    The mart of the last build or refresh run comes with staged reviews; without it, raw venue rows are scored from raw
+    reviews; the seed snapshots are the last resort. ``entity`` tells venues from reviews and ``origin`` names the source.
     """
     def mart():
         if not spark.catalog.tableExists(mart_table(root)):
@@ -461,20 +462,14 @@ def read_with_fallback(spark: SparkSession, root: str) -> DataFrame:
         r, v = _raw(spark, root)
         return scoring.dashboard_enrichment(r, v)
 
-    def seeds():
-        return snapshots.read_csv_snapshot(spark, f"{root}/seeds/restaurants*.csv", snapshots.RESTAURANT_SNAPSHOT_SCHEMA)
-
-    label, df = snapshots.read_with_fallback(spark, [("mart", mart), ("raw", raw), ("seed", seeds)])
-    return df.select(
-        F.col("place_id"),
-        F.col("restaurant_name" if "restaurant_name" in df.columns else "name").alias("restaurant_name"),
-        F.col("rating"),
-        F.col("quality_score") if "quality_score" in df.columns else F.lit(None).cast("double").alias("quality_score"),
-        F.col("positive_sentiment_pct")
-        if "positive_sentiment_pct" in df.columns
-        else F.lit(None).cast("double").alias("positive_sentiment_pct"),
-        F.lit(label).alias("origin"),
-    )
+    def seeds(entity: str, schema: T.StructType) -> DataFrame:
+        return snapshots.read_csv_snapshot(spark, f"{root}/seeds/{entity}*.csv", schema)
+
+    label, venues = snapshots.read_with_fallback(spark, [
+        ("mart", mart), ("raw", raw), ("seed", lambda: seeds("restaurants", snapshots.RESTAURANT_SNAPSHOT_SCHEMA))])
+    reviews = {"mart": lambda: stage_reviews(spark, root), "raw": lambda: read_table(spark, root, "reviews"),
+               "seed": lambda: seeds("reviews", snapshots.REVIEW_SNAPSHOT_SCHEMA)}[label]()
+    return reports.report_rows(venues, "venue", label).unionByName(reports.report_rows(reviews, "review", label))
 
 
 def sentiment_trends(spark: SparkSession, root: str) -> DataFrame:
@@ -520,10 +515,10 @@ def run_metrics(spark: SparkSession, root: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Local daily run over the landed snapshots; returns the rebuilt mart."""
     r, v = _raw(spark, root)
-    return refresh.daily_refresh(_catalog(spark, root), r, v)
+    return refresh.daily_refresh(_catalog(spark, root), r, v, name=mart_table(root))
 
 
 def hosted_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Hosted run over the landed snapshots; returns its outcome row."""
     r, v = _raw(spark, root)
-    return refresh.hosted_refresh(_catalog(spark, root), r, v)
+    return refresh.hosted_refresh(_catalog(spark, root), r, v, name=mart_table(root))

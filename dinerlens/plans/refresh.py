@@ -79,11 +79,11 @@ class Transformed:
     mart_rows: int
 
 
-def transform(loaded: Loaded) -> Transformed:
-    """Staging views and the materialised mart."""
+def transform(loaded: Loaded, name: str = MART) -> Transformed:
+    """Staging views and the mart, stored as table ``name``."""
     r = replace_view(staging.stage_restaurants(loaded.restaurants), "stg_restaurants")
     v = replace_view(staging.stage_reviews(loaded.reviews), "stg_reviews")
-    mart, rows = replace_table(scoring.top_restaurants(r, v, order=False), MART)
+    mart, rows = replace_table(scoring.top_restaurants(r, v, order=False), name)
     return Transformed(r, v, mart, rows)
 
 
@@ -166,8 +166,8 @@ def _load_and_transform(run: RunRecord, spark: SparkSession, load: Callable[[],
     return t
 
 
-def daily_refresh(catalog: DataFrame, restaurants: DataFrame, reviews: DataFrame, now=None) -> DataFrame:
-    """Local daily run: load, stage, build the mart, check as warnings, record the run.
+def daily_refresh(catalog: DataFrame, restaurants: DataFrame, reviews: DataFrame, now=None, name: str = MART) -> DataFrame:
+    """Local daily run: load, stage, build the mart ``name``, check as warnings, record the run.
 
     Returns the mart. When loading fails the run is recorded as failed and
     the error is raised; no mart is written.
@@ -175,7 +175,8 @@ def daily_refresh(catalog: DataFrame, restaurants: DataFrame, reviews: DataFrame
     spark = catalog.sparkSession
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     run = RunRecord("local")
-    t = _load_and_transform(run, spark, lambda: load_latest(catalog, restaurants, reviews, now))
+    t = _load_and_transform(run, spark, lambda: load_latest(catalog, restaurants, reviews, now),
+                            lambda loaded: transform(loaded, name))
     _check_and_record(run, spark, lambda: _local_checks(t, catalog, now))
     return t.mart
 
@@ -241,8 +242,8 @@ def collect_and_score(responses: DataFrame, strategies: DataFrame) -> DataFrame:
     return t.mart
 
 
-def hosted_refresh(catalog: DataFrame, restaurants: DataFrame, reviews: DataFrame, now=None) -> DataFrame:
-    """Hosted run: load, stage, mart, blocking checks, then post-run checks; one outcome row.
+def hosted_refresh(catalog: DataFrame, restaurants: DataFrame, reviews: DataFrame, now=None, name: str = MART) -> DataFrame:
+    """Hosted run: load, stage, mart ``name``, blocking checks, then post-run checks; one outcome row.
 
     When a declared check fails the run stops before the post-run checks,
     so ``sentiment_issues`` stays NULL; ``mart_rows`` is the row count
@@ -251,7 +252,8 @@ def hosted_refresh(catalog: DataFrame, restaurants: DataFrame, reviews: DataFram
     spark = catalog.sparkSession
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     run = RunRecord("hosted")
-    t = _load_and_transform(run, spark, lambda: load_latest(catalog, restaurants, reviews, now))
+    t = _load_and_transform(run, spark, lambda: load_latest(catalog, restaurants, reviews, now),
+                            lambda loaded: transform(loaded, name))
     started = dt.datetime.now(dt.timezone.utc)
     t0 = time.monotonic()
     report = run_checks(t)

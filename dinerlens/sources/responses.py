@@ -54,18 +54,28 @@ BODY_SCHEMA = (
 )
 
 
+#: Follows each body while it is parsed, to see whether the parser got to its end.
+END = "end of body"
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add ``doc`` (the parsed body), ``valid_json`` and ``ok`` (the success gate)."""
-    body = F.try_parse_json("body")
-    parsed = responses.withColumn("doc", F.try_variant_get(body, "$", f"struct<{BODY_SCHEMA}>"))
-    valid = F.col("doc").isNotNull()
+    """Add ``doc`` (the parsed body), ``valid_json`` and ``ok`` (the success gate).
+
+    A body is valid if it is one JSON value, also an array, a text or ``null``, with nothing behind it. Of a repeated key
+    the last value counts; Spark has a setting for that, which is switched on in the session of ``responses``.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = responses.withColumn("_json", F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{END}"]'))))
+    parsed = parsed.withColumns({"doc": F.try_variant_get("_json", "$[0]", f"struct<{BODY_SCHEMA}>"),
+                                 "_end": F.try_variant_get("_json", "$[1]", "string")}).drop("_json")
+    valid = F.coalesce(F.col("_end") == END, F.lit(False))
     place = F.col("provider").isin(*PLACE_PROVIDERS)
     ok = (
         (F.col("http_status") == 200)
         & valid
         & (~place | F.coalesce(F.col("doc.status") == "OK", F.lit(False)))
     )
-    return parsed.withColumns({"valid_json": valid, "ok": F.coalesce(ok, F.lit(False))})
+    return parsed.withColumns({"valid_json": valid, "ok": F.coalesce(ok, F.lit(False))}).drop("_end")
 
 
 def _gated(payload):

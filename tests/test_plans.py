@@ -75,7 +75,7 @@ def test_tagged_key_join_equals_or_join(spark, venues, reviews):
                                          ("overlay_details", 2)])
 def test_each_response_body_is_parsed_once(spark, sf001, name, parses):
     plan = _plan(getattr(jobs, name)(spark, sf001))
-    assert plan.count("try_variant_get(") == parses
+    assert plan.count("parseJson(") == parses
 
 
 def test_salted_join_equals_plain_join_when_every_key_is_hot(spark, sf001):

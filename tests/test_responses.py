@@ -132,3 +132,13 @@ def test_mistyped_fields_cost_nothing_but_themselves(spark):
     assert hits == [("A", 4.5, 12), ("B", None, 7)]
     rejected = R.rejected_responses(landed).collect()
     assert [(r["response_id"], r["reason"]) for r in rejected] == [(2, "unparseable")]
+
+
+def test_any_single_json_value_is_valid(spark):
+    hit = json.dumps(PLACE_A)
+    bodies = ["[]", "null", '"x"', " 7 ", "", "nul", '{"status": "OK", "results": []} <html>', '{"status": "OK"}, {"a": 1}',
+              '{"status": "OK", "results": []}] tail', f'{{"status": "BUSY", "status": "OK", "results": [{hit}]}}\n']
+    df = _resp(spark, [("s", provider, "search", 1, 1, None, 200, body) for provider in ("standard", "business") for body in bodies])
+    rejected = {r["response_id"]: r["reason"] for r in R.rejected_responses(df).collect()}
+    assert rejected == {**dict.fromkeys(range(4), "api_status"), **dict.fromkeys((*range(4, 9), *range(14, 19)), "unparseable")}
+    assert [(r["response_id"], r["name"]) for r in R.search_hits(df).collect()] == [(9, "Café A")]
