@@ -4,9 +4,9 @@ Texts are read for windows of the greatest length only: each word with the words
 of a piece. A ROLLUP over the window's columns sums them to the counts of all shorter phrases, so no phrase length is
 counted on its own.
 
-Most windows are unique and would only be shuffled to be dropped. So pairs of words are counted first, by hash. A phrase
-is never more frequent than a pair inside it, and windows are cut short behind a pair that is too rare. The frequent pairs
-are remembered as a bitmap of fixed size: a false hit leaves a window longer than needed, which changes no count.
+Most windows are unique and would only be shuffled to be dropped. So words and pairs of words are counted first, by hash. A
+phrase is never more frequent than a pair inside it, and windows are cut short behind a pair that is too rare. What is
+frequent is remembered as a bitmap of fixed size: a false hit leaves a window longer than needed, which changes no count.
 """
 
 from __future__ import annotations
@@ -23,33 +23,43 @@ from dinerlens.llm.text import windows
 from dinerlens.sources.warehouse import materialize
 
 LONGEST = 4
-#: Bits of a pair's hash that pick its place in the bitmap (16 MB).
+#: Bits of a hash that pick its place in the bitmap (16 MB).
 CELL_BITS = 27
 #: Words and distinct words that a task holds before it sends counts on.
-GATHER, VOCABULARY = 2_000_000, 1_000_000
+GATHER, VOCABULARY = 500_000, 300_000
 #: All characters that end a piece become a full stop, and a tab becomes a space.
 _MARKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", b"......... ")
 
 
 class _Words:
-    """Numbers for the words that a task has met, by language. Number 0 is the border between two pieces."""
+    """Numbers for the words that a task has met, by language.
+
+    Number 0 is the border between two pieces. Each language also has a number for "some rare word" (``rare``).
+    """
 
     def __init__(self):
         self.numbers: dict[str, dict[bytes, int]] = {}
-        self.words, self.langs, self.hashes = [b""], [""], [0]
+        self.words, self.langs, self.hashes, self.rare = [b""], [""], [0], [0]
 
     def of(self, lang: str, text: str | None) -> np.ndarray:
-        known = self.numbers.setdefault(lang, {b".": 0})
+        if lang not in self.numbers:
+            self.numbers[lang] = {b".": 0, b"": len(self.words)}
+            self._add(lang, b"", 0)
+        known = self.numbers[lang]
         raw = (text or "").encode("utf-8", "surrogatepass").lower().translate(_MARKS).replace(b".", b" . ")
         # Splitting bytes splits at ASCII white space only.
         found = raw.split()
         for word in set(found).difference(known):
             known[word] = len(self.words)
-            self.words.append(word)
-            self.langs.append(lang)
-            self.hashes.append(xxhash.xxh3_64_intdigest(word, xxhash.xxh32_intdigest(lang.encode("utf-8", "surrogatepass"))))
+            self._add(lang, word, xxhash.xxh3_64_intdigest(word, xxhash.xxh32_intdigest(lang.encode("utf-8", "surrogatepass"))))
         return np.fromiter(map(known.__getitem__, found), np.int64, len(found))
 
+    def _add(self, lang: str, word: bytes, hashed: int) -> None:
+        self.words.append(word)
+        self.langs.append(lang)
+        self.hashes.append(hashed)
+        self.rare.append(self.numbers[lang][b""])
+
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Words, np.ndarray]]:
     """The word numbers of many texts in a row, with borders between them."""
@@ -70,19 +80,25 @@ def _pairs(words: _Words, numbers: np.ndarray) -> np.ndarray:
     return windows(np.array(words.hashes, np.uint64)[numbers], 2), (numbers[:-1] > 0) & (numbers[1:] > 0)
 
 
-def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
-    """A bitmap with the cells of all pairs of words that occur ``least`` times or more."""
+def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    cells = (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+    return (bitmap[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def frequent_parts(docs: DataFrame, least: int) -> np.ndarray:
+    """A bitmap with the cells of all words and pairs of words that occur ``least`` times or more."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, numbers in _gathered(batches):
             hashes, inside = _pairs(words, numbers)
-            found, counts = np.unique(hashes[inside], return_counts=True)
+            single = np.array(words.hashes, np.uint64)[numbers[numbers > 0]]
+            found, counts = np.unique(np.concatenate([hashes[inside], single]), return_counts=True)
             for i in range(0, len(found), 100_000):
                 yield pa.RecordBatch.from_arrays([pa.array(found[i : i + 100_000].view(np.int64)),
-                                                  pa.array(counts[i : i + 100_000], pa.int64())], ["pair", "n"])
+                                                  pa.array(counts[i : i + 100_000], pa.int64())], ["part", "n"])
 
-    counted = docs.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    cell = F.shiftrightunsigned("pair", 64 - CELL_BITS) + 1
+    counted = docs.mapInArrow(count, "part long, n long").groupBy("part").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    cell = F.shiftrightunsigned("part", 64 - CELL_BITS) + 1
     maps = counted.groupBy(F.bitmap_bucket_number(cell).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits")).toArrow()
     bitmap = np.zeros((1 << (CELL_BITS - 15), 4096), np.uint8)
@@ -96,19 +112,19 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
 
     One row for each language has length 0: the number of all its words.
     """
-    bitmap = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, least))
+    bitmap = docs.sparkSession.sparkContext.broadcast(frequent_parts(docs, least))
     columns = [f"w{i}" for i in range(1, LONGEST + 1)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, numbers in _gathered(batches):
             hashes, linked = _pairs(words, numbers)
-            cells = (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)
-            linked &= (bitmap.value[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)
+            linked &= _marked(bitmap.value, hashes)
             linked = np.append(linked, np.zeros(LONGEST, bool))
             padded = np.append(numbers, np.zeros(LONGEST, np.int64))
             # Two words fit into one sort key; 0 pads a window that ends early.
             places, reach = np.flatnonzero(numbers), None
-            window = [numbers[places]]
+            common = _marked(bitmap.value, np.array(words.hashes, np.uint64))
+            window = [np.where(common, np.arange(len(common)), words.rare)[numbers[places]]]
             for k in range(1, LONGEST):
                 reach = linked[places + k - 1] if reach is None else reach & linked[places + k - 1]
                 window.append(np.where(reach, padded[places + k], 0))
@@ -118,13 +134,14 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
             new = np.flatnonzero(np.r_[True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])]) if len(order) else order
             counts = np.diff(np.append(new, len(order)))
             table = pa.array(words.words, pa.binary())
+            blank = np.array([not word for word in words.words])
             langs = pa.array(words.langs).dictionary_encode()
             for i in range(0, len(new), 50_000):
                 chosen = order[new[i : i + 50_000]]
                 ids = [w[chosen] for w in window]
                 yield pa.RecordBatch.from_arrays(
                     [langs.take(pa.array(ids[0])).dictionary_decode(),
-                     *[table.take(pa.array(x, mask=x == 0)) for x in ids], pa.array(counts[i : i + 50_000], pa.int64())],
+                     *[table.take(pa.array(x, mask=blank[x])) for x in ids], pa.array(counts[i : i + 50_000], pa.int64())],
                     ["lang", *columns, "n"])
 
     counted = docs.mapInArrow(count, f"lang string, {', '.join(f'{c} binary' for c in columns)}, n long")
