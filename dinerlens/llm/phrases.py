@@ -145,14 +145,17 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
                     ["lang", *columns, "n"])
 
     counted = docs.mapInArrow(count, f"lang string, {', '.join(f'{c} binary' for c in columns)}, n long")
-    level = F.lit(LONGEST) - F.length(F.replace(F.bin(F.grouping_id()), F.lit("0"), F.lit("")))
-    sums = counted.rollup("lang", *columns).agg(F.sum("n").alias("f"), level.cast("int").alias("length"))
-    # A null in the last column of a level is padding: that phrase is counted on a shorter level.
-    whole = F.array(*[F.col(c) for c in columns])
-    real = (F.col("length") == 0) | ((F.col("length") > 0) & (F.col("f") >= least) & F.get(whole, F.col("length") - 1).isNotNull())
-    return sums.where(real).select(
-        "lang", F.array_join(F.transform(F.slice(whole, 1, F.greatest("length", F.lit(0))), lambda w: w.cast("string")), " ")
-        .alias("phrase"), "length", "f")
+    sums = counted.rollup("lang", *columns).agg(F.sum("n").alias("f"), F.grouping_id().alias("level"))
+    # The level has one bit for each column that is summed over. A null in the last column left is padding: that phrase is
+    # counted on a shorter level. Spark drops such rows before it shuffles, as they are told by grouping columns only.
+    levels = {(1 << (LONGEST - length)) - 1: length for length in range(LONGEST + 1)}
+    real, size = F.col("level") == (1 << LONGEST) - 1, F.lit(0)
+    for level, length in levels.items():
+        if length:
+            real |= (F.col("level") == level) & F.col(columns[length - 1]).isNotNull()
+            size = F.when(F.col("level") == level, length).otherwise(size)
+    return sums.where(real).withColumn("length", size).where((F.col("length") == 0) | (F.col("f") >= least)).select(
+        "lang", F.array_join(F.transform(F.array(*columns), lambda w: w.cast("string")), " ").alias("phrase"), "length", "f")
 
 
 def mine_phrases(docs: DataFrame, least: int = 30, top: int = 2000) -> DataFrame:
