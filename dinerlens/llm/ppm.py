@@ -35,7 +35,9 @@ ORDER, OWN_ORDER = 5, 7
 #: Counts of contexts up to this order are sent to all tasks: their number is bounded by the bytes there are.
 LOW_ORDER = 2
 #: Places for frequent keys in tasks; bytes of text that are worked on at once; distinct keys that a task holds.
-SLOTS, CHUNK, HELD = 1 << 20, 1 << 20, 4_000_000
+SLOTS, CHUNK, HELD = 1 << 20, 1 << 18, 1_500_000
+#: Words whose hashes a task remembers.
+KNOWN_WORDS = 200_000
 START, END = b"\n" * OWN_ORDER, b"\n"
 FOLDS, HELD_OUT = 7, 2
 #: Keys of words are negative, those of byte runs are the bytes themselves.
@@ -96,7 +98,7 @@ def summed(keys: np.ndarray, *weights: np.ndarray) -> tuple[np.ndarray, ...]:
 def key_counts(docs: DataFrame) -> DataFrame:
     """``key``, ``n`` (times in training documents) and ``uses`` (times in all) of every word and byte run."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, parts, size = WordHashes(), [], 0
+        hashes, parts, size = WordHashes(KNOWN_WORDS), [], 0
 
         def merged() -> tuple[np.ndarray, ...]:
             return summed(*(np.concatenate(c) for c in zip(*parts, strict=True)))
@@ -238,7 +240,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, scores = frequent.value
-        hashes, row = WordHashes(), TaskContext.get().partitionId() << 40
+        hashes, row = WordHashes(KNOWN_WORDS), TaskContext.get().partitionId() << 40
 
         def look_up(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
