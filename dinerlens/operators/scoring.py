@@ -164,13 +164,14 @@ def top_restaurants(stg_restaurants: DataFrame, stg_reviews: DataFrame, order: b
 
 
 def matched_reviews(stg_restaurants: DataFrame, stg_reviews: DataFrame,
-                    rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+                    pairs_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Every staged venue row paired with each review that belongs to it.
 
     A venue row with no review gives one row with NULL review columns;
     repeated rows on either side multiply pairs. Matched pairs come from an
-    inner equi-join that splits venues holding more than ``rows_per_task``
-    reviews across tasks; unmatched venue rows come from an anti-join
+    inner equi-join that splits the reviews of venues with more than
+    ``pairs_per_task`` pairs across tasks, whether many reviews or many repeated
+    venue rows make them; unmatched venue rows come from an anti-join
     against the distinct review keys, which cannot skew.
     """
     r = with_match_key(stg_restaurants.select("place_id", "restaurant_name")).where(
@@ -188,7 +189,10 @@ def matched_reviews(stg_restaurants: DataFrame, stg_reviews: DataFrame,
     ).drop("place_id", "restaurant_name").where(F.col(KEY_TAG).isNotNull())
     review_cols = ["author_name", "review_rating", "review_text", "review_timestamp"]
     counts = key_counts(v, _key_cols())
-    pairs = salted_inner_join(r, v, _key_cols(), rows_per_task, counts).select(
+    venue_rows = key_counts(r, _key_cols()).withColumnRenamed("_rows", "_venues")
+    pair_counts = counts.join(venue_rows, _key_cols()).select(*_key_cols(), F.least(
+        F.col("_rows") * F.col("_venues"), F.col("_rows") * F.lit(pairs_per_task)).alias("_rows"))
+    pairs = salted_inner_join(r, v, _key_cols(), pairs_per_task, pair_counts).select(
         "place_id", "restaurant_name", *review_cols
     )
     review_keys = counts.select(*_key_cols())

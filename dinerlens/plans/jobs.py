@@ -12,11 +12,12 @@ import logging
 import uuid
 import zlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dinerlens.operators import history, places, quality, reports, review_texts, runs, scoring, selection, staging
+from dinerlens.operators import (history, places, quality, reports, resume, review_texts, runs, scoring, selection,
+                                 staging)
 from dinerlens.plans import collection as C
 from dinerlens.plans import history as lasting
 from dinerlens.plans import refresh
@@ -339,16 +340,69 @@ def business_collection_reviews(spark: SparkSession, root: str) -> DataFrame:
     return C.business_run(_responses(spark, root), _strategies(spark, root)).reviews
 
 
+def resume_collection(spark: SparkSession, root: str) -> DataFrame:
+    """The requests that broken collection runs must still send, also stored as table ``open_requests``."""
+    responses, strategies = _responses(spark, root), _strategies(spark, root)
+    merged = C.merged_search_results(responses).select(F.lit("standard").alias("provider"), "scope", "place_id")
+    sampled = C.quota_sample(responses, strategies).select(F.lit("sampled").alias("provider"), "scope", "place_id")
+    rated = C.top_rated_per_location(responses, strategies).select(F.lit("business").alias("provider"), "scope", "business_id")
+    needed = resume.needed_requests(responses, strategies, merged.unionByName(sampled), rated)
+    return replace_table(resume.open_requests(responses, needed), "open_requests")[0]
+
+
+def _place_hits(responses: DataFrame) -> DataFrame:
+    return R.place_search_hits(responses).select(
+        F.col("place.place_id").alias("id"), "place.name", "place.rating", "place.price_level",
+        F.col("place.geometry.location.lat").alias("lat"), F.col("place.geometry.location.lng").alias("lng"), "fetched_at",
+        "response_id", "pos")
+
+
+def _business_hits(responses: DataFrame) -> DataFrame:
+    return R.business_search_hits(responses).select(
+        "business.id", "business.name", "business.rating", F.col("business.coordinates.latitude").alias("lat"),
+        F.col("business.coordinates.longitude").alias("lng"))
+
+
 def match_across_services(spark: SparkSession, root: str) -> DataFrame:
     """The same venue in the place services and the business service, with both ratings."""
     responses = _responses(spark, root)
-    found = R.place_search_hits(responses).select(
-        F.col("place.place_id").alias("id"), "place.name", F.col("place.geometry.location.lat").alias("lat"),
-        F.col("place.geometry.location.lng").alias("lng"), "place.rating")
-    listed = R.business_search_hits(responses).select(
-        "business.id", "business.name", F.col("business.coordinates.latitude").alias("lat"),
-        F.col("business.coordinates.longitude").alias("lng"), "business.rating")
-    return places.match_across_services(found, listed)
+    columns = ("id", "name", "rating", "lat", "lng")
+    return places.match_across_services(_place_hits(responses).select(*columns), _business_hits(responses).select(*columns))
+
+
+def compare_competitors(spark: SparkSession, root: str) -> DataFrame:
+    """Each venue's rating against those of its price level within one kilometre."""
+    venues, _ = materialize(places.latest_venues(_place_hits(_responses(spark, root))), "latest-venues")
+    return places.compare_competitors(venues)
+
+
+def resolve_venues(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing of the landed snapshots with the id of its venue."""
+    return places.resolve_venues(read_table(spark, root, "restaurants"))
+
+
+def score_all_services(spark: SparkSession, root: str) -> DataFrame:
+    """One scored mart over the place services and the business service; rejected responses go to quarantine."""
+    responses, strategies = _responses(spark, root), _strategies(spark, root)
+    rejected_responses(spark, root)
+    standard, sampled = C.standard_run(responses, materialized=True), C.sampled_run(responses, strategies, materialized=True)
+    business = C.business_run(responses, strategies, materialized=True)
+    found = standard.restaurants.select(F.col("place_id").alias("id")).unionByName(
+        sampled.restaurants.select(F.col("place_id").alias("id")))
+    members, _ = materialize(places.join_services(match_across_services(spark, root), found, business.restaurants), "service-members")
+    hits = R.search_hits(responses).select(
+        F.when(F.col("provider") == R.BUSINESS_PROVIDER, "business").otherwise("place").alias("service"),
+        F.col("hit_id").alias("id"), "name", "rating")
+
+    def reviews(df: DataFrame, service: str, venue: str, author: str, time: Column) -> DataFrame:
+        return df.select(F.lit(service).alias("service"), F.col(venue).alias("id"), F.col(author).alias("author"), "text",
+                         time.alias("time"), "rating")
+
+    seconds = F.when(F.col("time") != 0, F.col("time").cast("string"))
+    texts = reviews(standard.reviews, "place", "place_id", "author_name", seconds).unionByName(
+        reviews(sampled.reviews, "place", "place_id", "author_name", seconds)).unionByName(
+        reviews(business.reviews, "business", "business_id", "user_name", F.col("time_created")))
+    return replace_table(places.score_all_services(members, hits, texts), "mart_of_all_services")[0]
 
 
 def collection_manifest(spark: SparkSession, root: str) -> DataFrame:

@@ -85,7 +85,7 @@ def test_salted_join_equals_plain_join_when_every_key_is_hot(spark, sf001):
     r = staging.stage_restaurants(read_table(spark, sf001, "restaurants"))
     v = staging.stage_reviews(read_table(spark, sf001, "reviews"))
     base = scoring.matched_reviews(r, v)
-    salted = scoring.matched_reviews(r, v, rows_per_task=2)
+    salted = scoring.matched_reviews(r, v, pairs_per_task=2)
     assert normalise(spark_rows(base)) == normalise(spark_rows(salted))
     one = r.select("place_id", "restaurant_name").where("place_id is not null")
     many = v.select("place_id", "author_name", "rating").where("place_id is not null")
