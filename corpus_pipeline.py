@@ -2,11 +2,15 @@
 
 Each stage takes the session, the documents its predecessor kept and the folder with the side tables (``labels``,
 ``benchmark``). Results are written as Parquet and read again before the next stage, so a failed run can resume. All
-stages but the last return the columns of ``documents``.
+stages but the last return the columns of ``documents``; further columns, whatever their names, pass through unchanged.
+Null, empty and very long texts are documents like others, and empty tables give empty results.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,24 @@ from dinerlens.sources.tables import read_table
 from dinerlens.sources.warehouse import materialize
 
 
+#: Columns that stages read or change. All others are only passed on.
+READ = ("doc_id", "text", "n_chars")
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def passing_columns_on(stage: Stage) -> Stage:
+    """Give other columns neutral names while ``stage`` works, so that none of them clashes with a name of its own."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        others = {c: f"other_{i}" for i, c in enumerate(docs.columns) if c not in READ}
+        done = stage(spark, docs.withColumnsRenamed(others), sf_dir)
+        return done.withColumnsRenamed({neutral: c for c, neutral in others.items()})
+
+    return run_stage
+
+
+@passing_columns_on
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules.
 
@@ -32,6 +54,7 @@ def text_key() -> Column:
     return F.xxhash64("text", F.col("text").isNull())
 
 
+@passing_columns_on
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the least id, once.
 
@@ -47,6 +70,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return docs.withColumn("row_key", row_key).join(dropped, "row_key", "left_anti").dropDuplicates(["row_key"]).select(docs.columns)
 
 
+@passing_columns_on
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark questions."""
     texts = docs.select(text_key().alias("doc_id"), "text")
@@ -55,6 +79,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.join(leaked, text_key() == F.col("leaked"), "left_anti")
 
 
+@passing_columns_on
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mark in place of each credential."""
     found = scan_documents(docs.select(text_key().alias("doc_id"), "text")).where(F.size("spans") > 0).select(
