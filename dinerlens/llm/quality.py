@@ -33,16 +33,23 @@ THRESHOLD = -0.4
 PRIOR = 5_000
 #: Buckets of single words for toxicity, documents' worth of prior in each, what a word takes from a stretch, and the limit.
 TOXIC_BUCKETS, TOXIC_PRIOR, DRIFT, TOXIC_LIMIT = 1 << 16, 5, 0.1, 4.5
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 
 
-def ngram_buckets(found: Column) -> Column:
+def word_hashes(found: Column) -> Column:
+    """A 64-bit hash of each word. Pairs and runs of words are hashed from these, so each word is read once."""
+    return F.transform(found, lambda w: F.xxhash64(w))
+
+
+def ngram_buckets(found: Column, hashes: Column) -> Column:
     """Three buckets for each word: the word, the word with the next one, and its last two characters."""
-    def bucket(*parts: Column) -> Column:
-        return F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int")
+    def bucket(value: Column) -> Column:
+        return value.bitwiseAND(F.lit(BUCKETS - 1).cast("long")).cast("int")
 
-    return F.flatten(F.transform(found, lambda w, i: F.array(
-        bucket(F.lit(1), w), bucket(F.lit(2), w, F.get(found, i + 1)), bucket(F.lit(3), F.substring(w, -2, 2)))))
+    return F.concat(
+        F.transform(hashes, bucket),
+        F.transform(hashes, lambda h, i: bucket(F.xxhash64(h, F.get(hashes, i + 1)))),
+        F.transform(found, lambda w: bucket(F.xxhash64(F.lit(3), F.substring(w, -2, 2)))))
 
 
 def trusted_documents(labels: DataFrame, limit: int = TRUSTED) -> DataFrame:
@@ -60,8 +67,9 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[int]:
     marked = docs.select("doc_id", "text").join(
         F.broadcast(trusted.select("doc_id", F.lit(1).alias("trusted"))), "doc_id", "left")
     # An outer explode, as the filter that Spark infers for an inner one would hash every text twice.
-    found = marked.select("trusted", words(F.col("text")).alias("words")).select(
-        "trusted", F.explode_outer(ngram_buckets(F.col("words"))).alias("bucket"))
+    found = marked.select("trusted", words(F.col("text")).alias("words")).withColumn(
+        "hashes", word_hashes(F.col("words"))).select(
+        "trusted", F.explode_outer(ngram_buckets(F.col("words"), F.col("hashes"))).alias("bucket"))
     rows = found.groupBy("bucket").agg(F.count(F.lit(1)), F.count("trusted")).collect()
     counts = {bucket: (n, m) for bucket, n, m in rows if bucket is not None}
     total, good = (sum(c[i] for c in counts.values()) for i in (0, 1))
@@ -76,7 +84,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[int]:
 
 def plain_word_buckets(text: Column) -> Column:
     """A bucket for each word of ``text``, whatever its case and the punctuation around it."""
-    plain = words(F.lower(F.translate(text, ".,;:!?\"'()", "")))
+    plain = words(F.lower(F.regexp_replace(text, r"[.,;:!?\"'()]+", "")))
     return F.transform(plain, lambda w: F.pmod(F.xxhash64(w), F.lit(TOXIC_BUCKETS)).cast("int"))
 
 
@@ -119,7 +127,7 @@ def _table(ratios: list[int]) -> Column:
 
 
 def text_checks(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``words`` and the counts that the fixed rules use.
+    """``docs`` with ``words``, their ``hashes`` and the counts that the fixed rules use.
 
     ``n_words``; ``word_chars``: code points in words; ``n_symbols``: characters of ``#*$%&|<>``; ``n_dup_lines``: lines
     with a word that equal an earlier line; ``n_repeat_words``: words in a run of three words that occurs twice or more
@@ -129,17 +137,17 @@ def text_checks(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n", -1), lambda x: F.length(F.btrim(x, F.lit(SPACE))) > 0)
     counted = docs.withColumn("words", words(F.col("text"))).withColumns({
         "n_words": F.size("words").cast("long"),
-        "word_chars": F.length(F.translate(text, SPACE, "")).cast("long"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
+        "word_chars": F.length(F.array_join("words", "")).cast("long"),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
         "lines": lines,
-        "runs": F.when(F.size("words") > 2, F.transform(
-            F.slice("words", 1, F.size("words") - 2),
-            lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))),
-    })
+        "hashes": word_hashes(F.col("words")),
+    }).withColumn("runs", F.when(F.size("words") > 2, F.transform(
+        F.slice("hashes", 1, F.size("words") - 2),
+        lambda h, i: F.xxhash64(h, F.get("hashes", i + 1), F.get("hashes", i + 2)))))
     # Only texts with a repeated run need its places: equal runs are neighbours once sorted.
     repeats = F.size(F.array_distinct("runs")) < F.size("runs")
     placed = counted.withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long")).withColumn(
-        "runs", F.when(repeats, F.array_sort(F.transform("runs", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
+        "runs", F.when(repeats, F.sort_array(F.transform("runs", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
     same = lambda x, j: x["h"].eqNullSafe(F.get("runs", j)["h"])
     covered = F.flatten(F.transform(F.filter("runs", lambda x, j: same(x, j - 1) | same(x, j + 1)),
                                     lambda x: F.array(x["i"], x["i"] + 1, x["i"] + 2)))
@@ -154,13 +162,14 @@ def judge_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHO
 
     ``kept`` is false where ``base_failed`` is true, the score is below ``threshold`` or the toxicity above
     ``TOXIC_LIMIT``. Without trusted documents all scores are 0, and without toxic ones all toxicities. Each input row gives one output row; rows of equal text are judged alike, whatever their ids. The
-    names ``words``, ``lines`` and ``runs`` and those of the results are replaced where ``docs`` has them.
+    names ``words``, ``hashes``, ``lines``, ``runs`` and ``buckets`` and those of the results are replaced where ``docs`` has them.
     """
     ratios = log_ratios(docs, trusted_documents(labels))
     table = _table(ratios)
     toxicity = worst_stretch(plain_word_buckets(F.col("text")), _table(toxic_ratios(docs, labels))) / 1e6
-    checked = text_checks(docs).withColumn("buckets", ngram_buckets(F.col("words")))
+    checked = text_checks(docs).withColumn(
+        "buckets", ngram_buckets(F.col("words"), F.col("hashes")))
     total = F.aggregate("buckets", F.lit(0).cast("long"), lambda a, b: a + F.get(table, b))
     score = F.when(F.size("buckets") > 0, total / F.size("buckets") / 1e6).otherwise(F.lit(0.0))
     return checked.withColumns({"score": score, "toxicity": toxicity}).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("score") >= threshold) & (F.col("toxicity") <= TOXIC_LIMIT)).drop("words", "buckets")
+        "kept", ~F.col("base_failed") & (F.col("score") >= threshold) & (F.col("toxicity") <= TOXIC_LIMIT)).drop("words", "hashes", "buckets")
