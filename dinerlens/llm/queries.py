@@ -21,6 +21,8 @@ from dinerlens.sources.warehouse import checkpoint_dir, materialize
 
 #: Blocked and allowed parts of the web, as host and path.
 SITE_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
+#: Words in host names of gambling, adult, pharmacy, advertising and spam sites.
+BLOCKED_WORDS = ("adult", "ads", "bets", "casino", "pills", "porn", "spam", "xxx")
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +51,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule."""
     rules = spark.createDataFrame(list(SITE_RULES), "verdict string, rule string")
-    return url_filter.judge_urls(read_table(spark, root, "pages").select("page_id", "url"), rules).select(
+    host_words = spark.createDataFrame([("block", w) for w in BLOCKED_WORDS], "verdict string, word string")
+    return url_filter.judge_urls(read_table(spark, root, "pages").select("page_id", "url"), rules, host_words).select(
         "page_id", "host", "path", "rule", "verdict")
 
 

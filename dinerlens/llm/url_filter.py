@@ -5,8 +5,8 @@ URL is expanded into its host suffixes combined with its path prefixes, and thes
 the first bytes of their SHA-256 digests; the full digests confirm a match. Short keys keep a long rule list
 small in the join. The longest rule wins, then the longer host, then ``block``.
 
-URLs that no rule fits are judged by their host's labels: a label with one of the blocked words between hyphens
-blocks the URL. These words are expressions of the same kind and take the same join.
+URLs that no rule fits are judged by the words of their host, the parts between dots and hyphens. The caller's table
+says what a word means. Words are expressions of the same kind and take the same join.
 """
 
 from __future__ import annotations
@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from dinerlens.llm.text import ascii_lower
 
-#: Words in host names of gambling, adult, pharmacy, advertising and spam sites.
-BLOCKED_WORDS = ("adult", "ads", "bets", "casino", "pills", "porn", "spam", "xxx")
-
 
 def url_host(url: Column) -> Column:
     """What stands between the first ``://`` and ``/``, ``?``, ``#`` or the end, A-Z lower-cased; else empty."""
@@ -42,10 +39,11 @@ def _digests(expression: Column) -> tuple[Column, Column]:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long").alias("short"), digest.alias("digest")
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, blocked_words: tuple[str, ...] = BLOCKED_WORDS) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, host_words: DataFrame | None = None) -> DataFrame:
     """``pages`` with the columns ``host``, ``path``, ``rule`` (null if none fits) and ``verdict``.
 
-    ``rules`` has the columns ``verdict`` (``allow`` or ``block``) and ``rule`` (``host/path``). Null URLs and those
+    ``rules`` has the columns ``verdict`` (``allow`` or ``block``) and ``rule`` (``host/path``), ``host_words`` the columns
+    ``verdict`` and ``word`` for URLs that no rule fits; ``block`` wins there. Without either, all URLs are allowed. Null URLs and those
     without ``://`` have an empty host and path, fit no rule and are allowed. Every input row gives one output row,
     repeated ones included. Columns of ``pages`` with those four names are replaced.
     """
@@ -53,9 +51,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_words: tuple[str, ...
         "rule", F.col("verdict").alias("says"), F.substring_index("rule", "/", 1).alias("rule_host")).distinct()
     listed = rules.select("rule", "says", F.length("rule_host").alias("host_length"), F.lit(True).alias("is_rule"),
                           *_digests(F.col("rule")))
-    words = pages.sparkSession.createDataFrame([(w,) for w in blocked_words], "word string").select(
-        F.lit(None).cast("string").alias("rule"), F.lit("block").alias("says"), F.lit(0).alias("host_length"),
-        F.lit(False).alias("is_rule"), *_digests(F.concat(F.lit("word:"), "word")))
+    if host_words is not None:
+        listed = listed.unionByName(host_words.where("word is not null").distinct().select(
+            F.lit(None).cast("string").alias("rule"), F.col("verdict").alias("says"), F.lit(0).alias("host_length"),
+            F.lit(False).alias("is_rule"), *_digests(F.concat(F.lit("word:"), "word"))))
     # Prefixes are needed only at the lengths that rules' paths have: at most the length of the longest path.
     lengths = [r[0] for r in rules.select(F.length("rule") - F.length("rule_host")).distinct().collect()]
 
@@ -67,8 +66,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_words: tuple[str, ...
     marked = F.transform(F.split("host", r"[.-]"), lambda w: F.concat(F.lit("word:"), w))
     expanded = judged.where("host <> ''").select("host", "path").distinct().select(
         "host", "path", F.explode(F.array_distinct(F.concat(urls, marked))).alias("expression"))
+    # Digests are equally long, so one starts with the other only if they are equal. Written as an equation, Spark would
+    # make the full digest a join key too.
     hits = expanded.select("host", "path", *_digests(F.col("expression"))).join(
-        listed.unionByName(words), ["short", "digest"])
+        listed.withColumnRenamed("digest", "full_digest"), "short").where(F.startswith("digest", "full_digest"))
     best = F.struct("is_rule", F.length("rule").alias("n"), "host_length", (F.col("says") == "block").alias("block"),
                     "rule", "says")
     decided = hits.groupBy("host", "path").agg(F.max(best).alias("best")).select(
