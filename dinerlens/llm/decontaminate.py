@@ -4,8 +4,8 @@ Texts are brought into a canonical form: punctuation goes, numbers become ``<num
 and capitalised words inside a sentence ``<name>``; all else is lower-cased. Windows of canonical words are hashed and
 joined with those of the benchmark, which finds a question even where its numbers and names were changed. A capitalised
 word that starts a sentence may be a name or not, so windows with one have a second form with ``<name>`` there. The words
-behind the placeholders (slots) must then map consistently: an item's value always to the same value in the document
-and the other way round. Everything is built-in expressions.
+behind the placeholders (slots) must then map consistently: an item's value always to the same value in the document.
+Two values of an item may have become equal there. Everything is built-in expressions.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ UNITS = ("km|m|cm|mm|miles?|feet|ft|inch(?:es)?|kg|g|mg|lbs?|pounds?|tons?|l|ml|
          "minutes?|h|hours?|days?|weeks?|months?|years?|percent|dollars?|euros?|cents?|degrees?")
 _PUNCTUATION = ".,;:!?\"'()[]{}*"
 _NAME = "\u0001"
+WINDOWS = "array<struct<at:int,size:int,named:boolean,hash:bigint>>"
 _LEFT, _RIGHT = r"(?<![^\x20\x09-\x0D])", r"(?![^\x20\x09-\x0D])"
 
 
@@ -46,26 +47,44 @@ def _with_names(originals: Column, canon: Column) -> Column:
         ~c.startswith("<") & (first(o) != F.lower(first(o))), F.lit("<name>")).otherwise(c))
 
 
-def window_hashes(canon: Column, with_names: Column, sizes: list[int]) -> Column:
-    """Structs of ``at``, ``size``, ``named`` and ``hash`` for all windows of each size.
+def with_windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
+    """``texts`` with ``windows``: structs of ``at``, ``size``, ``named`` and ``hash`` for all windows of each size.
 
     Windows with a capitalised word at the start of a sentence come twice: ``named`` is true where it counts as a name.
+    Words are hashed once. Hashes of two, four and eight words are made from those of half the length, and those of other
+    sizes from these.
     """
-    def hashed(form: Column, at: Column, size: int) -> Column:
-        return F.xxhash64(F.lit(size), *[F.get(form, at + k) for k in range(size)])
-
-    def of(size: int, form: Column, named: bool) -> Column:
-        starts = F.when(F.size(form) >= size, F.slice(form, 1, F.size(form) - (size - 1)))
-        found = F.transform(starts, lambda w, i: F.struct(
-            i.alias("at"), F.lit(size).alias("size"), F.lit(named).alias("named"),
-            hashed(form, i, size).alias("hash")))
-        return F.coalesce(found, F.array().cast("array<struct<at:int,size:int,named:boolean,hash:bigint>>"))
-
-    def both(size: int) -> Column:
-        return F.concat(of(size, canon, False), F.filter(
-            of(size, with_names, True), lambda w: w["hash"] != hashed(canon, w["at"], size)))
-
-    return F.concat(*[both(size) for size in sizes])
+    named = F.when(F.col("named") != F.col("canon"), F.col("named"))  # null where no word has a second form
+    forms = {"plain": F.col("canon"), "other": named}
+    texts = texts.withColumns({f"{f}_1": F.transform(x, lambda w: F.xxhash64(w)) for f, x in forms.items()})
+    length = 1
+    while 2 * length <= max(sizes):
+        texts = texts.withColumns({f"{f}_{2 * length}": _joined(f, [length, length]) for f in forms})
+        length *= 2
+    for size in sizes:
+        if size & (size - 1):
+            parts = [1 << k for k in reversed(range(size.bit_length())) if size >> k & 1]
+            texts = texts.withColumns({f"{f}_{size}": _joined(f, parts) for f in forms})
+
+    def structs(size: int) -> Column:
+        def window(form: str) -> Column:
+            return F.transform(f"{form}_{size}", lambda h, i: F.struct(
+                i.alias("at"), F.lit(size).alias("size"), F.lit(form == "other").alias("named"), h.alias("hash")))
+
+        other = F.filter(window("other"), lambda w: w["hash"] != F.get(f"plain_{size}", w["at"]))
+        return F.concat(window("plain"), F.coalesce(other, F.array().cast(WINDOWS)))
+
+    made = [c for c in texts.columns if c.startswith(("plain_", "other_"))]
+    return texts.withColumn("windows", F.concat(*[structs(size) for size in sizes])).drop(*made)
+
+
+def _joined(form: str, parts: list[int]) -> Column:
+    """Hashes of windows made of neighbouring ones with the lengths ``parts``."""
+    first, size = F.col(f"{form}_{parts[0]}"), sum(parts)
+    offsets = [sum(parts[:k]) for k in range(1, len(parts))]
+    starts = F.slice(first, 1, F.greatest(F.size(f"{form}_1") - (size - 1), F.lit(0)))
+    return F.transform(starts, lambda h, i: F.xxhash64(h, *[
+        F.get(f"{form}_{n}", i + at) for n, at in zip(parts[1:], offsets, strict=True)]))
 
 
 def _window(originals: Column, canon: Column, w: Column) -> Column:
@@ -98,8 +117,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if not sizes:
         sizes = [WINDOW]
     literals = lambda w: F.size(F.filter(_window(F.col("originals"), F.col("canon"), w), lambda x: ~x["c"].startswith("<")))
-    own = items.withColumn("windows", F.filter(
-        window_hashes(F.col("canon"), F.col("named"), sizes), lambda w: w["size"] == F.col("size")))
+    own = with_windows(items, sizes).withColumn("windows", F.filter("windows", lambda w: w["size"] == F.col("size")))
     good = own.withColumn("good", F.filter("windows", lambda w: literals(w) >= F.least(F.lit(LEAST_LITERALS), F.col("size"))))
     found = good.select("item_id", "originals", "canon", F.explode(
         F.when(F.size("good") > 0, F.col("good")).otherwise(F.col("windows"))).alias("w")).select(
@@ -110,8 +128,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.count_distinct("item_at").alias("item_windows"), F.min("bare").alias("bare"))
 
     # An outer explode, as the filter that Spark infers for an inner one would evaluate the words for every window.
-    texts = template_words(docs, "doc_id").select("doc_id", "originals", "canon", window_hashes(
-        F.col("canon"), F.col("named"), sizes).alias("windows"))
+    texts = with_windows(template_words(docs, "doc_id"), sizes)
     exploded = texts.select("doc_id", "originals", "canon", F.explode_outer("windows").alias("w")).withColumn(
         "hash", F.col("w.hash"))
     # The benchmark takes part in blocks of bounded size, so each broadcast is small however many items there are.
@@ -131,10 +148,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("matched_windows"),
         F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
     items_values = F.size(F.array_distinct(F.transform("slots", lambda s: F.lower(s["item"]))))
-    doc_values = F.size(F.array_distinct(F.transform("slots", lambda s: F.lower(s["doc"]))))
     pairs = F.size(F.array_distinct(F.transform("slots", lambda s: F.struct(F.lower(s["item"]), F.lower(s["doc"])))))
     leaks = runs.join(totals, "item_id").where(
-        (pairs == items_values) & (pairs == doc_values)
+        (pairs == items_values)
         & (F.col("matched_windows") >= F.least(F.lit(LEAST_WINDOWS),
                                                F.greatest(F.col("item_windows") - 1, F.lit(1)))))
     changed = F.size(F.filter("slots", lambda s: F.lower(s["item"]) != F.lower(s["doc"])))

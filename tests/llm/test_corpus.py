@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from dinerlens.llm import (decontaminate, html_extract, jaccard, packing, ppm, quality, secrets, substrings, token_files,
@@ -154,12 +155,29 @@ def test_url_rules(spark):
             "http://casino-win.example.org/", "http://b.org/fr"]
     rules = spark.createDataFrame([("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"),
                                    ("allow", "org/fr/")], "verdict string, rule string")
-    got = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules)
+    host_words = spark.createDataFrame([("block", "casino")], "verdict string, word string")
+    got = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules, host_words)
     assert [(r["rule"], r["verdict"]) for r in got.orderBy("page_id").collect()] == [
         ("example.net/en/", "allow"), ("net/", "block"), ("example.com/de/", "block"), ("org/fr/", "allow"), (None, "allow"),
         (None, "allow"), (None, "block"), (None, "allow")]
 
 
+def test_urls_meet_rules_on_short_digests_alone(spark, monkeypatch):
+    urls = ["http://a.org/x", "http://b.org/y", "http://c.net/"]
+    rules = spark.createDataFrame([("block", "b.org/"), ("allow", "org/"), ("block", "net/")], "verdict string, rule string")
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+
+    def verdicts():
+        return [(r["rule"], r["verdict"]) for r in url_filter.judge_urls(pages, rules).orderBy("page_id").collect()]
+
+    want = [("org/", "allow"), ("b.org/", "block"), ("net/", "block")]
+    assert verdicts() == want
+    # With equal short digests everything meets everything, and the full digests decide.
+    full = url_filter._digests
+    monkeypatch.setattr(url_filter, "_digests", lambda x: (F.lit(1).cast("long").alias("short"), full(x)[1]))
+    assert verdicts() == want
+
+
 def test_page_text(spark):
     article = "<nav><a>Menu</a></nav><article><h1>A &amp; B</h1><p>one <b>two\n x<br><p>three</article><footer>f</footer>"
     plain = [f"<body><div>Same words</div><div class=t>{prose(i, 5)}</div></body>" for i in range(6)]
@@ -245,6 +263,6 @@ def test_short_questions_and_names_that_start_sentences_are_leaks(spark):
     benchmark = spark.createDataFrame([(1, "What is 12 times 15?"), (2, story), (3, "12 34 56")], "item_id long, text string")
     changed = story.replace("Tom", "Anna").replace("3", "5").replace("4", "9")
     texts = [f"{prose(1, 20)}. What is 12 times 15? {prose(2, 20)}", f"{prose(3, 20)}. {changed}", changed.replace("Anna", "Eve", 1),
-             f"{prose(4, 60)} 1 2 3"]
+             f"{prose(4, 60)} 1 2 3", f"{prose(5, 20)}. {changed.replace('9', '5')}"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert sorted((r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(docs, benchmark).collect()) == [(0, 1), (1, 2)]
+    assert sorted((r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(docs, benchmark).collect()) == [(0, 1), (1, 2), (4, 2)]
