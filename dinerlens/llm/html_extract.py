@@ -29,8 +29,9 @@ CONSTANT_SHARE, LEAST_PAGES = 0.9, 5
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp small span "
                    "strike strong sub sup time tt u var wbr br img".split())
-DROPPED = frozenset("head title script style noscript template nav footer aside form button select textarea iframe svg "
-                    "canvas object dialog".split())
+DROPPED = frozenset("head title nav footer aside form dialog".split())
+#: Elements without text of their own that may stand inside a sentence.
+DROPPED_INLINE = frozenset("script style noscript template button select textarea iframe svg canvas object".split())
 DROPPED_NAMES = re.compile(
     r"(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|form|header|menu|nav|"
     r"navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|"
@@ -55,6 +56,7 @@ class Page(HTMLParser):
         self.last_child: dict[int, int] = {}
         self.blocks: list[tuple[int, str, bool]] = []
         self.text: list[str] = []
+        self.muted: list[tuple[str, int]] = []  # open inline elements from a dropped one on, and the depth they stand at
         self.feed(html)
         self.close()
         self._end_block()
@@ -70,24 +72,32 @@ class Page(HTMLParser):
                 self.blocks.append((node, text, main))
             self.text.clear()
 
+    def _close(self, place: int) -> None:
+        """End the open elements from ``place`` on, and the inline elements inside them."""
+        del self.open[place:]
+        while self.muted and self.muted[-1][1] > place:
+            self.muted.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in INLINE:
+        names = dict(attrs)
+        name = f"{names.get('class') or ''} {names.get('id') or ''}".split()
+        unwanted = names.get("role") in DROPPED_ROLES or (tag not in KEPT and any(map(DROPPED_NAMES.fullmatch, name)))
+        if tag in INLINE or tag in DROPPED_INLINE:
             if tag == "br":
                 self.text.append(" ")
+            if tag not in VOID and (self.muted or unwanted or tag in DROPPED_INLINE):
+                self.muted.append((tag, len(self.open)))
             return
         self._end_block()
         if tag in VOID:
             return
         tags = [x[0] for x in self.open]
         if "p" in tags:
-            del self.open[tags.index("p"):]
+            self._close(tags.index("p"))
         elif tag in ("li", "dt", "dd", "tr", "td", "th", "option") and tags[-1:] == [tag]:
-            self.open.pop()
+            self._close(len(self.open) - 1)
         _, parent, dropped, main = self._state()
-        names = dict(attrs)
-        name = f"{names.get('class') or ''} {names.get('id') or ''}".split()
-        dropped = (dropped or tag in DROPPED or (tag == "header" and not main) or names.get("role") in DROPPED_ROLES
-                   or (tag not in KEPT and any(map(DROPPED_NAMES.fullmatch, name))))
+        dropped = dropped or bool(self.muted) or unwanted or tag in DROPPED or (tag == "header" and not main)
         label = f"{tag}.{names.get('class') or ''}"
         node = self.last_child.get(parent, 0)
         if not node or self.nodes[node] != (parent, label):  # a run of equal siblings is one node
@@ -96,15 +106,19 @@ class Page(HTMLParser):
         self.open.append((tag, node, dropped, main or (tag in ("article", "main") and not dropped)))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in INLINE:
+        if tag in INLINE or tag in DROPPED_INLINE:
+            muted = [x[0] for x in self.muted]
+            if tag in muted:
+                del self.muted[len(muted) - 1 - muted[::-1].index(tag):]
             return
         self._end_block()
         tags = [x[0] for x in self.open]
         if tag in tags:
-            del self.open[len(tags) - 1 - tags[::-1].index(tag):]
+            self._close(len(tags) - 1 - tags[::-1].index(tag))
 
     def handle_data(self, data: str) -> None:
-        self.text.append(data)
+        if not self.muted:
+            self.text.append(data)
 
     def tree(self) -> str:
         return "\n".join(f"{parent} {label}" for parent, label in self.nodes)
@@ -123,21 +137,36 @@ def match_trees(tree: str, other: str) -> dict[int, int]:
     """Simple tree matching: pairs of nodes, as many as possible, that keep tag, class, parent and order."""
     (labels, below), (other_labels, other_below) = _children(tree), _children(other)
 
-    def match(a: int, b: int) -> dict[int, int]:
-        left, right = below[a], other_below[b]
-        best: list[dict[int, int]] = [{} for _ in range(len(right) + 1)]
-        for x in left:
-            row = [{}]
-            for j, y in enumerate(right):
-                choice = max(best[j + 1], row[j], key=len)
-                if labels[x] == other_labels[y]:
-                    both = best[j] | match(x, y)
-                    choice = max(choice, both, key=len)
-                row.append(choice)
-            best = row
-        return {a: b} | best[-1]
-
-    return match(0, 0)
+    def best_sizes(a: int, b: int) -> list[list[int]]:
+        """The most nodes that can be paired below ``a`` and ``b``, for each number of children taken from both."""
+        rows = [[0] * (len(other_below[b]) + 1)]
+        for x in below[a]:
+            last, row = rows[-1], [0]
+            for j, y in enumerate(other_below[b]):
+                row.append(max(last[j + 1], row[j], last[j] + sizes.get((x, y), 0)))
+            rows.append(row)
+        return rows
+
+    # Lists instead of recursion, as pages may be nested thousands of levels deep.
+    sizes: dict[tuple[int, int], int] = {}
+    possible = [(0, 0)]
+    for a, b in possible:
+        possible += [(x, y) for x in below[a] for y in other_below[b] if labels[x] == other_labels[y]]
+    for a, b in reversed(possible):
+        sizes[a, b] = 1 + best_sizes(a, b)[-1][-1]
+    matched = [(0, 0)]
+    for a, b in matched:
+        rows = best_sizes(a, b)
+        i, j = len(below[a]), len(other_below[b])
+        while i and j:
+            if rows[i][j] == rows[i - 1][j]:
+                i -= 1
+            elif rows[i][j] == rows[i][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                matched.append((below[a][i], other_below[b][j]))
+    return dict(matched)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:

@@ -252,6 +252,44 @@ def test_copies_and_equal_siblings_are_no_template(spark):
     assert page_texts(spark, [*copies, ("b", "<p>again</p>" * 5)]) == [prose(1, 9)] * 19 + [prose(2, 9), "\n".join(["again"] * 5)]
 
 
+def test_inline_adverts_go_and_scripts_split_no_paragraph(spark):
+    assert page_texts(spark, [
+        ("a", "<article><p>one <span class='advert'>buy <b>now</b></span>two<script>x()</script> three<noscript>y</noscript>.</p>"
+              "<p>four <span class=ad>unclosed</p><p>five</p></article>")]) == ["one two three.\nfour\nfive"]
+
+
+def test_deeply_nested_pages(spark):
+    pages = [("a", "<div>" * 3000 + prose(i, 9)) for i in range(6)]
+    assert page_texts(spark, pages) == [prose(i, 9) for i in range(6)]
+
+
+def test_tree_matching_pairs_as_many_nodes_as_possible():
+    def size(a, b) -> int:
+        """Nodes that can be paired in two trees of equal labels, by trying every choice."""
+        def below(left, right) -> int:
+            if not left or not right:
+                return 0
+            both = size(left[0], right[0]) + below(left[1:], right[1:]) if left[0][0] == right[0][0] else 0
+            return max(both, below(left[1:], right), below(left, right[1:]))
+        return 1 + below(a[1], b[1])
+
+    def flat(tree) -> str:
+        rows, todo = ["-1 "], [(0, x) for x in tree[1]]
+        for parent, (label, children) in todo:
+            rows.append(f"{parent} {label}")
+            todo += [(len(rows) - 1, x) for x in children]
+        return "\n".join(rows)
+
+    def grow(pick: random.Random, depth: int):
+        return pick.choice("ab"), [grow(pick, depth - 1) for _ in range(pick.randint(0, 3) if depth else 0)]
+
+    for seed in range(200):
+        pick = random.Random(seed)
+        left, right = ("", grow(pick, 3)[1]), ("", grow(pick, 3)[1])
+        pairs = html_extract.match_trees(flat(left), flat(right))
+        assert len(pairs) == len(set(pairs.values())) == size(left, right)
+
+
 def test_names_drop_whole_tokens_and_never_the_page(spark):
     assert page_texts(spark, [
         ("a", "<body class='has-sidebar'><article class='no-comments sidebar'><h1 class='article-header'>Head</h1><p>one</p>"
