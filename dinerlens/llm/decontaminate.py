@@ -20,6 +20,8 @@ from dinerlens.sources.warehouse import materialize
 WINDOW, LEAST_WINDOWS, LEAST_LITERALS = 8, 6, 4
 #: Benchmark windows in one broadcast: some 100 bytes each.
 BLOCK = 100_000
+#: Words of a document that are worked on at once.
+STRETCH = 256
 UNITS = ("km|m|cm|mm|miles?|feet|ft|inch(?:es)?|kg|g|mg|lbs?|pounds?|tons?|l|ml|litres?|liters?|s|sec|seconds?|min|"
          "minutes?|h|hours?|days?|weeks?|months?|years?|percent|dollars?|euros?|cents?|degrees?")
 _PUNCTUATION = ".,;:!?\"'()[]{}*"
@@ -29,15 +31,27 @@ _LEFT, _RIGHT = r"(?<![^\x20\x09-\x0D])", r"(?![^\x20\x09-\x0D])"
 
 
 def template_words(texts: DataFrame, key: str) -> DataFrame:
-    """``key``, the ``originals`` and the equally long ``canon`` and ``named`` of each text; null texts have no words."""
+    """``key``, the ``originals`` and the equally long ``canon`` of each text; null texts have no words."""
     named = F.regexp_replace("text", r"(?<=[\p{Ll},;] )(?=\p{Lu})", _NAME)
     plain = F.translate(named, _PUNCTUATION, "")
     canon = F.regexp_replace(F.lower("plain"), rf"{_LEFT}{_NAME}[^\x20\x09-\x0D]+", "<name>")
     canon = F.regexp_replace(canon, rf"{_LEFT}[$€£+-]?\d[^\x20\x09-\x0D]*", "<num>")
     canon = F.regexp_replace(canon, rf"(?<=<num> )(?:{UNITS}){_RIGHT}", "<unit>")
-    return texts.select(key, plain.alias("plain")).select(
-        key, words(F.col("plain")).alias("originals"), words(canon).alias("canon")).withColumn(
-        "named", _with_names(F.col("originals"), F.col("canon")))
+    return texts.select(key, plain.alias("plain")).select(key, "plain", canon.alias("canon")).select(
+        key, words(F.col("plain")).alias("originals"), words(F.col("canon")).alias("canon"))
+
+
+def in_stretches(texts: DataFrame) -> DataFrame:
+    """Rows of at most ``STRETCH`` words and those behind them that their last windows need, from word ``start`` on.
+
+    Every window found takes the words of its row along, so rows as long as the document would need memory by the square
+    of its length.
+    """
+    starts = F.sequence(F.lit(0), F.greatest(F.size("canon") - 1, F.lit(0)), F.lit(STRETCH))
+    part = lambda column, start: F.slice(column, start + 1, STRETCH + WINDOW - 1).alias(column)
+    return texts.withColumn("stretch", F.explode_outer(F.transform(starts, lambda s: F.struct(
+        s.alias("start"), part("originals", s), part("canon", s))))).select(
+        *[c for c in texts.columns if c not in ("originals", "canon")], "stretch.*")
 
 
 def _with_names(originals: Column, canon: Column) -> Column:
@@ -47,15 +61,15 @@ def _with_names(originals: Column, canon: Column) -> Column:
         ~c.startswith("<") & (first(o) != F.lower(first(o))), F.lit("<name>")).otherwise(c))
 
 
-def with_windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
-    """``texts`` with ``windows``: structs of ``at``, ``size``, ``named`` and ``hash`` for all windows of each size.
+def with_hashes(texts: DataFrame, sizes: list[int]) -> DataFrame:
+    """``texts`` with the hashes of all windows of each size: ``plain_8`` and ``other_8`` for eight words.
 
-    Windows with a capitalised word at the start of a sentence come twice: ``named`` is true where it counts as a name.
+    In the ``other`` form, capitalised words at the start of a sentence count as names; it is null where there are none.
     Words are hashed once. Hashes of two, four and eight words are made from those of half the length, and those of other
     sizes from these.
     """
-    named = F.when(F.col("named") != F.col("canon"), F.col("named"))  # null where no word has a second form
-    forms = {"plain": F.col("canon"), "other": named}
+    texts = texts.withColumn("named", _with_names(F.col("originals"), F.col("canon")))
+    forms = {"plain": F.col("canon"), "other": F.when(F.col("named") != F.col("canon"), F.col("named"))}
     texts = texts.withColumns({f"{f}_1": F.transform(x, lambda w: F.xxhash64(w)) for f, x in forms.items()})
     length = 1
     while 2 * length <= max(sizes):
@@ -65,7 +79,14 @@ def with_windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
         if size & (size - 1):
             parts = [1 << k for k in reversed(range(size.bit_length())) if size >> k & 1]
             texts = texts.withColumns({f"{f}_{size}": _joined(f, parts) for f in forms})
+    return texts.drop("named")
 
+
+def with_windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
+    """``texts`` with ``windows``: structs of ``at``, ``size``, ``named`` and ``hash`` for all windows of each size.
+
+    Windows with a capitalised word at the start of a sentence come twice: ``named`` is true where it counts as a name.
+    """
     def structs(size: int) -> Column:
         def window(form: str) -> Column:
             return F.transform(f"{form}_{size}", lambda h, i: F.struct(
@@ -74,8 +95,8 @@ def with_windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
         other = F.filter(window("other"), lambda w: w["hash"] != F.get(f"plain_{size}", w["at"]))
         return F.concat(window("plain"), F.coalesce(other, F.array().cast(WINDOWS)))
 
-    made = [c for c in texts.columns if c.startswith(("plain_", "other_"))]
-    return texts.withColumn("windows", F.concat(*[structs(size) for size in sizes])).drop(*made)
+    return with_hashes(texts, sizes).withColumn("windows", F.concat(*[structs(size) for size in sizes])).select(
+        *texts.columns, "windows")
 
 
 def _joined(form: str, parts: list[int]) -> Column:
@@ -127,19 +148,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     totals = found.groupBy("item_id").agg(
         F.count_distinct("item_at").alias("item_windows"), F.min("bare").alias("bare"))
 
-    # An outer explode, as the filter that Spark infers for an inner one would evaluate the words for every window.
-    texts = with_windows(template_words(docs, "doc_id"), sizes)
-    exploded = texts.select("doc_id", "originals", "canon", F.explode_outer("windows").alias("w")).withColumn(
-        "hash", F.col("w.hash"))
+    # Outer explodes, as the filters that Spark infers for inner ones would evaluate the words once more.
+    forms = F.array(*[F.struct(F.lit(size).alias("size"), F.lit(form == "other").alias("named"), F.col(f"{form}_{size}").alias("hashes"))
+                      for size in sizes for form in ("plain", "other")])
+    own_words = ("doc_id", "start", "originals", "canon")
+    exploded = with_hashes(in_stretches(template_words(docs, "doc_id")), sizes).select(
+        *own_words, F.explode_outer(forms).alias("form")).select(
+        *own_words, "form.size", "form.named", F.posexplode_outer("form.hashes").alias("at", "hash"))
     # The benchmark takes part in blocks of bounded size, so each broadcast is small however many items there are.
     blocks = max(1, -(-n_windows // BLOCK))
     hits = None
     for k in range(blocks):
         block = found.where(F.pmod("hash", F.lit(blocks)) == k) if blocks > 1 else found
-        part = exploded.join(F.broadcast(block), "hash").select(
-            "doc_id", "item_id", "item_at", (F.col("w.at") - F.col("item_at")).alias("shift"),
-            F.arrays_zip(F.col("item_slots").alias("item"), _slots(
-                F.col("originals"), F.col("canon"), F.col("w")).alias("doc")).alias("slots"))
+        # Values are taken out before the items join, so a window that many items share doesn't repeat its words.
+        shared = exploded.join(F.broadcast(block.select("hash")), "hash", "left_semi").select(
+            "doc_id", "hash", (F.col("start") + F.col("at")).alias("at"),
+            _slots(F.col("originals"), F.col("canon"), F.struct("at", "size", "named")).alias("doc_slots"))
+        part = shared.join(F.broadcast(block), "hash").select(
+            "doc_id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
+            F.arrays_zip(F.col("item_slots").alias("item"), F.col("doc_slots").alias("doc")).alias("slots"))
         hits = part if hits is None else hits.unionByName(part)
 
     windows = hits.groupBy("doc_id", "item_id", "shift", "item_at").agg(

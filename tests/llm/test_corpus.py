@@ -304,3 +304,13 @@ def test_short_questions_and_names_that_start_sentences_are_leaks(spark):
              f"{prose(4, 60)} 1 2 3", f"{prose(5, 20)}. {changed.replace('9', '5')}"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert sorted((r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(docs, benchmark).collect()) == [(0, 1), (1, 2), (4, 2)]
+
+
+def test_leaks_in_long_documents_need_little_memory(spark):
+    """A question found at thousands of places, and one that begins near the end of the words worked on at once."""
+    question = "how many apples does the old farmer sell when he opens his shop at noon"
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"{question}\n" * 3000), (2, "word " * 10 + question), (3, "word " * 250 + question)],
+                                 "doc_id long, text string")
+    found = {r["doc_id"]: (r["matched_windows"], r["item_windows"]) for r in decontaminate.find_leaks(docs, benchmark).collect()}
+    assert found == {1: (8, 8), 2: (8, 8), 3: (8, 8)}
