@@ -3,11 +3,12 @@
 Log rows arrive late (hours after their start time) and some request ids
 are delivered more than once. The rule is that a request id counts once,
 with the delivery that arrived first. The stream therefore keeps one state
-entry per request id (a keyed stateful operator): the first micro-batch
+entry per request id (a streaming aggregation): the first micro-batch
 that sees an id emits its earliest delivery and remembers the id, later
 deliveries are dropped. Ids may optionally be forgotten once the watermark
 has passed them by ``forget_after``, which bounds the state at the price of
-counting a repeat that arrives later than that.
+counting a repeat that arrives later than that, and of a Python call for
+each id.
 
 Each micro-batch's first deliveries are reduced to per-window deltas and
 appended to a changelog tagged with the batch id. A replayed batch after a
@@ -35,7 +36,7 @@ INVOCATION_SCHEMA = (
 METRIC_COLUMNS = ("component", "window_start", "window_end", "invocations", "errors", "duration_ms_sum")
 
 
-def _keep_first_fn(forget_ms: int | None):
+def _keep_first_fn(forget_ms: int):
     """The per-id state function; ``forget_ms`` bounds how long an id is remembered."""
 
     def keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -48,8 +49,7 @@ def _keep_first_fn(forget_ms: int | None):
         rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
         first = rows.sort_values(["arrived_at", "ts", "component", "failed", "duration_ms"], kind="stable").head(1)
         state.update((True,))
-        if forget_ms is not None:
-            state.setTimeoutTimestamp(int(pd.Timestamp(first["ts"].iloc[0]).timestamp() * 1000) + forget_ms)
+        state.setTimeoutTimestamp(int(pd.Timestamp(first["ts"].iloc[0]).timestamp() * 1000) + forget_ms)
         yield first
 
     return keep_first
@@ -57,16 +57,23 @@ def _keep_first_fn(forget_ms: int | None):
 
 def first_deliveries_stream(stream: DataFrame, forget_after: str | None = None,
                             lateness: str = "4 hours 5 minutes") -> DataFrame:
-    """The first delivery of every request id, as a stream."""
-    timeout = GroupStateTimeout.NoTimeout
-    source = stream
-    forget_ms = None
+    """The first delivery of every request id, as a stream: in update mode, or in append mode with ``forget_after``.
+
+    ``current_timestamp`` is one value for each micro-batch, also when it is
+    replayed. An id is new in a batch when no batch of another time saw it.
+    """
     if forget_after is not None:
         forget_ms = int(pd.Timedelta(forget_after).total_seconds() * 1000)
-        source = stream.withWatermark("ts", lateness)
-        timeout = GroupStateTimeout.EventTimeTimeout
-    return source.groupBy("request_id").applyInPandasWithState(
-        _keep_first_fn(forget_ms), INVOCATION_SCHEMA, "seen boolean", "append", timeout
+        return stream.withWatermark("ts", lateness).groupBy("request_id").applyInPandasWithState(
+            _keep_first_fn(forget_ms), INVOCATION_SCHEMA, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout
+        )
+    delivery = F.struct("batch_at", "arrived_at", "component", "ts", "failed", "duration_ms")
+    return (
+        stream.withColumn("batch_at", F.current_timestamp())
+        .groupBy("request_id")
+        .agg(F.min(delivery).alias("first"), F.max("batch_at").alias("last_batch_at"))
+        .where(F.col("first.batch_at") == F.col("last_batch_at"))
+        .select("request_id", "first.component", "first.ts", "first.failed", "first.duration_ms", "first.arrived_at")
     )
 
 
@@ -80,7 +87,7 @@ def start_metrics_stream(stream: DataFrame, changelog: str, checkpoint: str, per
 
     writer = (
         first_deliveries_stream(stream, forget_after)
-        .writeStream.outputMode("append")
+        .writeStream.outputMode("update" if forget_after is None else "append")
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
     )

@@ -53,6 +53,18 @@ def test_metrics_stream_counts_each_request_once(spark, scratch):
     assert got == normalise(spark_rows(runs.run_metrics(everything)))
 
 
+def test_metrics_stream_picks_first_deliveries_without_python(spark, scratch):
+    folder = f"{scratch}/landing"
+    # Two deliveries arrive at the same time; a third lands later with an earlier time of arrival.
+    first = [("a", "orchestrator", T0, False, 1.0, T0 + H), ("a", "collector", T0 + 0.5 * H, False, 2.0, T0 + H)]
+    _land(spark, folder, [first, [("a", "collector", T0, True, 3.0, T0 + 0.5 * H)]], INVOCATIONS)
+    stream = metrics.read_invocation_stream(spark, folder)
+    assert "Pandas" not in metrics.first_deliveries_stream(stream)._jdf.queryExecution().analyzed().toString()
+    metrics.start_metrics_stream(stream, f"{scratch}/log", f"{scratch}/ckpt").awaitTermination()
+    got = normalise(spark_rows(metrics.current_metrics(spark, f"{scratch}/log")))
+    assert got == normalise(spark_rows(runs.run_metrics(spark.createDataFrame(first, INVOCATIONS))))
+
+
 def test_metrics_stream_can_bound_its_state(spark, scratch):
     folder = f"{scratch}/landing"
     first, second, last = _batches()
