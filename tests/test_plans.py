@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from dinerlens.operators import scoring, staging
+from dinerlens.operators.skew import salted_inner_join
 from dinerlens.plans import jobs
 from tests.compare import normalise, spark_rows
 from tests.rows import RESTAURANTS_SCHEMA, REVIEWS_SCHEMA, frame, review, venue
@@ -78,8 +79,24 @@ def test_each_response_body_is_parsed_once(spark, sf001, name, parses):
     assert plan.count("parseJson(") == parses
 
 
+def test_repeated_venue_rows_are_joined_once(spark, monkeypatch):
+    copies, written, joined = 40, 30, []
+
+    def join(one, *rest):
+        joined.append(one.count())
+        return salted_inner_join(one, *rest)
+
+    monkeypatch.setattr(scoring, "salted_inner_join", join)
+    r = frame(spark, [venue("P1", "a", 4.0, 10, 1, "bar")] * copies + [venue("P2", "b", 4.0, 10, 1, "bar")] * 2,
+              RESTAURANTS_SCHEMA)
+    v = frame(spark, [review("P1", "a", 5, f"u{i}") for i in range(written)], REVIEWS_SCHEMA)
+    pairs = scoring.matched_reviews(staging.stage_restaurants(r), staging.stage_reviews(v), pairs_per_task=4)
+    got = {(row.place_id, row.author_name): row["count"] for row in pairs.groupBy("place_id", "author_name").count().collect()}
+    assert got == {("P1", f"u{i}"): copies for i in range(written)} | {("P2", None): 2}
+    assert joined == [2]
+
+
 def test_salted_join_equals_plain_join_when_every_key_is_hot(spark, sf001):
-    from dinerlens.operators.skew import salted_inner_join
     from dinerlens.sources.tables import read_table
 
     r = staging.stage_restaurants(read_table(spark, sf001, "restaurants"))
