@@ -35,7 +35,10 @@ ORDER, OWN_ORDER = 5, 7
 #: Counts of contexts up to this order are sent to all tasks: their number is bounded by the bytes there are.
 LOW_ORDER = 2
 #: Places for frequent keys in tasks; bytes of text that are worked on at once; distinct keys that a task holds.
-SLOTS, CHUNK, HELD = 1 << 20, 1 << 18, 1_500_000
+#: A key's remainder is its place. The number is a prime far from powers of two, as keys are bytes in a row.
+SLOTS, CHUNK, HELD = 1_000_003, 1 << 18, 1_500_000
+#: A key that no word, byte run or text has.
+NO_KEY = 1 << 62
 #: Words whose hashes a task remembers.
 KNOWN_WORDS = 200_000
 START, END = b"\n" * OWN_ORDER, b"\n"
@@ -95,6 +98,13 @@ def summed(keys: np.ndarray, *weights: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[starts], *(np.add.reduceat(w[order], starts) if len(keys) else w for w in weights)
 
 
+def occurrences(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order and how often each occurs."""
+    keys = np.sort(keys)
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+    return keys[starts], np.diff(np.append(starts, len(keys)))
+
+
 def key_counts(docs: DataFrame) -> DataFrame:
     """``key``, ``n`` (times in training documents) and ``uses`` (times in all) of every word and byte run."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,10 +118,12 @@ def key_counts(docs: DataFrame) -> DataFrame:
 
         for ids, texts in chunks(batches):
             found = Texts(texts, hashes)
-            learned = np.array([not is_held_out(i) for i in ids]).astype(np.int64)
-            keys = np.concatenate([found.words, found.runs])
-            parts.append(summed(keys, learned[np.concatenate([found.word_text, found.run_text])], np.ones(len(keys), np.int64)))
-            size += len(parts[-1][0])
+            learned = np.array([not is_held_out(i) for i in ids])
+            of_words, of_runs = learned[found.word_text], learned[found.run_text]
+            keys, n = occurrences(np.concatenate([found.words[of_words], found.runs[of_runs]]))
+            others, uses = occurrences(np.concatenate([found.words[~of_words], found.runs[~of_runs]]))
+            parts += [(keys, n, n), (others, np.zeros_like(uses), uses)]
+            size += len(keys) + len(others)
             if size > HELD:
                 parts = [merged()]
                 size = len(parts[0][0])
@@ -204,8 +216,14 @@ def own_steps(own: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray
     For a byte that isn't new, this is its whole code length.
     """
     def ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        order = np.argsort(keys, kind="stable")
+        # The keys are scrambled, so their upper bits nearly always tell them apart and the lower ones can hold the place.
+        low = np.uint64((1 << len(keys).bit_length()) - 1)
+        packed = np.sort((keys & ~low) | np.arange(len(keys), dtype=np.uint64))
+        order = (packed & low).astype(np.int64)
         first = np.r_[True, keys[order][1:] != keys[order][:-1]]
+        if (first[1:] & ((packed[1:] ^ packed[:-1]) <= low)).any():
+            order = np.argsort(keys, kind="stable")
+            first = np.r_[True, keys[order][1:] != keys[order][:-1]]
         starts = np.maximum.accumulate(np.where(first, np.arange(len(keys)), 0))
         return order, starts, np.arange(len(keys)) - starts
 
@@ -234,16 +252,20 @@ def score_documents(docs: DataFrame) -> DataFrame:
     tokens, distinct = counts.where("key < 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     values, _ = materialize(key_values(counts), "code-lengths")
     # The most frequent key of each slot is looked up inside tasks, all others by a join.
-    common = values.groupBy(F.pmod(F.xxhash64("key"), F.lit(SLOTS)).alias("slot")).agg(
-        F.max(F.struct("uses", "key", "value")).alias("top")).select("top.key", "top.value").orderBy("key").toArrow()
-    frequent = docs.sparkSession.sparkContext.broadcast(tuple(c.to_numpy() for c in common.columns))
+    common = values.groupBy(F.pmod("key", F.lit(SLOTS)).alias("slot")).agg(
+        F.max(F.struct("uses", "key", "value")).alias("top")).select("slot", "top.key", "top.value").toArrow()
+    slots, *columns = (c.to_numpy() for c in common.columns)
+    table = np.full(SLOTS, NO_KEY), np.zeros(SLOTS)
+    for places, column in zip(table, columns, strict=True):
+        places[slots] = column
+    frequent = docs.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, scores = frequent.value
         hashes, row = WordHashes(KNOWN_WORDS), TaskContext.get().partitionId() << 40
 
         def look_up(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            at = wanted % SLOTS
             hit = keys[at] == wanted
             return hit, np.where(hit, scores[at], 0.0)
 

@@ -199,6 +199,20 @@ def test_byte_model_is_a_distribution_and_beats_word_counts_on_two_languages(spa
     assert len(held) > 20 and sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+def test_own_steps_sort_scrambled_keys_without_their_places(monkeypatch):
+    rng, sorts = np.random.default_rng(1), []
+    own, text = rng.integers(0, 50, 5000).astype(np.uint64), np.repeat(np.arange(5), 1000)
+    argsort = np.argsort
+    monkeypatch.setattr(np, "argsort", lambda *a, **k: sorts.append(1) or argsort(*a, **k))
+    new, chance = ppm.own_steps(own, text)
+    assert not sorts
+    # Keys that agree in their upper bits are told apart all the same.
+    monkeypatch.setattr(ppm, "mixed", lambda values: values)
+    slow = ppm.own_steps(own, text * 0)
+    assert sorts and slow[0].sum() == 50
+    assert new.sum() == len({*zip(own.tolist(), text.tolist(), strict=True)}) and np.isfinite(chance).all()
+
+
 def test_word_order_and_rare_contexts_count(spark, monkeypatch):
     phrase = "the old mill stands by the river where two roads meet and carts wait for grain".split()
     mixed_up = random.Random(4).sample(phrase, len(phrase))
