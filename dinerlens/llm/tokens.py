@@ -17,6 +17,8 @@ from pyspark.sql import SparkSession
 
 #: Texts to encode at a time.
 ROWS = 1024
+#: New pieces that are encoded as one text.
+JOINED = 64
 #: Bytes that start a piece, and bytes that may end a white-space character: no piece starts behind those.
 _STARTS = np.isin(np.arange(256), list(b" \t\n\r"))
 _SPACE_ENDS = np.isin(np.arange(256), [chr(c).encode()[-1] for c in range(0x3001) if chr(c).isspace()])
@@ -52,7 +54,10 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        special = {i: t for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
+        self.special = np.array(list(special), "<u4")
+        #: A special token that takes nothing from the text around it, as id and name.
+        self.border = next(((i, t.content) for i, t in special.items() if not (t.lstrip or t.rstrip or t.single_word)), None)
         self.limit = limit
         self._forget()
 
@@ -60,15 +65,33 @@ class Encoder:
         self.known: dict[str, int] = {}
         self.ids, self.edges = np.zeros(1, "<u4"), np.array([0, 1])
 
+    def _encoded(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``pieces`` in a row, and how many each has.
+
+        Many short pieces are encoded as one text with a special token behind each, which is faster than one by one.
+        """
+        if self.border and pieces:
+            end, name = self.border
+            self.tokenizer.encode_special_tokens = False
+            joined = [name.join(pieces[i : i + JOINED]) + name for i in range(0, len(pieces), JOINED)]
+            ids = np.concatenate([np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)])
+            ends = np.flatnonzero(ids == end)
+            # There are more if a piece holds a special token's name, which is ordinary text there.
+            if len(ends) == len(pieces) == np.isin(ids, self.special).sum():
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        self.tokenizer.encode_special_tokens = True
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), "<u4", sizes.sum()), sizes
+
     def _numbers(self, pieces: list[str]) -> np.ndarray:
         """The place of each of the distinct ``pieces`` in the tables, after encoding the new ones."""
         if len(self.known) + len(pieces) > self.limit:
             self._forget()
         new = [piece for piece in pieces if piece not in self.known]
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        ids, sizes = self._encoded(new)
         self.known.update(zip(new, range(len(self.edges) - 1, len(self.edges) - 1 + len(new)), strict=True))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), "<u4", sizes.sum())])
+        self.ids = np.concatenate([self.ids, ids])
         self.edges = np.concatenate([self.edges, self.edges[-1] + np.cumsum(sizes)])
         return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
 

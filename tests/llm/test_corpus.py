@@ -84,6 +84,28 @@ def test_pieces_encode_like_whole_texts(name):
             assert ids.tolist() == [*encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
+def test_new_pieces_are_encoded_together_unless_they_hold_special_names():
+    encoder = Encoder(tokenizer_json(tokenizer_file("word_bpe_49k.json")))
+    tokenizer, given = encoder.tokenizer, []
+
+    class Counted:
+        def __setattr__(self, name, value):
+            setattr(tokenizer, name, value)
+
+        def encode_batch_fast(self, texts, **options):
+            given.append(len(texts))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counted()
+    # Made-up texts; the second one spells special tokens out.
+    plain = " ".join(f"word{i}x" for i in range(500))
+    special = "1<|endoftext|> and 2<|startoftext|>, no end"
+    found = [encoder.batch(pa.array([text]), 2)[0].tolist() for text in (plain, special)]
+    assert given[0] < 20
+    tokenizer.encode_special_tokens = True
+    assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in (plain, special)]
+
+
 def test_pieces_cover_every_document_once(docs):
     pieces = packing.pack_documents(docs.dropDuplicates(["doc_id"]), tokenizer_file("word_bpe_49k.json"), 256).collect()
     encoder = Encoder(tokenizer_json(tokenizer_file("word_bpe_49k.json")))
