@@ -4,9 +4,10 @@ Texts are read for windows of the greatest length only: each word with the words
 of a piece. A ROLLUP over the window's columns sums them to the counts of all shorter phrases, so no phrase length is
 counted on its own.
 
-Most windows are unique and would only be shuffled to be dropped. So words and pairs of words are counted first, by hash. A
-phrase is never more frequent than a pair inside it, and windows are cut short behind a pair that is too rare. What is
-frequent is remembered as a bitmap of fixed size: a false hit leaves a window longer than needed, which changes no count.
+Most windows are unique and would only be shuffled to be dropped. So runs of words are counted first, by hash: words and
+pairs, then the runs of three and four words whose pairs are all frequent. A phrase is never more frequent than a run inside
+it, and windows are cut short where the run gets too rare. What is left repeats, and adds up inside tasks. What is frequent
+is remembered as a bitmap of fixed size: a false hit leaves a window longer than needed, which changes no count.
 """
 
 from __future__ import annotations
@@ -15,18 +16,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dinerlens.llm.ppm import occurrences, summed
 from dinerlens.llm.text import windows
 from dinerlens.sources.warehouse import materialize
 
 LONGEST = 4
-#: Bits of a hash that pick its place in the bitmap (16 MB).
-CELL_BITS = 27
-#: Words and distinct words that a task holds before it sends counts on.
-GATHER, VOCABULARY = 500_000, 300_000
+COLUMNS = [f"w{i}" for i in range(1, LONGEST + 1)]
+#: Bits of a hash that pick its place in the bitmap (16 MB). The first of them pick the shard that sums its counts.
+CELL_BITS, SHARD_BITS = 27, 11
+#: Bits of a hash that tell runs of one shard apart.
+PART_BITS = 32
+#: Words and distinct words that a task looks at together, and distinct runs that it holds before it sends counts on.
+GATHER, VOCABULARY, HELD = 500_000, 300_000, 3_000_000
 #: All characters that end a piece become a full stop, and a tab becomes a space.
 _MARKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", b"......... ")
 
@@ -75,59 +81,93 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Words, np.nd
         yield words, np.concatenate(held)
 
 
-def _pairs(words: _Words, numbers: np.ndarray) -> np.ndarray:
-    """A hash for each place and the next one, and whether both hold a word of the same piece."""
-    return windows(np.array(words.hashes, np.uint64)[numbers], 2), (numbers[:-1] > 0) & (numbers[1:] > 0)
-
-
 def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     cells = (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)
     return (bitmap[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def frequent_parts(docs: DataFrame, least: int) -> np.ndarray:
-    """A bitmap with the cells of all words and pairs of words that occur ``least`` times or more."""
+def _runs(words: _Words, numbers: np.ndarray, longest: int, bitmap: np.ndarray, known: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length up to ``longest``: the hash of the run of words at each place, and whether it can be frequent.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, numbers in _gathered(batches):
-            hashes, inside = _pairs(words, numbers)
-            single = np.array(words.hashes, np.uint64)[numbers[numbers > 0]]
-            found, counts = np.unique(np.concatenate([hashes[inside], single]), return_counts=True)
-            for i in range(0, len(found), 100_000):
-                yield pa.RecordBatch.from_arrays([pa.array(found[i : i + 100_000].view(np.int64)),
-                                                  pa.array(counts[i : i + 100_000], pa.int64())], ["part", "n"])
-
-    counted = docs.mapInArrow(count, "part long, n long").groupBy("part").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    cell = F.shiftrightunsigned("part", 64 - CELL_BITS) + 1
-    maps = counted.groupBy(F.bitmap_bucket_number(cell).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits")).toArrow()
-    bitmap = np.zeros((1 << (CELL_BITS - 15), 4096), np.uint8)
-    for bucket, bits in zip(maps["bucket"].to_pylist(), maps["bits"].to_pylist(), strict=True):
-        bitmap[bucket - 1] = np.frombuffer(bits, np.uint8)
-    return bitmap.reshape(-1)
+    It can if it lies in one piece and all runs inside it are frequent. ``bitmap`` tells this for up to ``known`` words.
+    """
+    hashes, able, found = np.array(words.hashes, np.uint64)[numbers], numbers > 0, []
+    for length in range(1, longest + 1):
+        runs = windows(hashes, length)
+        if length > 1:
+            able = able[:-1] & able[1:]
+        if length <= known:
+            able = able & _marked(bitmap, runs)
+        found.append((runs, able))
+    return found
 
 
-def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
-    """``lang``, ``phrase``, ``length`` and ``f`` of all phrases of up to four words that occur ``least`` times or more.
+def _by_shard(parts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Sorted parts of hashes and their counts, as one row of lists for each shard."""
+    shards, sizes = occurrences(parts >> PART_BITS)
+    ends = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+    lists = [pa.ListArray.from_arrays(ends, pa.array(c)) for c in (parts.astype(np.uint32).view(np.int32), counts.astype(np.int32))]
+    return pa.RecordBatch.from_arrays([pa.array(shards, pa.int32()), *lists], ["shard", "parts", "counts"])
 
-    One row for each language has length 0: the number of all its words.
+
+def frequent_runs(docs: DataFrame, least: int) -> np.ndarray:
+    """A bitmap with the cells of all runs of up to four words that occur ``least`` times or more."""
+    bitmap = np.zeros(1 << (CELL_BITS - 3), np.uint8)
+    for known in range(0, LONGEST, 2):
+        bitmap = bitmap | _frequent(docs, least, bitmap, known)
+    return bitmap
+
+
+def _frequent(docs: DataFrame, least: int, bitmap: np.ndarray, known: int) -> np.ndarray:
+    """The cells of frequent runs that are one or two words longer than the ``known`` ones in ``bitmap``."""
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for words, numbers in _gathered(batches):
+            runs = _runs(words, numbers, known + 2, shared.value, known)[known:]
+            hashes = np.concatenate([h[able] for h, able in runs])
+            held.append(occurrences((hashes >> np.uint64(64 - SHARD_BITS - PART_BITS)).view(np.int64)))
+            size += len(held[-1][0])
+            if size > HELD:
+                held = [summed(*map(np.concatenate, zip(*held, strict=True)))]
+                size = len(held[0][0])
+                if size > HELD // 2:
+                    yield _by_shard(*held[0])
+                    held, size = [], 0
+        if size:
+            yield _by_shard(*summed(*map(np.concatenate, zip(*held, strict=True))))
+
+    def cells(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        parts, counts = (pc.list_flatten(rows[c]).to_numpy() for c in ("parts", "counts"))
+        parts, counts = summed(parts.view(np.uint32), counts.astype(np.int64))
+        found = np.zeros(1 << (CELL_BITS - SHARD_BITS), bool)
+        found[parts[counts >= least] >> (PART_BITS + SHARD_BITS - CELL_BITS)] = True
+        return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()), "bits": [np.packbits(found, bitorder="little").tobytes()]})
+
+    counted = docs.mapInArrow(count, "shard int, parts array<int>, counts array<int>")
+    maps = counted.groupBy("shard").applyInArrow(cells, "shard int, bits binary").toArrow()
+    found = np.zeros((1 << SHARD_BITS, 1 << (CELL_BITS - SHARD_BITS - 3)), np.uint8)
+    for shard, bits in zip(maps["shard"].to_pylist(), maps["bits"].to_pylist(), strict=True):
+        found[shard] = np.frombuffer(bits, np.uint8)
+    return found.reshape(-1)
+
+
+def frequent_windows(docs: DataFrame, least: int) -> DataFrame:
+    """``lang``, the words ``w1`` to ``w4`` and ``n``: for each word of the texts, the longest frequent run that starts there.
+
+    Places whose word is rare itself count as a window without words.
     """
-    bitmap = docs.sparkSession.sparkContext.broadcast(frequent_parts(docs, least))
-    columns = [f"w{i}" for i in range(1, LONGEST + 1)]
+    bitmap = docs.sparkSession.sparkContext.broadcast(frequent_runs(docs, least))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, numbers in _gathered(batches):
-            hashes, linked = _pairs(words, numbers)
-            linked &= _marked(bitmap.value, hashes)
-            linked = np.append(linked, np.zeros(LONGEST, bool))
             padded = np.append(numbers, np.zeros(LONGEST, np.int64))
             # Two words fit into one sort key; 0 pads a window that ends early.
-            places, reach = np.flatnonzero(numbers), None
-            common = _marked(bitmap.value, np.array(words.hashes, np.uint64))
-            window = [np.where(common, np.arange(len(common)), words.rare)[numbers[places]]]
-            for k in range(1, LONGEST):
-                reach = linked[places + k - 1] if reach is None else reach & linked[places + k - 1]
-                window.append(np.where(reach, padded[places + k], 0))
+            places, window = np.flatnonzero(numbers), []
+            for k, (_, able) in enumerate(_runs(words, numbers, LONGEST, bitmap.value, LONGEST)):
+                able = np.append(able, np.zeros(k, bool))[places]
+                window.append(np.where(able, padded[places + k], 0 if k else np.array(words.rare)[numbers[places]]))
             first, second = window[0] << 32 | window[1], window[2] << 32 | window[3]
             order = np.lexsort((second, first))
             first, second = first[order], second[order]
@@ -142,20 +182,29 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [langs.take(pa.array(ids[0])).dictionary_decode(),
                      *[table.take(pa.array(x, mask=blank[x])) for x in ids], pa.array(counts[i : i + 50_000], pa.int64())],
-                    ["lang", *columns, "n"])
+                    ["lang", *COLUMNS, "n"])
+
+    counted = docs.mapInArrow(count, f"lang string, {', '.join(f'{c} binary' for c in COLUMNS)}, n long")
+    return counted.groupBy("lang", *COLUMNS).agg(F.sum("n").alias("n"))
+
 
-    counted = docs.mapInArrow(count, f"lang string, {', '.join(f'{c} binary' for c in columns)}, n long")
-    sums = counted.rollup("lang", *columns).agg(F.sum("n").alias("f"), F.grouping_id().alias("level"))
+def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
+    """``lang``, ``phrase``, ``length`` and ``f`` of all phrases of up to four words that occur ``least`` times or more.
+
+    One row for each language has length 0: the number of all its words.
+    """
+    # Equal windows are summed before the ROLLUP, which multiplies its rows.
+    sums = frequent_windows(docs, least).rollup("lang", *COLUMNS).agg(F.sum("n").alias("f"), F.grouping_id().alias("level"))
     # The level has one bit for each column that is summed over. A null in the last column left is padding: that phrase is
     # counted on a shorter level. Spark drops such rows before it shuffles, as they are told by grouping columns only.
     levels = {(1 << (LONGEST - length)) - 1: length for length in range(LONGEST + 1)}
     real, size = F.col("level") == (1 << LONGEST) - 1, F.lit(0)
     for level, length in levels.items():
         if length:
-            real |= (F.col("level") == level) & F.col(columns[length - 1]).isNotNull()
+            real |= (F.col("level") == level) & F.col(COLUMNS[length - 1]).isNotNull()
             size = F.when(F.col("level") == level, length).otherwise(size)
     return sums.where(real).withColumn("length", size).where((F.col("length") == 0) | (F.col("f") >= least)).select(
-        "lang", F.array_join(F.transform(F.array(*columns), lambda w: w.cast("string")), " ").alias("phrase"), "length", "f")
+        "lang", F.array_join(F.transform(F.array(*COLUMNS), lambda w: w.cast("string")), " ").alias("phrase"), "length", "f")
 
 
 def mine_phrases(docs: DataFrame, least: int = 30, top: int = 2000) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dinerlens.llm.mixing import mix_documents
-from dinerlens.llm.phrases import mine_phrases
+from dinerlens.llm.phrases import frequent_windows, mine_phrases
 from dinerlens.llm.prefix_trie import prefix_trie
 from dinerlens.llm.ranks import running_totals
 from dinerlens.llm.text import words
@@ -108,6 +108,20 @@ def test_phrases_match_plain_counts(spark):
     assert mine_phrases(docs.limit(0)).count() == 0
 
 
+def test_windows_end_where_runs_get_rare(spark):
+    """All pairs of the first twelve letters are frequent, but few longer runs are. Each text ends with a word of its own."""
+    pick = random.Random(5)
+    texts = [[pick.choice("abcdefghijkl") for _ in range(100)] + ["m", "n", "o", "p", f"own{i}"] for i in range(100)]
+    f = Counter(tuple(t[i : i + k]) for t in texts for k in range(1, 5) for i in range(len(t) - k + 1))
+    docs = spark.createDataFrame([("en", " ".join(t)) for t in texts], "lang string, text string")
+    found = Counter()
+    for lang, *window, n in frequent_windows(docs, 30).collect():
+        found[tuple(w.decode() for w in window if w is not None)] += n
+    want = Counter(max((tuple(t[i : i + k]) for k in range(1, 5) if f[tuple(t[i : i + k])] >= 30), key=len, default=())
+                   for t in texts for i in range(len(t)))
+    assert found == want
+
+
 def trie_by_hand(rows: list, more: list) -> list:
     found = {c: [] for c in more}
     for conv, turn, role, text in rows:
