@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinerlens.llm.text import WordHashes, mixed
+from dinerlens.llm.text import mixed
 from dinerlens.sources.warehouse import materialize
 
 #: Bytes of context in the trained model and in a document's own text.
@@ -39,8 +39,6 @@ LOW_ORDER = 2
 SLOTS, CHUNK, HELD = 1_000_003, 1 << 18, 1_500_000
 #: A key that no word, byte run or text has.
 NO_KEY = 1 << 62
-#: Words whose hashes a task remembers.
-KNOWN_WORDS = 200_000
 START, END = b"\n" * OWN_ORDER, b"\n"
 FOLDS, HELD_OUT = 7, 2
 #: Keys of words are negative, those of byte runs are the bytes themselves.
@@ -59,20 +57,39 @@ def is_held_out(doc_id: int | None) -> bool:
 class Texts:
     """Keys of all words and byte runs of some texts, each with the text's index."""
 
-    def __init__(self, texts: list[str | None], hashes: WordHashes):
-        split = [[*(t or "").encode("utf-8", "surrogatepass").lower().split(), b""] for t in texts]
-        coded = [START + b" ".join(w[:-1]) + END for w in split]
-        self.n_words = np.array([len(w) for w in split])
-        self.words = (np.fromiter((hashes[w] for s in split for w in s), np.uint64, self.n_words.sum()) | WORD_BIT).view(np.int64)
-        self.word_text = np.repeat(np.arange(len(texts)), self.n_words)
+    def __init__(self, texts: list[str | None]):
+        coded = [START + b" ".join((t or "").encode("utf-8", "surrogatepass").lower().split()) + END for t in texts]
         sizes = np.array([len(c) for c in coded])
         joined = b"".join(coded)
         # The eight bytes that end at each place; places in the start mark are left out.
         every = np.ndarray(len(joined) - OWN_ORDER, ">u8", joined, 0, (1,))
-        text = np.repeat(np.arange(len(texts)), sizes)[OWN_ORDER:]
+        text = np.repeat(np.arange(len(texts)), sizes)
         inside = (np.arange(len(joined)) - np.repeat(np.cumsum(sizes) - sizes, sizes) >= OWN_ORDER)[OWN_ORDER:]
-        self.own, self.run_text = every[inside].astype(np.uint64), text[inside]
+        self.own, self.run_text = every[inside].astype(np.uint64), text[OWN_ORDER:][inside]
         self.runs = (self.own & np.uint64((1 << 8 * (ORDER + 1)) - 1)).view(np.int64)
+        # Words have no white space, so they lie between the spaces and marks. Every text has an end behind its words.
+        letters = np.frombuffer(joined, np.uint8)
+        borders = np.flatnonzero((letters == ord(" ")) | (letters == ord(END)))
+        lengths = np.diff(borders) - 1
+        ends, lengths = borders[1:][lengths > 0], lengths[lengths > 0]
+        self.words = np.append(word_keys(every, ends, lengths), np.full(len(texts), WORD_BIT)).view(np.int64)
+        self.word_text = np.append(text[ends], np.arange(len(texts)))
+        self.n_words = np.bincount(self.word_text, minlength=len(texts))
+
+
+def word_keys(every: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A key for each word from its bytes, eight at a time; ``every`` has the eight bytes from each place on."""
+    if not len(ends):
+        return np.empty(0, np.uint64)
+    parts = (lengths + 7) // 8
+    first = np.cumsum(parts) - parts
+    # How far each part's first byte lies before the word's end; the part at the word's start may be shorter.
+    full = 8 * (np.arange(parts.sum()) - np.repeat(first, parts) + 1)
+    reach = np.minimum(full, np.repeat(lengths, parts))
+    value = every[np.repeat(ends, parts) - full].astype(np.uint64)
+    outside = (8 * (full - reach)).astype(np.uint64)
+    value = value << outside >> outside
+    return np.add.reduceat(mixed(mixed(value) + reach.astype(np.uint64)), first) | WORD_BIT
 
 
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[str | None]]]:
@@ -108,7 +125,7 @@ def occurrences(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def key_counts(docs: DataFrame) -> DataFrame:
     """``key``, ``n`` (times in training documents) and ``uses`` (times in all) of every word and byte run."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, parts, size = WordHashes(KNOWN_WORDS), [], 0
+        parts, size = [], 0
 
         def merged() -> tuple[np.ndarray, ...]:
             return summed(*(np.concatenate(c) for c in zip(*parts, strict=True)))
@@ -117,7 +134,7 @@ def key_counts(docs: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["key", "n", "uses"])
 
         for ids, texts in chunks(batches):
-            found = Texts(texts, hashes)
+            found = Texts(texts)
             learned = np.array([not is_held_out(i) for i in ids])
             of_words, of_runs = learned[found.word_text], learned[found.run_text]
             keys, n = occurrences(np.concatenate([found.words[of_words], found.runs[of_runs]]))
@@ -215,29 +232,41 @@ def own_steps(own: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
     For a byte that isn't new, this is its whole code length.
     """
-    def ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in order of their keys, equal keys as they come, and which of them are the first of their key."""
         # The keys are scrambled, so their upper bits nearly always tell them apart and the lower ones can hold the place.
         low = np.uint64((1 << len(keys).bit_length()) - 1)
         packed = np.sort((keys & ~low) | np.arange(len(keys), dtype=np.uint64))
         order = (packed & low).astype(np.int64)
-        first = np.r_[True, keys[order][1:] != keys[order][:-1]]
+        first = changes(keys[order])
         if (first[1:] & ((packed[1:] ^ packed[:-1]) <= low)).any():
             order = np.argsort(keys, kind="stable")
-            first = np.r_[True, keys[order][1:] != keys[order][:-1]]
-        starts = np.maximum.accumulate(np.where(first, np.arange(len(keys)), 0))
-        return order, starts, np.arange(len(keys)) - starts
+            first = changes(keys[order])
+        return order, first
+
+    def changes(values: np.ndarray) -> np.ndarray:
+        return np.r_[True, values[1:] != values[:-1]][: len(values)]
+
+    def ranks(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        places = np.arange(len(first))
+        starts = np.maximum.accumulate(np.where(first, places, 0))
+        return starts, places - starts
 
     salt = mixed(text.astype(np.uint64) + np.uint64(1))
-    order, _, rank = ranks(mixed(own ^ salt))
-    n = np.empty(len(own), np.int64)
-    n[order] = rank
-    order, starts, rank = ranks(mixed((own >> np.uint64(8)) ^ salt))
-    new = (n == 0)[order]
-    before = np.cumsum(new) - new
-    total, kinds = np.empty(len(own), np.int64), np.empty(len(own), np.int64)
-    total[order], kinds[order] = rank, before - before[starts]
+    order, first = grouped(mixed((own >> np.uint64(8)) ^ salt))
+    # Most contexts occur once in their text: the byte behind them is new and there is no choice to pay for.
+    again = ~(first & np.append(first[1:], True))
+    order = order[again]
+    starts, total = ranks(first[again])
+    by_run, first = grouped(mixed(own[order] ^ salt[order]))
+    n = np.empty(len(order), np.int64)
+    n[by_run] = ranks(first)[1]
+    kinds = np.cumsum(n == 0) - (n == 0)
+    kinds -= kinds[starts]
     chance = np.where(n > 0, 2 * n - 1, np.where(total > 0, kinds, 1)) / np.where(total > 0, 2 * total, 1)
-    return n == 0, np.log10(chance)
+    new, logs = np.ones(len(own), bool), np.zeros(len(own))
+    new[order], logs[order] = n == 0, np.log10(chance)
+    return new, logs
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -262,7 +291,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, scores = frequent.value
-        hashes, row = WordHashes(KNOWN_WORDS), TaskContext.get().partitionId() << 40
+        row = TaskContext.get().partitionId() << 40
 
         def look_up(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             at = wanted % SLOTS
@@ -270,7 +299,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
             return hit, np.where(hit, scores[at], 0.0)
 
         for ids, texts in chunks(batches):
-            found, n = Texts(texts, hashes), len(ids)
+            found, n = Texts(texts), len(ids)
             word_hit, logs = look_up(found.words)
             run_hit, trained = look_up(found.runs)
             new, own = own_steps(found.own, found.run_text)

@@ -235,6 +235,32 @@ def test_own_steps_sort_scrambled_keys_without_their_places(monkeypatch):
     assert new.sum() == len({*zip(own.tolist(), text.tolist(), strict=True)}) and np.isfinite(chance).all()
 
 
+def test_own_steps_look_closer_only_at_contexts_that_come_again(monkeypatch):
+    sizes, sort = [], np.sort
+    monkeypatch.setattr(np, "sort", lambda keys: sizes.append(len(keys)) or sort(keys))
+    found = ppm.Texts(["abcdefghijklmnopqrstuvwxyz", "abcdefghi abcdefghx abcdefghi"])
+    new, logs = ppm.own_steps(found.own, found.run_text)
+    # Contexts that come again: "abcdefg" and "bcdefgh" three times, " abcdef" and "cdefghi" twice.
+    assert sizes == [len(found.own), 10]
+    again = np.flatnonzero(logs)
+    assert bytes((found.own[again] & np.uint64(255)).astype(np.uint8)) == b"hxghi\n"
+    assert new[again].tolist() == [False, True, False, False, False, True]
+    assert 10 ** logs[again] == pytest.approx([1 / 2, 1 / 2, 1 / 2, 3 / 4, 1 / 4, 1 / 2])
+
+
+def test_equal_words_alone_share_a_key():
+    # Made-up words: lengths around multiples of eight, long ones with equal ends, and NUL characters in front.
+    made = ["a" * n for n in (*range(1, 26), 5000)]
+    made += ["\0" * n + "a" for n in range(1, 18)] + ["b" + "a" * 16, "a" * 16 + "b", "é", "É"]
+    found = ppm.Texts([" ".join(made), None, "", "\n".join(reversed(made)).upper()])
+    n = len(made)
+    assert found.n_words.tolist() == [n + 1, 1, 1, n + 1] and found.word_text[-4:].tolist() == [0, 1, 2, 3]
+    keys, ends = found.words[:-4], found.words[-4:]
+    assert len({*keys.tolist(), *ends.tolist()}) == n + 1 and len(set(ends.tolist())) == 1 and (found.words < 0).all()
+    # Only A-Z are lower-cased, so the accented pair changes places.
+    assert keys[: n - 2].tolist() == keys[n:][::-1][: n - 2].tolist()
+
+
 def test_word_order_and_rare_contexts_count(spark, monkeypatch):
     phrase = "the old mill stands by the river where two roads meet and carts wait for grain".split()
     mixed_up = random.Random(4).sample(phrase, len(phrase))
